@@ -1,0 +1,55 @@
+"""Accounting queries against independently written SQL run in DuckDB."""
+
+from __future__ import annotations
+
+import pytest
+
+from tallyfin import jobs
+from tallyfin.operators import accounting as A
+
+from .compare import assert_same_rows
+from .conftest import duck
+
+CASES = [
+    ("mortality_by_step", A.MORTALITY_BY_STEP_SQL),
+    ("annual_mortality", A.ANNUAL_MORTALITY_SQL),
+    ("total_escapement", A.TOTAL_ESCAPEMENT_SQL),
+    ("group_unit_mortality", A.GROUP_UNIT_MORTALITY_SQL),
+    ("unit_escapement", A.UNIT_ESCAPEMENT_SQL),
+    ("unit_summary", A.UNIT_SUMMARY_SQL),
+    ("detail_er", A.DETAIL_ER_SQL),
+    ("group_er", A.GROUP_ER_SQL),
+]
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_sql(spark, data_dir, name, sql):
+    actual = getattr(jobs, name)(spark, data_dir).toPandas()
+    expected = duck(data_dir).execute(sql).df()
+    assert_same_rows(actual, expected)
+
+
+def test_annual_is_sum_of_steps(spark, data_dir):
+    steps = jobs.mortality_by_step(spark, data_dir)
+    annual = jobs.annual_mortality(spark, data_dir)
+    resummed = steps.groupBy("run_id", "fishery_id", "stock_id").sum("mortality")
+    joined = annual.join(resummed, ["run_id", "fishery_id", "stock_id"], "full")
+    bad = joined.filter(
+        "abs(coalesce(mortality, 0) - coalesce(`sum(mortality)`, 0)) > 1e-6 * (1 + abs(coalesce(mortality, 0)))"
+    )
+    assert bad.count() == 0
+
+
+def test_dense_roll_up_keeps_sparse_values(spark, data_dir):
+    from tallyfin.sources.tables import load
+
+    t = load(spark, data_dir)
+    sparse = A.group_unit_mortality(t)
+    dense = A.group_unit_mortality(t, dense=True)
+    runs = sparse.select("run_id").distinct().count()
+    groups = t.fishery_groups.select("group_id").distinct().count()
+    units = t.stock_units.select("unit_id").distinct().count()
+    assert dense.count() == runs * groups * units
+    diff = sparse.join(dense.withColumnRenamed("mortality", "d"), ["run_id", "group_id", "unit_id"])
+    assert diff.filter("abs(mortality - d) > 1e-9").count() == 0
+    assert dense.agg({"mortality": "sum"}).first()[0] == pytest.approx(sparse.agg({"mortality": "sum"}).first()[0])
