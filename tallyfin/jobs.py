@@ -9,7 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfin.operators import accounting
+from tallyfin.operators import accounting, lookups, merge, overrides, policy, reports
+from tallyfin.plans import compile as compile_plan
+from tallyfin.plans import exports as export_plan
+from tallyfin.plans import reporting
+from tallyfin.sources import sinks
+from tallyfin.session import cut_lineage
 from tallyfin.sources.tables import load
 
 
@@ -52,3 +57,289 @@ def detail_er(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_er(spark: SparkSession, data_dir: str) -> DataFrame:
     """ER of each reporting group on each unit."""
     return accounting.group_er(load(spark, data_dir))
+
+
+# ---- lookups and catalog ---------------------------------------------------------------
+def reporting_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fishery -> group and stock <-> unit mappings, with unmapped and dangling entries."""
+    return lookups.reporting_crosswalk(load(spark, data_dir))
+
+
+def run_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model runs of the species."""
+    return lookups.run_catalog(load(spark, data_dir))
+
+
+def species_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock and fishery ids with names of the species."""
+    return lookups.species_dimensions(load(spark, data_dir))
+
+
+def owner_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owner of each species fishery and stock."""
+    return lookups.owner_assignments(load(spark, data_dir))
+
+
+def run_stock_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recruit scalars and escapement targets of each run's stocks."""
+    return lookups.run_stock_inputs(load(spark, data_dir))
+
+
+def lookup_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duplicate keys in the stock and fishery lookups."""
+    return lookups.lookup_key_check(load(spark, data_dir))
+
+
+def value_domain_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored flag values outside their legal sets."""
+    return lookups.value_domain_check(load(spark, data_dir))
+
+
+def legal_fisheries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fishery steps legal for each run."""
+    return lookups.legal_fisheries(load(spark, data_dir))
+
+
+def legal_stocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stocks legal for each run."""
+    return lookups.legal_stocks(load(spark, data_dir))
+
+
+def fishery_parameter_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored fishery parameters with the optional non-retention input."""
+    return lookups.fishery_parameters(load(spark, data_dir))
+
+
+def stored_msf_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored mark-selective flags without an MSF scale factor or quota."""
+    return lookups.stored_msf_audit(load(spark, data_dir))
+
+
+# ---- overrides, compile and merge -------------------------------------------------------
+def resolve_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Override cells as numbers, with their validity."""
+    return overrides.resolve_overrides(load(spark, data_dir).override_values)
+
+
+def overlay_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual mortality and stock escapement with usable overrides applied."""
+    t = load(spark, data_dir)
+    usable = overrides.usable_overrides(overrides.resolve_overrides(t.override_values))
+    annual = accounting.annual_mortality_of(accounting.mortality_rows(t))
+    esc = accounting.stock_escapement(accounting.escapement_rows(t))
+    return overrides.overlay_overrides(annual, esc, usable)
+
+
+def compile_run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compile every species run with overrides into unit summaries (written, then returned)."""
+    t = load(spark, data_dir)
+    return compile_plan.compile_run_summaries(t, sinks.version_folder(spark, "compile_run_summaries"))
+
+
+def _plain(t):
+    """Unit summary and group ERs of every cataloged run, without overrides, saved once."""
+    gum = accounting.group_unit_mortality(t)
+    summary = cut_lineage(accounting.summarise_units(gum, accounting.unit_escapement(t), t.units, t.run_years))
+    return summary, cut_lineage(accounting.group_rates(gum, summary))
+
+
+def merged_unit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit summary with the member units merged into one unit from the merge year on."""
+    summary, _ = _plain(load(spark, data_dir))
+    return merge.merge_unit_summary(summary).select(*merge.SUMMARY_COLUMNS)
+
+
+def merged_group_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group x unit mortality and ER with member units merged."""
+    summary, groups = _plain(load(spark, data_dir))
+    return merge.merged_group_detail(groups, summary)
+
+
+def units_with_merged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Original unit summaries stacked with the merged rows."""
+    summary, _ = _plain(load(spark, data_dir))
+    return merge.units_with_merged(summary)
+
+
+# ---- policy -----------------------------------------------------------------------------
+def _policy(spark: SparkSession, data_dir: str):
+    t = load(spark, data_dir)
+    summary, groups = _plain(t)
+    return reporting.policy_frames(summary, groups, t.group_info)
+
+
+def unit_status_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abundance status and total ER cap of each run and unit."""
+    return _policy(spark, data_dir).status
+
+
+def country_caps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unit's cap split between Canada and the US."""
+    return _policy(spark, data_dir).caps
+
+
+def cap_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normal/composite labels of low and moderate statuses."""
+    return _policy(spark, data_dir).labels
+
+
+def country_er(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ER on each unit by Canadian and US fisheries."""
+    return _policy(spark, data_dir).country_er
+
+
+def country_cap_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unused cap shares and their transfer to the receiving country."""
+    return _policy(spark, data_dir).transfer
+
+
+def country_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per country of base cap, donor unused, cap, ER and unused."""
+    p = _policy(spark, data_dir)
+    return policy.country_views(p.transfer, p.status, p.labels)
+
+
+# ---- reports ----------------------------------------------------------------------------
+def report_run_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's forecast run paired with its outcome run."""
+    return reports.report_run_pairs(load(spark, data_dir).species_runs)
+
+
+def forecast_outcome_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report table 1: forecast and outcome status side by side."""
+    r = reporting.paired_report(load(spark, data_dir))
+    return reports.forecast_outcome_status(r.side)
+
+
+def forecast_outcome_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report table 2: caps, ERs and unused shares per country, forecast and outcome."""
+    r = reporting.paired_report(load(spark, data_dir))
+    return reports.forecast_outcome_country(r.policy.per_run(), r.valid_pairs)
+
+
+def cap_exceedance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units whose outcome ER exceeded a country's cap after transfer."""
+    r = reporting.paired_report(load(spark, data_dir))
+    return reports.cap_exceedance_history(reports.forecast_outcome_country(r.policy.per_run(), r.valid_pairs))
+
+
+def unit_er_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome cohort, ER, status and cap of each unit across paired years."""
+    t = load(spark, data_dir)
+    r = reporting.paired_report(t, merge_units=False)
+    return reports.unit_er_history(r.policy.status, r.valid_pairs)
+
+
+def forecast_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast versus outcome ER error, cohort ratio and status agreement."""
+    r = reporting.paired_report(load(spark, data_dir))
+    return reports.forecast_bias(r.side)
+
+
+def annual_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly compliance report for every run pair (all tables written; table 1 returned)."""
+    t = load(spark, data_dir)
+    return reporting.annual_report(t, sinks.version_folder(spark, "annual_report"))
+
+
+def forecast_compliance_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast-only compliance table per run and unit (written and returned)."""
+    t = load(spark, data_dir)
+    return reporting.forecast_compliance_table(t, sinks.version_folder(spark, "forecast_compliance_table"))
+
+
+def forecast_er_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast detail ER with overrides on every step, plus side tables (written)."""
+    t = load(spark, data_dir)
+    return export_plan.forecast_er_export(t, sinks.version_folder(spark, "forecast_er_export"))
+
+
+def multi_run_detail_er(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detail ER of every species run without overrides (written per run)."""
+    t = load(spark, data_dir)
+    return export_plan.multi_run_detail_er(t, sinks.version_folder(spark, "multi_run_detail_er"))
+
+
+def multi_run_er_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ER matrix of every species run without overrides, long form (written per run)."""
+    t = load(spark, data_dir)
+    return export_plan.multi_run_er_matrix(t, sinks.version_folder(spark, "multi_run_er_matrix"))
+
+
+def er_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ER matrix with overrides and merged units, per run (written per run)."""
+    t = load(spark, data_dir)
+    m = reporting.merged_compile(compile_plan.compile_runs(t))
+    matrix = reports.er_matrix(m.groups, m.summary, t.group_info)
+    folder = sinks.version_folder(spark, "er_matrix")
+    sinks.write_csv(reports.pivot_by_unit(matrix, t.units, ["run_id", "row_order", "row_label"]), f"{folder}/wide", ["run_id"])
+    path = sinks.write_parquet(matrix, f"{folder}/long", partition_by=["run_id"])
+    return sinks.read_back(spark, path, matrix)
+
+
+def group_unit_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense group x unit mortality grid per run."""
+    _, groups = _plain(load(spark, data_dir))
+    return reports.group_unit_matrix(groups)
+
+
+def region_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mortality and ER subtotals per region, run and unit."""
+    t = load(spark, data_dir)
+    _, groups = _plain(t)
+    return reports.region_subtotals(groups, t.group_info)
+
+
+def run_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grand total of group mortality and ER per run and unit."""
+    _, groups = _plain(load(spark, data_dir))
+    return reports.run_totals(groups)
+
+
+def region_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit summaries with mortality and ER split into BC, SUSA and SEAK."""
+    t = load(spark, data_dir)
+    summary, groups = _plain(t)
+    return reports.region_breakdown(groups, t.group_info, summary)
+
+
+def top_groups_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five groups with the highest mortality on each run and unit."""
+    _, groups = _plain(load(spark, data_dir))
+    return reports.top_groups_per_unit(groups)
+
+
+def report_display_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit summary numbers rendered for display."""
+    summary, _ = _plain(load(spark, data_dir))
+    return reports.report_display_values(summary)
+
+
+def title_case_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Title-cased group and unit labels."""
+    t = load(spark, data_dir)
+    return reports.title_case_labels(t.species_fisheries, t.table("report_units"))
+
+
+def detail_er_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 10th/50th/90th percentiles of detail ER per stock."""
+    return reports.detail_er_quantiles(accounting.detail_er(load(spark, data_dir)))
+
+
+def stock_country_er(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ER of each stock by Canadian, US and other fisheries."""
+    t = load(spark, data_dir)
+    return reports.stock_country_er(accounting.detail_er(t), t.fishery_regions)
+
+
+def mortality_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, raw mortality rows that reports drop or double."""
+    t = load(spark, data_dir)
+    return reports.mortality_quality_profile(
+        t.mortality,
+        t.table("runs"),
+        t.species_stocks.select("stock_id"),
+        t.species_fisheries.select("fishery_id"),
+        t.fishery_groups,
+        t.stock_units,
+    )
