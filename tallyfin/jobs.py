@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfin.operators import accounting, lookups, merge, overrides, policy, reports
+from tallyfin.operators import accounting, checks, lookups, merge, overrides, policy, reports, templates
 from tallyfin.plans import compile as compile_plan
 from tallyfin.plans import exports as export_plan
-from tallyfin.plans import reporting
+from tallyfin.plans import imports, reporting
+from tallyfin.plans import templates as template_plan
 from tallyfin.sources import sinks
 from tallyfin.session import cut_lineage
 from tallyfin.sources.tables import load
@@ -343,3 +344,149 @@ def mortality_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         t.fishery_groups,
         t.stock_units,
     )
+
+
+# ---- submissions: parsing and checks ----------------------------------------------------
+def _batch(spark: SparkSession, data_dir: str) -> imports.SubmissionBatch:
+    return imports.SubmissionBatch(load(spark, data_dir))
+
+
+def parse_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header and section layout of every submission file, with its parse error."""
+    return _batch(spark, data_dir).parsed
+
+
+def submission_fishery_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fishery-section data rows of all submissions."""
+    return _batch(spark, data_dir).fishery_raw
+
+
+def submission_stock_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stock-section data rows of all submissions."""
+    return _batch(spark, data_dir).stock_raw
+
+
+def clean_submission_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submission rows with key fields present, MSF catch defaulted and comments cleaned."""
+    b = _batch(spark, data_dir)
+    return checks.clean_submission_rows(b.fishery_raw, b.stock_raw)
+
+
+def decode_fishery_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-selective and mark-selective parts of each submitted fishery flag."""
+    return checks.decode_fishery_flags(_batch(spark, data_dir).fishery)
+
+
+def catch_flag_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch submitted under a flag that cannot use it."""
+    return _batch(spark, data_dir).catch_flag()
+
+
+def mark_rate_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark-selective rows whose four mark rates are all zero or negative."""
+    return _batch(spark, data_dir).mark_rate()
+
+
+def target_flag_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Escapement targets that contradict their flags."""
+    return _batch(spark, data_dir).target_flag()
+
+
+def pair_stock_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmarked and marked twin stocks paired, with the pair's flag."""
+    return _batch(spark, data_dir).pairs.select(*checks.PAIR_COLUMNS)
+
+
+def pair_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing twins and unmarked twins carrying the split flag."""
+    return _batch(spark, data_dir).pair_integrity()
+
+
+def split_flag_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stocks that need the split flag."""
+    return _batch(spark, data_dir).split_flag()
+
+
+def recruit_overwrite_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recruit-scalar overwrite guards and unflagged stored scalars."""
+    return _batch(spark, data_dir).recruit_overwrite()
+
+
+def run_identity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each submission must name exactly one known run with the header's run id."""
+    return _batch(spark, data_dir).run_identity()
+
+
+def fishery_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submitted fishery steps against the legal steps of the submission's owner."""
+    return _batch(spark, data_dir).fishery_coverage()
+
+
+def stock_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submitted stocks against the legal stocks of the submission's owner."""
+    return _batch(spark, data_dir).stock_coverage()
+
+
+def findings_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file and rule: finding count and the first five entries."""
+    return _batch(spark, data_dir).digest()
+
+
+# ---- submissions: apply -----------------------------------------------------------------
+def import_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate every submission and apply the accepted ones as new snapshots (written)."""
+    t = load(spark, data_dir)
+    return imports.import_submissions(t, sinks.version_folder(spark, "import_submissions"))
+
+
+def latest_submitted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The winning change per run and fishery step, and per run and stock."""
+    return _batch(spark, data_dir).latest
+
+
+def update_fishery_scalers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next fishery_scalers snapshot with an action per row."""
+    return _batch(spark, data_dir).updated_fishery_scalers()
+
+
+def merge_non_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-retention rows inserted, updated, deleted or left as they are."""
+    return _batch(spark, data_dir).merged_non_retention()
+
+
+def update_recruit_scalars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored recruit scalars with flag-9 overwrites applied."""
+    return _batch(spark, data_dir).updated_recruit_scalars()
+
+
+def upsert_escapement_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored escapement targets with submitted targets inserted or updated."""
+    return _batch(spark, data_dir).upserted_targets()
+
+
+def run_inputs_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run, table and action, how many stored input rows an import changes."""
+    return _batch(spark, data_dir).snapshot_diff()
+
+
+# ---- templates --------------------------------------------------------------------------
+def fishery_template_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fishery-section rows of the data-entry templates."""
+    return templates.fishery_template_rows(load(spark, data_dir))
+
+
+def escapement_template_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Escapement-section rows of the data-entry templates."""
+    return templates.escapement_template_rows(load(spark, data_dir))
+
+
+def owner_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Template rows per run and document (ALL and each owner)."""
+    t = load(spark, data_dir)
+    return templates.owner_fanout(templates.fishery_template_rows(t), templates.escapement_template_rows(t))
+
+
+def generate_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one data-entry document per run and owner (plus ALL); return row counts."""
+    t = load(spark, data_dir)
+    return template_plan.generate_templates(t, sinks.version_folder(spark, "generate_templates"))
