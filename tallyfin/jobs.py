@@ -15,7 +15,8 @@ from tallyfin.plans import exports as export_plan
 from tallyfin.plans import imports, reporting
 from tallyfin.plans import templates as template_plan
 from tallyfin.sources import sinks
-from tallyfin.session import cut_lineage
+from tallyfin.session import cut_lineage, output_dir
+from tallyfin.streaming import ingest as stream_jobs
 from tallyfin.sources.tables import load
 
 
@@ -490,3 +491,24 @@ def generate_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one data-entry document per run and owner (plus ALL); return row counts."""
     t = load(spark, data_dir)
     return template_plan.generate_templates(t, sinks.version_folder(spark, "generate_templates"))
+
+
+# ---- streaming --------------------------------------------------------------------------
+def _stream_state(spark: SparkSession, name: str, data_dir: str) -> str:
+    """A stable state folder per job and input folder, so a rerun resumes the same stream."""
+    import hashlib
+
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_dir(spark)}/streams/{name}/{key}"
+
+
+def submission_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submissions ingested as a stream: latest accepted version per run and owner."""
+    t = load(spark, data_dir)
+    return stream_jobs.submission_stream_ingest(spark, t, _stream_state(spark, "submission_stream_ingest", data_dir))
+
+
+def mortality_stream_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group x unit mortality maintained from a stream of mortality rows."""
+    t = load(spark, data_dir)
+    return stream_jobs.mortality_stream_rollup(spark, t, _stream_state(spark, "mortality_stream_rollup", data_dir))

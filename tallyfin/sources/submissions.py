@@ -68,7 +68,7 @@ def _line(i: Column) -> Column:
     return F.element_at(F.col("_lines"), i + 1)
 
 
-def _fields(line: Column) -> Column:
+def csv_fields(line: Column) -> Column:
     """Fields of one CSV line: split on commas outside double quotes, then each field is
     trimmed and unquoted ('""' inside quotes is a quote)."""
     parts = F.split(line, _CSV_SPLIT)
@@ -179,11 +179,11 @@ def _section_rows(layout: DataFrame, sec: str, columns: list[tuple[str, str, str
     header = _line(s.getField("hdr"))
     d = layout.filter(s.isNotNull()).select(
         "file_name",
-        F.transform(_fields(header), lambda c: F.lower(strip(c))).alias("_names"),
+        F.transform(csv_fields(header), lambda c: F.lower(strip(c))).alias("_names"),
         F.transform(data_idx, lambda i: F.struct((i + 1).alias("line_no"), _line(i).alias("line"))).alias("_rows"),
     )
     d = d.select("file_name", "_names", F.explode("_rows").alias("_r"))
-    d = d.select("file_name", "_names", F.col("_r.line_no").cast("int").alias("line_no"), _fields(F.col("_r.line")).alias("_f"))
+    d = d.select("file_name", "_names", F.col("_r.line_no").cast("int").alias("line_no"), csv_fields(F.col("_r.line")).alias("_f"))
     out = [F.col("file_name"), F.col("line_no")]
     for source, name, dtype in columns:
         pos = F.array_position(F.col("_names"), source).cast("int")
