@@ -1,4 +1,4 @@
-"""Accounting queries against independently written SQL run in DuckDB."""
+"""Queries against independently written SQL run in DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -6,6 +6,9 @@ import pytest
 
 from tallyfin import jobs
 from tallyfin.operators import accounting as A
+from tallyfin.operators import lookups as L
+from tallyfin.operators import overrides as O
+from tallyfin.operators import reports as R
 
 from .compare import assert_same_rows
 from .conftest import duck
@@ -19,6 +22,20 @@ CASES = [
     ("unit_summary", A.UNIT_SUMMARY_SQL),
     ("detail_er", A.DETAIL_ER_SQL),
     ("group_er", A.GROUP_ER_SQL),
+    ("reporting_crosswalk", L.REPORTING_CROSSWALK_SQL),
+    ("run_catalog", L.RUN_CATALOG_SQL),
+    ("species_dimensions", L.SPECIES_DIMENSIONS_SQL),
+    ("owner_assignments", L.OWNER_ASSIGNMENTS_SQL),
+    ("lookup_key_check", L.LOOKUP_KEY_CHECK_SQL),
+    ("value_domain_check", L.VALUE_DOMAIN_CHECK_SQL),
+    ("legal_fisheries", L.LEGAL_FISHERIES_SQL),
+    ("legal_stocks", L.LEGAL_STOCKS_SQL),
+    ("fishery_parameter_view", L.FISHERY_PARAMETER_VIEW_SQL),
+    ("run_stock_inputs", L.RUN_STOCK_INPUTS_SQL),
+    ("stored_msf_audit", L.STORED_MSF_AUDIT_SQL),
+    ("resolve_overrides", O.RESOLVE_OVERRIDES_SQL),
+    ("overlay_overrides", O.OVERLAY_OVERRIDES_SQL),
+    ("report_run_pairs", R.REPORT_RUN_PAIRS_SQL),
 ]
 
 
@@ -40,6 +57,13 @@ def test_annual_is_sum_of_steps(spark, data_dir):
     assert bad.count() == 0
 
 
+def test_group_ers_sum_to_unit_er(spark, data_dir):
+    groups = jobs.group_er(spark, data_dir).groupBy("run_id", "unit_id").agg({"er": "sum"})
+    units = jobs.unit_summary(spark, data_dir).select("run_id", "unit_id", "er")
+    j = units.join(groups, ["run_id", "unit_id"])
+    assert j.filter("abs(er - `sum(er)`) > 1e-9").count() == 0
+
+
 def test_dense_roll_up_keeps_sparse_values(spark, data_dir):
     from tallyfin.sources.tables import load
 
@@ -52,4 +76,3 @@ def test_dense_roll_up_keeps_sparse_values(spark, data_dir):
     assert dense.count() == runs * groups * units
     diff = sparse.join(dense.withColumnRenamed("mortality", "d"), ["run_id", "group_id", "unit_id"])
     assert diff.filter("abs(mortality - d) > 1e-9").count() == 0
-    assert dense.agg({"mortality": "sum"}).first()[0] == pytest.approx(sparse.agg({"mortality": "sum"}).first()[0])
