@@ -28,7 +28,7 @@ def generate_templates(t: ModelTables, out_folder: str, db_name: str | None = No
 
 def read_documents(spark, folder: str) -> DataFrame:
     """Read written documents back as (file_name, received_at, content) submissions."""
-    return spark.read.option("wholetext", True).text(f"{folder}/documents").select(
+    return spark.read.text(f"{folder}/documents", wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("content"),

@@ -43,7 +43,7 @@ def scan_sheets(sheets: DataFrame, trim_leading: bool = False) -> DataFrame:
 
 def read_sheet_folder(spark, folder: str) -> DataFrame:
     """Read ``<folder>/<workbook>/<sheet>.csv`` files as (workbook, sheet, content) rows."""
-    return spark.read.option("wholetext", True).text(f"{folder.rstrip('/')}/*/*.csv").select(
+    return spark.read.text(f"{folder.rstrip('/')}/*/*.csv", wholetext=True).select(
         F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/[^/]+\.csv$", 1).alias("workbook"),
         F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)\.csv$", 1).alias("sheet"),
         F.col("value").alias("content"),
