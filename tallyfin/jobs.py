@@ -140,9 +140,9 @@ def compile_run_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _plain(t):
     """Unit summary and group ERs of every cataloged run, without overrides, saved once."""
-    gum = accounting.group_unit_mortality(t)
+    gum = cut_lineage(accounting.group_unit_mortality(t))
     summary = cut_lineage(accounting.summarise_units(gum, accounting.unit_escapement(t), t.units, t.run_years))
-    return summary, cut_lineage(accounting.group_rates(gum, summary))
+    return summary, accounting.group_rates(gum, summary)
 
 
 def merged_unit_summary(spark: SparkSession, data_dir: str) -> DataFrame:

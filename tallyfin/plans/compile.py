@@ -64,18 +64,16 @@ def compile_runs(
         rejected = t.spark.createDataFrame([], "run_id bigint, invalid_keys bigint, conflicting_keys bigint")
         keep = runs
 
-    group_mort = accounting.roll_up_mortality(annual, t.fishery_groups, t.stock_units)
+    # The (run, group, unit) roll-up and the unit summary are small and feed many report
+    # frames: each is saved once in the shared checkpoint folder, so the fact tables are
+    # aggregated exactly once and downstream plans start from the saved copies.
+    group_mort = cut_lineage(accounting.roll_up_mortality(annual, t.fishery_groups, t.stock_units))
     unit_esc = accounting.roll_up_escapement(esc, t.stock_units)
-    summary = accounting.summarise_units(group_mort, unit_esc, t.units, keep.select("run_id", "run_year"))
-    groups = accounting.group_rates(group_mort, summary)
-    # The per-(run, unit) outputs are small and feed many report frames: save them once
-    # in the shared checkpoint folder so downstream plans start from the saved copy.
-    return CompiledRuns(
-        summary=cut_lineage(summary),
-        groups=cut_lineage(groups),
-        run_info=keep,
-        rejected=cut_lineage(rejected),
+    summary = cut_lineage(
+        accounting.summarise_units(group_mort, unit_esc, t.units, keep.select("run_id", "run_year"))
     )
+    groups = accounting.group_rates(group_mort, summary)
+    return CompiledRuns(summary=summary, groups=groups, run_info=keep, rejected=cut_lineage(rejected))
 
 
 SUMMARY_OUTPUT = ["run_id", "run_year", "unit_id", "unit_name", "cap_method", "mortality", "escapement", "cohort", "er"]

@@ -140,7 +140,7 @@ class SubmissionBatch:
             F.count(F.when(F.col("severity") == checks.ERROR, F.lit(1))).alias("errors"),
             F.count(F.when(F.col("severity") == checks.WARNING, F.lit(1))).alias("warnings"),
         )
-        return (
+        status = (
             self.headers.select("file_name", "run_id", "owner", "stamp")
             .join(counts, "file_name", "left")
             .select(
@@ -153,6 +153,7 @@ class SubmissionBatch:
                 "stamp",
             )
         )
+        return cut_lineage(status)
 
     # ---- changes ------------------------------------------------------------------------
     def _accepted(self, rows: DataFrame) -> DataFrame:
@@ -170,7 +171,7 @@ class SubmissionBatch:
             "run_id", F.lit("stock").alias("kind"), F.col("stock_id").alias("entity_id"),
             F.lit(None).cast("int").alias("time_step"), "stamp", "file_name", "line_no",
         )
-        return updates.latest_changes(f.unionByName(s), ["run_id", "kind", "entity_id", "time_step"])
+        return cut_lineage(updates.latest_changes(f.unionByName(s), ["run_id", "kind", "entity_id", "time_step"]))
 
     def fishery_changes(self) -> DataFrame:
         w = self.latest.filter(F.col("kind") == "fishery").select("file_name", "line_no")

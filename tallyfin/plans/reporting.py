@@ -15,6 +15,7 @@ from tallyfin.operators import merge, policy, reports
 from tallyfin.plans.compile import CompiledRuns, compile_runs
 from tallyfin.sources import sinks
 from tallyfin.sources.tables import ModelTables
+from tallyfin.session import cut_lineage
 
 
 @dataclass
@@ -78,7 +79,7 @@ def paired_report(t: ModelTables, merge_units: bool = True) -> PairedReport:
     valid = pairs.join(skipped.select("run_year"), "run_year", "left_anti")
     m = merged_compile(c) if merge_units else c
     p = policy_frames(m.summary, m.groups, t.group_info)
-    side = reports.status_side_by_side(p.status, valid)
+    side = cut_lineage(reports.status_side_by_side(p.status, valid))
     return PairedReport(pairs, valid, skipped, c, m, p, side)
 
 
@@ -91,7 +92,7 @@ def annual_report(t: ModelTables, out_folder: str) -> DataFrame:
     """
     r = paired_report(t)
     table1 = reports.forecast_outcome_status(r.side)
-    table2 = reports.forecast_outcome_country(r.policy.per_run(), r.valid_pairs)
+    table2 = reports.forecast_outcome_country(cut_lineage(r.policy.per_run()), r.valid_pairs)
     outcome = r.valid_pairs.select(F.col("post_run_id").alias("run_id"), "run_year")
     matrix = reports.er_matrix(
         r.merged.groups.join(outcome.select("run_id"), "run_id", "left_semi"),
