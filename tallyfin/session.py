@@ -19,10 +19,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     On a cluster the folder must be set by the deployment (a shared file system).
     Only a local-mode session without the setting gets a fresh folder of its own.
     """
+    active = spark.sparkContext.getCheckpointDir()
+    if active:
+        return active.rstrip("/")
     folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
     if folder:
+        spark.sparkContext.setCheckpointDir(folder)
         return folder.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
@@ -30,7 +32,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a shared folder before running jobs"
         )
     folder = tempfile.mkdtemp(prefix="tallyfin-")
-    spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
     return folder
 
