@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfin.functions.columns import rate, row_mortality
-from tallyfin.session import checked_broadcast
 from tallyfin.sources.tables import ModelTables
 
 UNIT_PARAMS = [
@@ -124,14 +123,20 @@ def roll_up_mortality(
 
 
 def densify(sparse: DataFrame, fishery_groups: DataFrame, stock_units: DataFrame) -> DataFrame:
-    """Every (group, unit) pair of mapped ids for each run present, 0 where absent."""
-    grid = checked_broadcast(
-        fishery_groups.select("group_id").distinct().crossJoin(stock_units.select("unit_id").distinct())
+    """Every (group, unit) pair of mapped ids for each run present, 0 where absent.
+
+    The group and unit ids are dimension labels (bounded by the lookups, like pivot
+    values); each run row is expanded into the fixed cell list with ``explode``.
+    """
+    groups = sorted(r[0] for r in fishery_groups.select("group_id").distinct().collect())
+    units = sorted(r[0] for r in stock_units.select("unit_id").distinct().collect())
+    cells = F.array(
+        *[F.struct(F.lit(g).cast("bigint").alias("group_id"), F.lit(u).cast("bigint").alias("unit_id")) for g in groups for u in units]
     )
     runs = sparse.select("run_id").distinct()
+    grid = runs.select("run_id", F.explode(cells).alias("_cell")).select("run_id", "_cell.group_id", "_cell.unit_id")
     return (
-        runs.crossJoin(grid)
-        .join(sparse, ["run_id", "group_id", "unit_id"], "left")
+        grid.join(sparse, ["run_id", "group_id", "unit_id"], "left")
         .select("run_id", "group_id", "unit_id", F.coalesce("mortality", F.lit(0.0)).alias("mortality"))
     )
 

@@ -8,7 +8,6 @@ import pytest
 
 from tallyfin.operators import checks, updates
 from tallyfin.plans.imports import SubmissionBatch
-from tallyfin.sources import submissions as subs
 from tallyfin.sources.tables import load
 
 from .builders import run, write_tables
@@ -224,9 +223,8 @@ def test_target_upsert_and_delete(spark):
 
 def test_digest(spark):
     rows = [("f", 1, "r", "error", i, None, f"n{i}", i) for i in range(7)]
-    df = spark.createDataFrame(rows, checks.FINDING_COLUMNS and
-                               "file_name string, run_id bigint, rule string, severity string, entity_id bigint, "
-                               "time_step int, name string, line_no int")
+    df = spark.createDataFrame(rows, "file_name string, run_id bigint, rule string, severity string, entity_id bigint, "
+                                     "time_step int, name string, line_no int")
     d = checks.findings_digest(df).first()
     assert d["findings"] == 7
     assert d["digest"] == "n0 (0), n1 (1), n2 (2), n3 (3), n4 (4), ... +2 more ..."
