@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfin.functions.columns import CNR_FLAGS, FISHERY_FLAGS, TARGET_FLAGS, owner_key
-from tallyfin.session import checked_broadcast
 from tallyfin.sources.tables import COHO, ModelTables, is_species
 
 
@@ -211,7 +210,7 @@ def legal_fishery_steps(t: ModelTables) -> DataFrame:
 
 
 def legal_fisheries(t: ModelTables) -> DataFrame:
-    titles = checked_broadcast(t.species_fisheries.select("fishery_id", "fishery_title").distinct())
+    titles = t.bounded(t.species_fisheries.select("fishery_id", "fishery_title").distinct(), "fisheries")
     return (
         legal_fishery_steps(t)
         .join(titles, "fishery_id")
@@ -235,7 +234,7 @@ def legal_stock_ids(t: ModelTables) -> DataFrame:
 
 
 def legal_stocks(t: ModelTables) -> DataFrame:
-    names = checked_broadcast(t.species_stocks.select("stock_id", "stock_name").distinct())
+    names = t.bounded(t.species_stocks.select("stock_id", "stock_name").distinct(), "stocks")
     return legal_stock_ids(t).join(names, "stock_id").select("run_id", "stock_id", "stock_name").distinct()
 
 
@@ -339,7 +338,7 @@ def stored_msf_audit(t: ModelTables) -> DataFrame:
         & (F.coalesce("msf_quota", zero) == 0)
     )
     return (
-        s.join(checked_broadcast(runs), "run_id")
+        s.join(t.bounded(runs, "runs"), "run_id")
         .join(t.fishery_names.select("fishery_id", "fishery_name"), "fishery_id")
         .select("run_id", "run_name", "fishery_id", "fishery_name", "time_step")
         .distinct()

@@ -17,7 +17,7 @@ from tallyfin.functions.columns import row_mortality
 from tallyfin.operators import accounting, overrides
 from tallyfin.sources import sinks
 from tallyfin.sources.tables import ModelTables
-from tallyfin.session import checked_broadcast, cut_lineage
+from tallyfin.session import cut_lineage
 
 RUN_INFO_COLUMNS = ["run_id", "run_name", "run_title", "run_year", "run_time", "run_type", "base_period_id"]
 
@@ -39,7 +39,7 @@ def compile_runs(
 ) -> CompiledRuns:
     """Compile ``runs`` (default: every run of the species) in one plan."""
     runs = t.species_runs if runs is None else runs
-    runs = checked_broadcast(runs.select(*RUN_INFO_COLUMNS))
+    runs = t.bounded(runs.select(*RUN_INFO_COLUMNS), "runs")
     run_ids = runs.select("run_id")
 
     m = t.mortality.join(run_ids, "run_id", "left_semi").select(

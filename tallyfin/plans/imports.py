@@ -20,7 +20,7 @@ from tallyfin.operators import checks, lookups, updates
 from tallyfin.sources import sinks
 from tallyfin.sources import submissions as subs
 from tallyfin.sources.tables import ModelTables
-from tallyfin.session import checked_broadcast, cut_lineage
+from tallyfin.session import cut_lineage
 
 
 @dataclass
@@ -95,8 +95,9 @@ class SubmissionBatch:
 
     def fishery_coverage(self) -> DataFrame:
         t = self.t
-        owners = checked_broadcast(
-            t.species_fisheries.select("fishery_id", owner_key("owner").alias("owner")).filter("owner IS NOT NULL").distinct()
+        owners = t.bounded(
+            t.species_fisheries.select("fishery_id", owner_key("owner").alias("owner")).filter("owner IS NOT NULL").distinct(),
+            "fisheries",
         )
         return checks.fishery_coverage(
             self._section_files("_fish"), self.fishery, lookups.legal_fishery_steps(t).distinct(), owners, t.fishery_names
@@ -104,8 +105,9 @@ class SubmissionBatch:
 
     def stock_coverage(self) -> DataFrame:
         t = self.t
-        owners = checked_broadcast(
-            t.species_stocks.select("stock_id", owner_key("owner").alias("owner")).filter("owner IS NOT NULL").distinct()
+        owners = t.bounded(
+            t.species_stocks.select("stock_id", owner_key("owner").alias("owner")).filter("owner IS NOT NULL").distinct(),
+            "stocks",
         )
         legal = lookups.legal_stocks(t).select("run_id", "stock_id").distinct()
         return checks.stock_coverage(self._section_files("_stock"), self.stock, legal, owners, t.stock_names)

@@ -69,9 +69,13 @@ def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return the saved copy.
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder; return the copy.
 
-    A reliable checkpoint survives executor loss, unlike a local checkpoint.
+    The table is computed once (an RDD checkpoint would compute its input twice unless it
+    were also cached), survives executor loss, and gives the optimizer real file sizes for
+    later join planning.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/tallyfin-tables/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -7,16 +7,19 @@ prune columns and push run filters into the scan.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfin.schemas import TABLES
-from tallyfin.session import checked_broadcast
+from tallyfin.session import BROADCAST_ROW_LIMIT
 
 COHO = "COHO"
 
+# Dimension tables whose projections serve as broadcast lookups.
+DIMENSIONS = ("runs", "stocks", "fisheries", "report_units")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan one stored table with its declared schema."""
@@ -31,8 +34,10 @@ def is_species(col: str = "species", species: str = COHO) -> F.Column:
 class ModelTables:
     """All stored tables of one model database folder, plus keyed lookups built from them.
 
-    Lookups (maps from fishery to group, from stock to unit, names, owners) are small
-    dimension projections; each is broadcast only after its row count is checked.
+    Lookups (maps from fishery to group, from stock to unit, names, owners) are projections
+    of the dimension tables, so none is larger than its dimension. The dimensions' row
+    counts are taken once, in one job, and a lookup is broadcast only when its dimension
+    holds at most ``BROADCAST_ROW_LIMIT`` rows; otherwise Spark plans a shuffle join.
     """
 
     def __init__(self, spark: SparkSession, folder: str, species: str = COHO):
@@ -48,17 +53,31 @@ class ModelTables:
             return self.table(name)
         raise AttributeError(name)
 
+    @cached_property
+    def dimension_rows(self) -> dict[str, int]:
+        """Row count of each dimension table (one aggregate job over their scans)."""
+        parts = [self.table(n).select(F.lit(n).alias("table")) for n in DIMENSIONS]
+        counted = reduce(DataFrame.unionByName, parts).groupBy("table").count().collect()
+        rows = {n: 0 for n in DIMENSIONS}
+        rows.update({r["table"]: r["count"] for r in counted})
+        return rows
+
+    def bounded(self, df: DataFrame, dimension: str) -> DataFrame:
+        """Broadcast a projection of ``dimension`` when that dimension is within the bound."""
+        if self.dimension_rows[dimension] <= BROADCAST_ROW_LIMIT:
+            return F.broadcast(df)
+        return df
+
     # ---- runs -----------------------------------------------------------------------
     @cached_property
     def run_years(self) -> DataFrame:
         """(run_id, run_year) of every cataloged run, for filtering facts by known runs."""
-        return checked_broadcast(self.table("runs").select("run_id", "run_year"))
+        return self.bounded(self.table("runs").select("run_id", "run_year"), "runs")
 
     @cached_property
     def species_runs(self) -> DataFrame:
         """Runs of the configured species (upper-cased match)."""
-        runs = self.table("runs").filter(is_species("species", self.species))
-        return checked_broadcast(runs)
+        return self.bounded(self.table("runs").filter(is_species("species", self.species)), "runs")
 
     # ---- dimensions -----------------------------------------------------------------
     @cached_property
@@ -71,7 +90,7 @@ class ModelTables:
 
     @cached_property
     def units(self) -> DataFrame:
-        return checked_broadcast(self.table("report_units"))
+        return self.bounded(self.table("report_units"), "report_units")
 
     @cached_property
     def fishery_groups(self) -> DataFrame:
@@ -81,7 +100,7 @@ class ModelTables:
             .select("fishery_id", "group_id")
             .distinct()
         )
-        return checked_broadcast(m)
+        return self.bounded(m, "fisheries")
 
     @cached_property
     def group_info(self) -> DataFrame:
@@ -95,7 +114,7 @@ class ModelTables:
                 F.min("region").alias("region"),
             )
         )
-        return checked_broadcast(g)
+        return self.bounded(g, "fisheries")
 
     @cached_property
     def stock_units(self) -> DataFrame:
@@ -105,7 +124,7 @@ class ModelTables:
             .select("stock_id", "unit_id")
             .distinct()
         )
-        return checked_broadcast(m)
+        return self.bounded(m, "stocks")
 
     @cached_property
     def fishery_names(self) -> DataFrame:
@@ -114,13 +133,13 @@ class ModelTables:
             F.min("fishery_name").alias("fishery_name"),
             F.min("fishery_title").alias("fishery_title"),
         )
-        return checked_broadcast(n)
+        return self.bounded(n, "fisheries")
 
     @cached_property
     def stock_names(self) -> DataFrame:
         """One name per species stock id."""
         n = self.species_stocks.groupBy("stock_id").agg(F.min("stock_name").alias("stock_name"))
-        return checked_broadcast(n)
+        return self.bounded(n, "stocks")
 
     @cached_property
     def fishery_regions(self) -> DataFrame:
@@ -130,7 +149,7 @@ class ModelTables:
             .groupBy("fishery_id")
             .agg(F.min("region").alias("region"))
         )
-        return checked_broadcast(r)
+        return self.bounded(r, "fisheries")
 
 
 def load(spark: SparkSession, folder: str, species: str = COHO) -> ModelTables:
