@@ -435,9 +435,12 @@ def findings_digest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- submissions: apply -----------------------------------------------------------------
 def import_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate every submission and apply the accepted ones as new snapshots (written)."""
+    """Validate every submission and apply the accepted ones as new snapshots (written).
+
+    The import's state folder is stable per input folder, so a rerun after a stop resumes.
+    """
     t = load(spark, data_dir)
-    return imports.import_submissions(t, sinks.version_folder(spark, "import_submissions"))
+    return imports.import_submissions(t, _state_folder(spark, "import_submissions", data_dir))
 
 
 def latest_submitted_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -494,7 +497,7 @@ def generate_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- streaming --------------------------------------------------------------------------
-def _stream_state(spark: SparkSession, name: str, data_dir: str) -> str:
+def _state_folder(spark: SparkSession, name: str, data_dir: str) -> str:
     """A stable state folder per job and input folder, so a rerun resumes the same stream."""
     import hashlib
 
@@ -505,10 +508,10 @@ def _stream_state(spark: SparkSession, name: str, data_dir: str) -> str:
 def submission_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submissions ingested as a stream: latest accepted version per run and owner."""
     t = load(spark, data_dir)
-    return stream_jobs.submission_stream_ingest(spark, t, _stream_state(spark, "submission_stream_ingest", data_dir))
+    return stream_jobs.submission_stream_ingest(spark, t, _state_folder(spark, "submission_stream_ingest", data_dir))
 
 
 def mortality_stream_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group x unit mortality maintained from a stream of mortality rows."""
     t = load(spark, data_dir)
-    return stream_jobs.mortality_stream_rollup(spark, t, _stream_state(spark, "mortality_stream_rollup", data_dir))
+    return stream_jobs.mortality_stream_rollup(spark, t, _state_folder(spark, "mortality_stream_rollup", data_dir))

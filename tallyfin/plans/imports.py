@@ -9,9 +9,11 @@ written last, so readers never see a partial import and earlier versions stay re
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -213,26 +215,72 @@ class SubmissionBatch:
         )
 
 
-def import_submissions(t: ModelTables, out_folder: str) -> DataFrame:
+def submission_set_key(submissions: DataFrame) -> str:
+    """A key naming one set of submission files: count and sum of name hashes.
+
+    Both are computed with a distributed aggregate, so no file list reaches the driver.
+    """
+    r = submissions.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("file_name").cast("decimal(38,0)")).alias("h"),
+    ).first()
+    return f"{r['n']}-{r['h'] if r['h'] is not None else 0}".replace("-", "n", 1)
+
+
+class StagedWrites:
+    """Write-once stages of one import: a stage done before a stop is read, not redone.
+
+    Each stage writes to a fresh attempt folder; a marker naming that folder is written
+    only after the output is complete, so a stopped attempt is simply ignored on restart.
+    """
+
+    MARKER_SCHEMA = "path string"
+
+    def __init__(self, spark, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def done(self, name: str) -> str | None:
+        try:
+            reader = self.spark.read.schema(self.MARKER_SCHEMA).option("recursiveFileLookup", "true")
+            row = reader.parquet(f"{self.folder}/_done/{name}").first()
+        except AnalysisException:
+            return None
+        return None if row is None else row["path"]
+
+    def stage(self, name: str, build) -> DataFrame:
+        path = self.done(name)
+        if path is None:
+            df = build()
+            path = sinks.write_parquet(df, f"{self.folder}/{name}/{uuid.uuid4().hex}")
+            marker = self.spark.createDataFrame([(path,)], self.MARKER_SCHEMA)
+            sinks.write_parquet(marker.coalesce(1), f"{self.folder}/_done/{name}/{uuid.uuid4().hex}")
+        return self.spark.read.parquet(path)
+
+
+def import_submissions(t: ModelTables, state_folder: str) -> DataFrame:
     """Validate every submission, write findings, quarantine rejects, write and publish snapshots.
 
-    Returns the per-file status read back from the written table.
+    Outputs live under ``state_folder/<key of the submission set>``. Stages finished before a
+    stop are reused on restart, so no file is validated or applied twice; the manifest of
+    applied files is written last and publishes the three snapshots together.
+    Returns the per-file status.
     """
     b = SubmissionBatch(t)
-    status = b.status.drop("stamp")
-    status_path = sinks.write_parquet(status, f"{out_folder}/status")
-    status = sinks.read_back(t.spark, status_path, b.status.drop("stamp"))
-    sinks.write_parquet(b.findings, f"{out_folder}/findings")
-    rejected = t.submissions.join(status.filter(F.col("status") == "rejected").select("file_name"), "file_name", "left_semi")
-    sinks.write_parquet(rejected, f"{out_folder}/quarantine")
-    staged = f"{out_folder}/snapshots"
-    sinks.write_parquet(b.updated_fishery_scalers().drop("action"), f"{staged}/fishery_scalers")
-    sinks.write_parquet(
-        b.merged_non_retention().filter(F.col("action") != "delete").drop("action"), f"{staged}/non_retention"
+    w = StagedWrites(t.spark, f"{state_folder}/{submission_set_key(t.submissions)}")
+    status = w.stage("status", lambda: b.status.drop("stamp"))
+    w.stage("findings", lambda: b.findings)
+    w.stage(
+        "quarantine",
+        lambda: t.submissions.join(
+            status.filter(F.col("status") == "rejected").select("file_name"), "file_name", "left_semi"
+        ),
+    )
+    w.stage("snapshots/fishery_scalers", lambda: b.updated_fishery_scalers().drop("action"))
+    w.stage(
+        "snapshots/non_retention",
+        lambda: b.merged_non_retention().filter(F.col("action") != "delete").drop("action"),
     )
-    sinks.write_parquet(b.next_stock_inputs(), f"{staged}/stock_inputs")
-    applied = status.filter(F.col("status") == "accepted").select("file_name")
-    # The manifest is written last: its presence publishes all three snapshots together
-    # and lists the files applied, so a restart can skip them.
-    sinks.write_parquet(applied, f"{out_folder}/manifest")
-    return status
+    w.stage("snapshots/stock_inputs", b.next_stock_inputs)
+    w.stage("manifest", lambda: status.filter(F.col("status") == "accepted").select("file_name"))
+    return status.select("file_name", "run_id", "owner", "status", "errors", "warnings")

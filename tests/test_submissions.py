@@ -228,3 +228,20 @@ def test_digest(spark):
     d = checks.findings_digest(df).first()
     assert d["findings"] == 7
     assert d["digest"] == "n0 (0), n1 (1), n2 (2), n3 (3), n4 (4), ... +2 more ..."
+
+
+def test_import_resumes_without_redoing_stages(spark, folder):
+    from tallyfin.plans import imports
+
+    state = spark.conf.get("tallyfin.output.dir") + "/import-state"
+    t = load(spark, folder)
+    first = sorted(map(tuple, imports.import_submissions(t, state).collect()))
+    key = imports.submission_set_key(t.submissions)
+    w = imports.StagedWrites(spark, f"{state}/{key}")
+    paths = {n: w.done(n) for n in ("status", "findings", "manifest", "snapshots/stock_inputs")}
+    assert all(paths.values())
+    again = sorted(map(tuple, imports.import_submissions(t, state).collect()))
+    assert again == first
+    assert {n: w.done(n) for n in paths} == paths
+    applied = spark.read.parquet(paths["manifest"]).count()
+    assert applied == sum(1 for r in first if r[3] == "accepted")
