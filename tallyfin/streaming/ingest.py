@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from tallyfin.functions.columns import row_mortality
 from tallyfin.schemas import TABLES
 from tallyfin.sources import submissions as subs
+from tallyfin.session import cut_lineage
 from tallyfin.sources.tables import ModelTables
 
 SUBMISSION_RESULT_COLUMNS = ["run_id", "owner", "file_name", "stamp", "files"]
@@ -113,8 +114,11 @@ def mortality_stream_rollup(
     """Group x unit mortality per run, maintained while mortality rows arrive as a stream.
 
     A stateful streaming aggregation (no watermark, so late rows are never dropped) sums
-    row mortality per (run, group, unit); each trigger rewrites only the run partitions of
-    the result table in place. State lives in the checkpoint, so a restart resumes.
+    row mortality per (run, group, unit). In update mode each trigger emits only the keys
+    whose totals changed; their runs' partitions of the result table are rewritten in place
+    (unchanged keys of those runs carried over), and other runs are not touched. Emitted
+    rows carry totals, not increments, so a replayed trigger rewrites the same values.
+    State lives in the checkpoint, so a restart resumes.
     """
     rows = _table_stream(spark, t.folder, "mortality", files_per_trigger)
     known = rows.join(t.run_years.select("run_id"), "run_id", "left_semi")
@@ -124,22 +128,35 @@ def mortality_stream_rollup(
         F.count(F.lit(1)).alias("rows"),
     )
     result_path = f"{state_folder}/result"
+    columns = ["group_id", "unit_id", "mortality", "rows", "run_id"]
+    schema = "group_id bigint, unit_id bigint, mortality double, rows bigint, run_id bigint"
+    keys = ["run_id", "group_id", "unit_id"]
 
     def write_runs(batch: DataFrame, batch_id: int) -> None:
+        changed = batch.select(*columns)
+        try:
+            existing = spark.read.schema(schema).parquet(result_path)
+        except AnalysisException:
+            existing = None
+        if existing is not None:
+            kept = existing.join(changed.select("run_id").distinct(), "run_id", "left_semi").join(
+                changed.select(*keys), keys, "left_anti"
+            )
+            # Saved first: the result table is both read here and rewritten below.
+            changed = cut_lineage(kept.select(*columns).unionByName(changed))
         (
-            batch.write.mode("overwrite")
+            changed.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_id")
             .parquet(result_path)
         )
 
     query = (
-        agg.writeStream.outputMode("complete")
+        agg.writeStream.outputMode("update")
         .foreachBatch(write_runs)
         .option("checkpointLocation", f"{state_folder}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    schema = "group_id bigint, unit_id bigint, mortality double, rows bigint, run_id bigint"
     return spark.read.schema(schema).parquet(result_path).select("run_id", "group_id", "unit_id", "mortality", "rows")

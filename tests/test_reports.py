@@ -137,3 +137,23 @@ def test_streams_match_batch_and_restart(spark, folder):
     again = jobs.mortality_stream_rollup(spark, folder).collect()
     assert {(r["run_id"], r["group_id"], r["unit_id"]): r["mortality"] for r in first} == pytest.approx(batch)
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+
+
+def test_stream_over_many_triggers_matches_batch(spark):
+    import os
+    import tempfile
+
+    from tallyfin.streaming import ingest
+
+    from .conftest import data_root
+
+    src = os.path.join(data_root(), "sf0.01")
+    folder = tempfile.mkdtemp(prefix="tallyfin-stream-")
+    for name in ("runs", "stocks", "fisheries", "report_units"):
+        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    spark.read.parquet(f"{src}/mortality.parquet").repartition(4).write.parquet(f"{folder}/mortality.parquet")
+    t = load(spark, folder)
+    streamed = ingest.mortality_stream_rollup(spark, t, folder + "/state", files_per_trigger=1)
+    got = {(r["run_id"], r["group_id"], r["unit_id"]): r["mortality"] for r in streamed.collect()}
+    want = {(r["run_id"], r["group_id"], r["unit_id"]): r["mortality"] for r in jobs.group_unit_mortality(spark, src).collect()}
+    assert got == pytest.approx(want)
