@@ -75,7 +75,11 @@ def paired_report(t: ModelTables, merge_units: bool = True) -> PairedReport:
     runs = t.species_runs.join(pair_runs, "run_id", "left_semi")
     c = compile_runs(t, runs)
     bad = c.rejected.select("run_id")
-    skipped = pairs.join(bad, (pairs.pre_run_id == bad.run_id) | (pairs.post_run_id == bad.run_id), "left_semi")
+    skipped = (
+        pairs.join(bad.withColumnRenamed("run_id", "pre_run_id"), "pre_run_id", "left_semi")
+        .unionByName(pairs.join(bad.withColumnRenamed("run_id", "post_run_id"), "post_run_id", "left_semi"))
+        .distinct()
+    )
     valid = pairs.join(skipped.select("run_year"), "run_year", "left_anti")
     m = merged_compile(c) if merge_units else c
     p = policy_frames(m.summary, m.groups, t.group_info)
