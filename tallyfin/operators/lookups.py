@@ -203,10 +203,19 @@ WHERE target_flag NOT IN (0, 1, 2, 9) GROUP BY target_flag
 
 # ---- legal keys -------------------------------------------------------------------------
 def legal_fishery_steps(t: ModelTables) -> DataFrame:
-    """(run_id, fishery_id, time_step) legal for each species run, before names are joined."""
-    base = t.base_rates.select("base_period_id", "fishery_id", "time_step").distinct()
-    runs = t.species_runs.select("run_id", "base_period_id")
-    return base.join(runs, "base_period_id").select("run_id", "fishery_id", "time_step")
+    """(run_id, fishery_id, time_step) legal for each species run, before names are joined.
+
+    Many runs share one base period, so the runs are the streamed side and the base
+    period's legal keys (a projection of the fixed base-rate table) are broadcast: each
+    run partition expands its own runs, and no task receives every run of a period.
+    """
+    base = t.bounded(t.base_rates.select("base_period_id", "fishery_id", "time_step").distinct(), "base_rates")
+    runs = _species_run_periods(t)
+    return runs.join(base, "base_period_id").select("run_id", "fishery_id", "time_step")
+
+
+def _species_run_periods(t: ModelTables) -> DataFrame:
+    return t.runs.filter(is_species("species", t.species)).select("run_id", "base_period_id")
 
 
 def legal_fisheries(t: ModelTables) -> DataFrame:
@@ -228,9 +237,9 @@ WHERE upper(r.species) = 'COHO'
 
 
 def legal_stock_ids(t: ModelTables) -> DataFrame:
-    base = t.base_rates.select("base_period_id", "stock_id").distinct()
-    runs = t.species_runs.select("run_id", "base_period_id")
-    return base.join(runs, "base_period_id").select("run_id", "stock_id")
+    """(run_id, stock_id) legal for each species run; runs streamed, base keys broadcast."""
+    base = t.bounded(t.base_rates.select("base_period_id", "stock_id").distinct(), "base_rates")
+    return _species_run_periods(t).join(base, "base_period_id").select("run_id", "stock_id")
 
 
 def legal_stocks(t: ModelTables) -> DataFrame:

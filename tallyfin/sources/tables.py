@@ -18,7 +18,7 @@ from tallyfin.session import BROADCAST_ROW_LIMIT
 COHO = "COHO"
 
 # Dimension tables whose projections serve as broadcast lookups.
-DIMENSIONS = ("runs", "stocks", "fisheries", "report_units")
+DIMENSIONS = ("runs", "stocks", "fisheries", "report_units", "base_rates")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
