@@ -274,7 +274,7 @@ def er_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     m = reporting.merged_compile(compile_plan.compile_runs(t))
     matrix = reports.er_matrix(m.groups, m.summary, t.group_info)
     folder = sinks.version_folder(spark, "er_matrix")
-    sinks.write_csv(reports.pivot_by_unit(matrix, t.units, ["run_id", "row_order", "row_label"]), f"{folder}/wide", ["run_id"])
+    sinks.write_csv(reports.er_matrix_display(matrix, t.units), f"{folder}/wide", ["run_id"])
     path = sinks.write_parquet(matrix, f"{folder}/long", partition_by=["run_id"])
     return sinks.read_back(spark, path, matrix)
 

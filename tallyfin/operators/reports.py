@@ -173,6 +173,22 @@ def pivot_by_unit(long: DataFrame, units: DataFrame, index: list[str], value: st
     return long.groupBy(*index).pivot("unit_id", order).agg(F.first(value))
 
 
+COUNT_ROWS = ("escapement", "cohort")
+
+
+def er_matrix_display(matrix: DataFrame, units: DataFrame) -> DataFrame:
+    """The ER matrix as report text, one column per unit in unit order, rows in row order.
+
+    Rate rows are percentages with one decimal; the escapement and cohort rows are whole
+    counts with thousands separators; NULL is blank.
+    """
+    text = F.when(F.col("row_label").isin(*COUNT_ROWS), count_text(F.col("value"))).otherwise(
+        percent_text(F.col("value"))
+    )
+    wide = pivot_by_unit(matrix.withColumn("text", text), units, ["run_id", "row_order", "row_label"], "text")
+    return wide.repartition("run_id").sortWithinPartitions("run_id", "row_order")
+
+
 def _with_region(group_rates: DataFrame, group_info: DataFrame) -> DataFrame:
     return group_rates.join(group_info.select("group_id", "region"), "group_id", "left")
 

@@ -157,3 +157,14 @@ def test_stream_over_many_triggers_matches_batch(spark):
     got = {(r["run_id"], r["group_id"], r["unit_id"]): r["mortality"] for r in streamed.collect()}
     want = {(r["run_id"], r["group_id"], r["unit_id"]): r["mortality"] for r in jobs.group_unit_mortality(spark, src).collect()}
     assert got == pytest.approx(want)
+
+
+def test_er_matrix_display_text(spark, folder):
+    from tallyfin.operators import reports as R
+
+    t = load(spark, folder)
+    matrix = jobs.multi_run_er_matrix(spark, folder).filter("run_id = 100")
+    wide = R.er_matrix_display(matrix, t.table("report_units")).collect()
+    assert [r["row_label"] for r in wide][-3:] == ["TOTAL", "escapement", "cohort"]
+    assert wide[0]["1"].endswith("%")
+    assert wide[-1]["1"].replace(",", "").isdigit()
