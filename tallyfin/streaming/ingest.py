@@ -7,6 +7,7 @@ loses nor repeats input, and both write results that a restart reproduces exactl
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,9 +58,11 @@ def submission_stream_ingest(
     """Ingest submission files as a stream and keep, per (run, owner), the latest version.
 
     Each micro-batch is parsed in ``foreachBatch``: its headers are appended to a raw table
-    (one folder per batch id, so a replayed batch overwrites its own output), and merged
-    into the per-(run, owner) result of the previous batch. A late file with an older stamp
-    never replaces a newer one because the winner is the max (stamp, file_name).
+    and merged into the per-(run, owner) result of the previous batch. Every attempt of a
+    batch writes to its own folder (``batch=<id>/attempt=<uuid>``) and nothing is
+    overwritten; a replayed batch produces the same rows, and readers take one attempt of
+    the latest batch. A late file with an older stamp never replaces a newer one because
+    the winner is the max (stamp, file_name).
     """
     source = _table_stream(spark, t.folder, "submissions", files_per_trigger)
     runs = t.runs
@@ -67,12 +70,14 @@ def submission_stream_ingest(
     result_path = f"{state_folder}/result"
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        attempt = "a" + uuid.uuid4().hex
+        raw = f"{raw_path}/batch={batch_id}/attempt={attempt}"
         parsed = accepted_headers(batch.orderBy("received_at"), runs)
-        parsed.write.mode("overwrite").parquet(f"{raw_path}/batch={batch_id}")
+        parsed.write.mode("errorifexists").parquet(raw)
         previous = _previous_result(spark, result_path, batch_id)
-        fresh = _latest_per_owner(spark.read.parquet(f"{raw_path}/batch={batch_id}"))
+        fresh = _latest_per_owner(spark.read.parquet(raw))
         combined = fresh if previous is None else _combine(previous, fresh)
-        combined.write.mode("overwrite").parquet(f"{result_path}/batch={batch_id}")
+        combined.write.mode("errorifexists").parquet(f"{result_path}/batch={batch_id}/attempt={attempt}")
 
     query = (
         source.writeStream.foreachBatch(merge_batch)
@@ -95,10 +100,11 @@ def _previous_result(spark: SparkSession, path: str, before: int | None) -> Data
         return None
     if before is not None:
         written = written.filter(F.col("batch") < before)
-    last = written.agg(F.max("batch")).first()[0]
+    last = written.agg(F.max(F.struct("batch", F.col("attempt").cast("string")))).first()[0]
     if last is None:
         return None
-    return written.filter(F.col("batch") == last).drop("batch")
+    chosen = (F.col("batch") == last[0]) & (F.col("attempt").cast("string") == last[1])
+    return written.filter(chosen).drop("batch", "attempt")
 
 
 def _combine(previous: DataFrame, fresh: DataFrame) -> DataFrame:
