@@ -149,7 +149,7 @@ def test_stream_over_many_triggers_matches_batch(spark):
 
     src = os.path.join(data_root(), "sf0.01")
     folder = tempfile.mkdtemp(prefix="tallyfin-stream-")
-    for name in ("runs", "stocks", "fisheries", "report_units"):
+    for name in ("runs", "stocks", "fisheries", "report_units", "base_rates"):
         spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
     spark.read.parquet(f"{src}/mortality.parquet").repartition(4).write.parquet(f"{folder}/mortality.parquet")
     t = load(spark, folder)
