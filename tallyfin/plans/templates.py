@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyfin.operators import templates
 from tallyfin.sources import sinks
+from tallyfin.sources.submissions import read_submission_files
 from tallyfin.sources.tables import ModelTables
 
 
@@ -28,8 +28,4 @@ def generate_templates(t: ModelTables, out_folder: str, db_name: str | None = No
 
 def read_documents(spark, folder: str) -> DataFrame:
     """Read written documents back as (file_name, received_at, content) submissions."""
-    return spark.read.text(f"{folder}/documents", wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("content"),
-    )
+    return read_submission_files(spark, f"{folder}/documents", keep_folders=True)

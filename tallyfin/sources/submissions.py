@@ -203,6 +203,21 @@ def stock_rows(layout: DataFrame) -> DataFrame:
     return _section_rows(layout, "_stock", STOCK_COLUMNS)
 
 
+def read_submission_files(spark, path: str, keep_folders: bool = False) -> DataFrame:
+    """Read a folder (or glob) of returned files as (file_name, received_at, content) rows.
+
+    Each file is one row (whole text); ``file_name`` is the base name, or the full path
+    with ``keep_folders``; ``received_at`` is the file's modification time.
+    """
+    files = spark.read.option("recursiveFileLookup", "true").text(path, wholetext=True)
+    full = F.col("_metadata.file_path")
+    return files.select(
+        (full if keep_folders else F.regexp_extract(full, r"([^/]+)$", 1)).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("content"),
+    )
+
+
 def submission_headers(layout: DataFrame) -> DataFrame:
     """Per file: header run id, normalised owner, stamp and parse error, for joins to rows."""
     return layout.select(

@@ -168,3 +168,33 @@ def test_er_matrix_display_text(spark, folder):
     assert [r["row_label"] for r in wide][-3:] == ["TOTAL", "escapement", "cohort"]
     assert wide[0]["1"].endswith("%")
     assert wide[-1]["1"].replace(",", "").isdigit()
+
+
+def test_template_values_round_trip_exactly(spark, folder):
+    from tallyfin.operators import templates as T
+
+    out = spark.conf.get("tallyfin.output.dir") + f"/templates-exact-{dt.datetime.now().timestamp()}"
+    t = load(spark, folder)
+    template_plan.generate_templates(t, out)
+    b = SubmissionBatch(t, template_plan.read_documents(spark, out))
+    heads = b.headers.select("file_name", "run_id", "owner")
+    got_stock = {
+        (r["run_id"], r["owner"], r["stock_id"], r["escapement_flag"], r["target_escapement"], r["recruit_scalar"])
+        for r in b.stock_raw.join(heads, "file_name").collect()
+    }
+    want_stock = {
+        (r["run_id"], doc, r["stock_id"], r["escapement_flag"], r["target_escapement"], r["recruit_scalar"])
+        for r in T.escapement_template_rows(t).collect()
+        for doc in ("ALL", r["owner"]) if doc is not None
+    }
+    assert got_stock == want_stock
+    got_fish = {
+        (r["run_id"], r["owner"], r["fishery_id"], r["time_step"], r["fishery_flag"], r["cnr_mortalities"])
+        for r in b.fishery_raw.join(heads, "file_name").collect()
+    }
+    want_fish = {
+        (r["run_id"], doc, r["fishery_id"], r["time_step"], r["fishery_flag"], r["cnr_mortalities"])
+        for r in T.fishery_template_rows(t).collect()
+        for doc in ("ALL", r["owner"]) if doc is not None
+    }
+    assert got_fish == want_fish
