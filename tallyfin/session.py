@@ -1,4 +1,4 @@
-"""Session helpers: shared work folder, checked broadcasts and write stamps."""
+"""Session helpers: shared work folder, broadcast bound, saved tables and write stamps."""
 
 from __future__ import annotations
 
@@ -7,9 +7,8 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-# Lookups above this many rows are joined with a shuffle instead of a broadcast.
+# Lookups of dimensions above this many rows are joined with a shuffle, not a broadcast.
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
@@ -57,17 +56,6 @@ def new_version_path(base: str, name: str) -> str:
     return f"{base}/{name}/{stamp()}_{uuid.uuid4().hex[:8]}"
 
 
-def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when it holds at most ``limit`` rows.
-
-    The count reads at most ``limit + 1`` rows of a lookup; beyond the bound the
-    DataFrame is returned as is and Spark plans a shuffle join (AQE may still
-    switch to a broadcast at run time from measured sizes).
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared checkpoint folder; return the copy.
 
