@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfin.functions.columns import clean_comment, msf_flag, ns_flag
-from tallyfin.schemas import FINDING_COLUMNS
 
 ERROR = "error"
 WARNING = "warning"
@@ -40,12 +39,6 @@ def _finding(
     )
 
 
-def empty_findings(spark) -> DataFrame:
-    from tallyfin.schemas import FINDINGS
-
-    return spark.createDataFrame([], FINDINGS)
-
-
 # ---- cleaning -----------------------------------------------------------------------------
 def clean_fishery_lines(rows: DataFrame) -> DataFrame:
     """Fishery rows with their key fields present, MSF catch defaulted to 0, clean comments."""
@@ -349,6 +342,3 @@ def findings_digest(findings: DataFrame, k: int = 5) -> DataFrame:
     ).otherwise(F.lit(""))
     return agg.select("file_name", "rule", "severity", "findings", F.concat(head, tail).alias("digest"))
 
-
-def all_columns(df: DataFrame) -> DataFrame:
-    return df.select(*FINDING_COLUMNS)

@@ -70,3 +70,17 @@ def test_sheet_scan_trims_leading_blank_rows_and_columns(spark):
     assert raw == {(3, 2): "1,234", (3, 3): "x", (4, 3): "5"}
     trimmed = {(r["cell_row"], r["cell_col"]): r["value"] for r in scan_sheets(sheets, trim_leading=True).collect()}
     assert trimmed == {(1, 1): "1,234", (1, 2): "x", (2, 2): "5"}
+
+
+def test_sheet_folder_scan(spark):
+    import os
+    import tempfile
+
+    from tallyfin.sources.sheets import read_sheet_folder
+
+    folder = tempfile.mkdtemp(prefix="tallyfin-sheets-")
+    os.makedirs(os.path.join(folder, "book1"))
+    with open(os.path.join(folder, "book1", "2.csv"), "w") as f:
+        f.write("a,b\n,3.5\n")
+    cells = {tuple(r) for r in scan_sheets(read_sheet_folder(spark, folder)).collect()}
+    assert cells == {("book1", "2", 1, 1, "a"), ("book1", "2", 1, 2, "b"), ("book1", "2", 2, 2, "3.5")}
