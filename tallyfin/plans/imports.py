@@ -258,16 +258,46 @@ class StagedWrites:
         return self.spark.read.parquet(path)
 
 
+SNAPSHOT_TABLES = ("fishery_scalers", "non_retention", "stock_inputs")
+PUBLISHED_SCHEMA = "published_at timestamp, key string, fishery_scalers string, non_retention string, stock_inputs string"
+
+
+def _ledger(spark, state_folder: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(PUBLISHED_SCHEMA).option("recursiveFileLookup", "true").parquet(
+            f"{state_folder}/_published"
+        )
+    except AnalysisException:
+        return None
+
+
+def _published_keys(spark, state_folder: str) -> set[str]:
+    ledger = _ledger(spark, state_folder)
+    return set() if ledger is None else {r["key"] for r in ledger.select("key").distinct().collect()}
+
+
+def latest_published(spark, state_folder: str) -> dict[str, str]:
+    """Paths of the most recently published snapshots in ``state_folder`` (empty if none)."""
+    ledger = _ledger(spark, state_folder)
+    row = None if ledger is None else ledger.orderBy(F.col("published_at").desc(), F.col("key").desc()).first()
+    return {} if row is None else {name: row[name] for name in SNAPSHOT_TABLES}
+
+
 def import_submissions(t: ModelTables, state_folder: str) -> DataFrame:
     """Validate every submission, write findings, quarantine rejects, write and publish snapshots.
 
-    Outputs live under ``state_folder/<key of the submission set>``. Stages finished before a
-    stop are reused on restart, so no file is validated or applied twice; the manifest of
-    applied files is written last and publishes the three snapshots together.
+    The stored tables are the last published snapshots in ``state_folder`` when there are
+    any (else the model's tables), so each import builds on the previous one; re-applying
+    files already applied changes nothing. Outputs live under ``state_folder/<key of the
+    submission set>``: stages finished before a stop are reused on restart, and the manifest
+    of applied files is written last and publishes the three snapshots together.
     Returns the per-file status.
     """
+    key = submission_set_key(t.submissions)
+    w = StagedWrites(t.spark, f"{state_folder}/{key}")
+    if w.done("manifest") is None:
+        t = t.with_tables(latest_published(t.spark, state_folder))
     b = SubmissionBatch(t)
-    w = StagedWrites(t.spark, f"{state_folder}/{submission_set_key(t.submissions)}")
     status = w.stage("status", lambda: b.status.drop("stamp"))
     w.stage("findings", lambda: b.findings)
     w.stage(
@@ -283,4 +313,10 @@ def import_submissions(t: ModelTables, state_folder: str) -> DataFrame:
     )
     w.stage("snapshots/stock_inputs", b.next_stock_inputs)
     w.stage("manifest", lambda: status.filter(F.col("status") == "accepted").select("file_name"))
+    if key not in _published_keys(t.spark, state_folder):
+        paths = {name: w.done(f"snapshots/{name}") for name in SNAPSHOT_TABLES}
+        entry = t.spark.createDataFrame([(key, *[paths[n] for n in SNAPSHOT_TABLES])],
+                                        "key string, fishery_scalers string, non_retention string, stock_inputs string")
+        entry = entry.select(F.current_timestamp().alias("published_at"), "*")
+        sinks.write_parquet(entry.coalesce(1), f"{state_folder}/_published/{uuid.uuid4().hex}")
     return status.select("file_name", "run_id", "owner", "status", "errors", "warnings")

@@ -40,14 +40,23 @@ class ModelTables:
     holds at most ``BROADCAST_ROW_LIMIT`` rows; otherwise Spark plans a shuffle join.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, species: str = COHO):
+    def __init__(
+        self, spark: SparkSession, folder: str, species: str = COHO, replaced: dict[str, str] | None = None
+    ):
         self.spark = spark
         self.folder = folder
         self.species = species
+        self.replaced = dict(replaced or {})
 
     def table(self, name: str) -> DataFrame:
+        if name in self.replaced:
+            return self.spark.read.schema(TABLES[name]).parquet(self.replaced[name])
         return read_table(self.spark, self.folder, name)
 
+    def with_tables(self, replaced: dict[str, str]) -> ModelTables:
+        """The same table set with some tables read from other paths (e.g. newer snapshots)."""
+        return ModelTables(self.spark, self.folder, self.species, {**self.replaced, **replaced})
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in TABLES:
             return self.table(name)

@@ -245,3 +245,48 @@ def test_import_resumes_without_redoing_stages(spark, folder):
     assert {n: w.done(n) for n in paths} == paths
     applied = spark.read.parquet(paths["manifest"]).count()
     assert applied == sum(1 for r in first if r[3] == "accepted")
+
+
+def test_second_import_builds_on_the_published_snapshot(spark):
+    import tempfile
+
+    from tallyfin.plans import imports
+
+    when = dt.datetime(2021, 3, 1)
+    # Made-up files: the first sets a fishery quota, the second only touches stocks.
+    fish_file = "\n".join([
+        "Person Name=AB", "FRAM Run Name=run 101", "FRAM Run ID=101", "FRAM DB Name=x", "-----",
+        FISH_HEADER, "Net,1,1,2,5,0,,0,0,0,0,,",
+    ])
+    stock_file = "\n".join([
+        "Person Name=AB", "FRAM Run Name=run 101", "FRAM Run ID=101", "FRAM DB Name=x", "-----",
+        STOCK_HEADER, "Wild,1,1,10,1,", "Hatchery,2,1,10,1,",
+    ])
+    folder = write_tables(
+        spark,
+        runs=[run(101, 2020, "outcome")],
+        fisheries=[dict(fishery_id=1, species="COHO", fishery_name="Net", fishery_title="Net", group_id=1,
+                        group_name="g", group_order=1, region="BC", owner="AB")],
+        stocks=[dict(stock_id=s, species="COHO", stock_name=f"s{s}", unit_id=None, owner="AB") for s in (1, 2)],
+        base_rates=[dict(base_period_id=1, stock_id=s, fishery_id=1, time_step=1, age=3, exploitation_rate=0.1)
+                    for s in (1, 2)],
+        fishery_scalers=[dict(run_id=101, fishery_id=1, time_step=1, fishery_flag=1, quota=0.0, msf_quota=0.0)],
+        stock_inputs=[dict(run_id=101, stock_id=s, recruit_scalar=1.0, target_flag=1, target_age_3=10.0,
+                           target_age_4=0.0, target_age_5=0.0) for s in (1, 2)],
+        submissions=[dict(file_name="AB_run 101_20210301_100000.csv", received_at=when, content=fish_file)],
+    )
+    second = tempfile.mkdtemp(prefix="tallyfin-subs-") + "/submissions.parquet"
+    spark.createDataFrame(
+        [("AB_run 101_20210302_100000.csv", when, stock_file)], "file_name string, received_at timestamp, content string"
+    ).write.parquet(second)
+    state = tempfile.mkdtemp(prefix="tallyfin-import-")
+    t = load(spark, folder)
+    first = imports.import_submissions(t, state).collect()
+    assert [r["status"] for r in first] == ["accepted"]
+    snap1 = imports.latest_published(spark, state)
+    assert spark.read.parquet(snap1["fishery_scalers"]).first()["quota"] == 5.0
+    again = imports.import_submissions(t.with_tables({"submissions": second}), state).collect()
+    assert [r["status"] for r in again] == ["accepted"]
+    snap2 = imports.latest_published(spark, state)
+    assert snap2["fishery_scalers"] != snap1["fishery_scalers"]
+    assert spark.read.parquet(snap2["fishery_scalers"]).first()["quota"] == 5.0
