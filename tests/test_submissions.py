@@ -290,3 +290,21 @@ def test_second_import_builds_on_the_published_snapshot(spark):
     snap2 = imports.latest_published(spark, state)
     assert snap2["fishery_scalers"] != snap1["fishery_scalers"]
     assert spark.read.parquet(snap2["fishery_scalers"]).first()["quota"] == 5.0
+
+
+def test_pairing_uses_the_later_line_of_a_repeated_stock(spark):
+    rows = spark.createDataFrame(
+        [
+            ("f", 1, 7, "w", 0, 1.0, 5), ("f", 2, 8, "h", 1, 1.0, 5), ("f", 3, 8, "h", 2, 1.0, 5),
+            ("f", 4, 9, "x", 2, 1.0, 5), ("g", 1, 8, "h", 1, 1.0, 5),
+        ],
+        "file_name string, line_no int, stock_id bigint, stock_name string, escapement_flag int, "
+        "recruit_scalar double, run_id bigint",
+    )
+    p = {(r["file_name"], r["line_no"]): r for r in checks.pair_stock_flags(rows).collect()}
+    assert p[("f", 1)]["pair_flag"] == 2 and p[("f", 1)]["twin_present"] is True
+    assert p[("f", 2)]["pair_flag"] == 2 and p[("f", 2)]["is_marked"] is True
+    assert p[("f", 4)]["twin_present"] is False and p[("f", 4)]["pair_flag"] == 2
+    assert p[("g", 1)]["twin_present"] is False
+    errors = {(r["file_name"], r["line_no"], r["rule"]) for r in checks.pair_integrity_check(checks.pair_stock_flags(rows)).collect()}
+    assert errors == {("f", 4, "missing_twin"), ("f", 4, "unmarked_split_flag"), ("g", 1, "missing_twin")}
