@@ -308,3 +308,28 @@ def test_pairing_uses_the_later_line_of_a_repeated_stock(spark):
     assert p[("g", 1)]["twin_present"] is False
     errors = {(r["file_name"], r["line_no"], r["rule"]) for r in checks.pair_integrity_check(checks.pair_stock_flags(rows)).collect()}
     assert errors == {("f", 4, "missing_twin"), ("f", 4, "unmarked_split_flag"), ("g", 1, "missing_twin")}
+
+
+def test_recruit_overwrite_rules(spark):
+    pairs = spark.createDataFrame(
+        [
+            ("f", 1, 1, "a", 9, 0.0, 0.0, 9, 5),
+            ("f", 2, 3, "b", 9, 2.0, 5.0, 9, 5),
+            ("f", 3, 5, "c", 9, 1.5, 0.0, 9, 5),
+            ("f", 4, 7, "d", 0, 1.0, 0.0, 1, 5),
+            ("f", 5, 9, "e", 0, 1.0, 0.0, 2, 5),
+        ],
+        "file_name string, line_no int, stock_id bigint, stock_name string, escapement_flag int, "
+        "recruit_scalar double, target_escapement double, pair_flag int, run_id bigint",
+    )
+    stored = spark.createDataFrame(
+        [(5, 1, 1.0), (5, 5, 1.5), (5, 7, 2.0), (5, 9, 2.0)], "run_id bigint, stock_id bigint, recruit_scalar double"
+    )
+    got = {(r["line_no"], r["rule"], r["severity"]) for r in checks.recruit_overwrite_check(pairs, stored).collect()}
+    assert got == {
+        (1, "overwrite_zero_scalar", "error"),
+        (2, "overwrite_no_stored", "error"),
+        (2, "overwrite_with_target", "error"),
+        (3, "overwrite_unchanged", "warning"),
+        (4, "unflagged_stored_scalar", "warning"),
+    }
