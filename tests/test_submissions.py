@@ -333,3 +333,17 @@ def test_recruit_overwrite_rules(spark):
         (3, "overwrite_unchanged", "warning"),
         (4, "unflagged_stored_scalar", "warning"),
     }
+
+
+def test_digest_orders_null_lines_last_then_ids(spark):
+    rows = [
+        ("f", 1, "missing_stock", "error", 30, None, None, None),
+        ("f", 1, "missing_stock", "error", 10, None, "ten", None),
+        ("f", 1, "missing_stock", "error", 20, None, "twenty", 4),
+    ]
+    df = spark.createDataFrame(
+        rows, "file_name string, run_id bigint, rule string, severity string, entity_id bigint, time_step int, "
+        "name string, line_no int"
+    )
+    d = checks.findings_digest(df).first()
+    assert (d["findings"], d["digest"]) == (3, "twenty (20), ten (10),  (30)")
