@@ -84,3 +84,20 @@ def test_sheet_folder_scan(spark):
         f.write("a,b\n,3.5\n")
     cells = {tuple(r) for r in scan_sheets(read_sheet_folder(spark, folder)).collect()}
     assert cells == {("book1", "2", 1, 1, "a"), ("book1", "2", 1, 2, "b"), ("book1", "2", 2, 2, "3.5")}
+
+
+def test_run_pairs_take_latest_run_and_larger_id_on_ties(spark):
+    import datetime as dt
+
+    from tallyfin.operators.reports import report_run_pairs
+
+    t1, t2 = dt.datetime(2020, 1, 1), dt.datetime(2020, 6, 1)
+    runs = spark.createDataFrame(
+        [
+            (1, "COHO", 2020, "forecast", t1), (2, "Coho", 2020, "forecast", t2), (3, "COHO", 2020, "outcome", t2),
+            (4, "COHO", 2020, "outcome", t2), (5, "COHO", 2021, "forecast", t1), (6, "COHO", None, "outcome", t1),
+            (7, "COHO", 2022, "Forecast", t1), (8, "COHO", 2022, "outcome", t1),
+        ],
+        "run_id bigint, species string, run_year int, run_type string, run_time timestamp",
+    )
+    assert [tuple(r) for r in report_run_pairs(runs).collect()] == [(2020, 2, 4)]
