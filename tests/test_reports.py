@@ -198,3 +198,14 @@ def test_template_values_round_trip_exactly(spark, folder):
         for doc in ("ALL", r["owner"]) if doc is not None
     }
     assert got_fish == want_fish
+
+
+def test_merged_group_detail_uses_the_summed_cohort(spark, folder):
+    summary = {r["unit_id"]: r for r in jobs.unit_summary(spark, folder).filter("run_id = 100").collect()}
+    merged = jobs.merged_group_detail(spark, folder).filter("run_id = 100 and unit_id in (12, 13)").collect()
+    assert merged and {r["unit_id"] for r in merged} == {12}
+    for r in merged:
+        assert r["cohort"] == pytest.approx(summary[12]["cohort"] + summary[13]["cohort"])
+        assert r["er"] == pytest.approx(r["mortality"] / r["cohort"])
+    plain = jobs.group_er(spark, folder).filter("run_id = 100 and unit_id in (12, 13)")
+    assert sum(r["mortality"] for r in merged) == pytest.approx(plain.agg({"mortality": "sum"}).first()[0])
