@@ -209,3 +209,18 @@ def test_merged_group_detail_uses_the_summed_cohort(spark, folder):
         assert r["er"] == pytest.approx(r["mortality"] / r["cohort"])
     plain = jobs.group_er(spark, folder).filter("run_id = 100 and unit_id in (12, 13)")
     assert sum(r["mortality"] for r in merged) == pytest.approx(plain.agg({"mortality": "sum"}).first()[0])
+
+
+def test_region_views_and_top_groups(spark, folder):
+    rb = {r["unit_id"]: r for r in jobs.region_breakdown(spark, folder).filter("run_id = 100").collect()}
+    # unit 1 stocks are hit by groups 1 (BC), 2 (Southern U.S.) and 3 (blank region)
+    assert rb[1]["mortality_bc"] > 0 and rb[1]["mortality_susa"] > 0 and rb[1]["mortality_seak"] > 0
+    total = rb[1]["mortality_bc"] + rb[1]["mortality_susa"] + rb[1]["mortality_seak"]
+    assert total == pytest.approx(rb[1]["mortality_total"])
+    # only unit 11 (stock 3) is hit by group 4 (Southern U.S.); no unit lacks all regions here
+    subs = {(r["unit_id"], r["region"]) for r in jobs.region_subtotals(spark, folder).filter("run_id = 100").collect()}
+    assert (1, "BC") in subs and (1, "") not in subs
+    top = jobs.top_groups_per_unit(spark, folder).filter("run_id = 100 and unit_id = 11").orderBy("rank").collect()
+    assert [r["rank"] for r in top] == list(range(1, len(top) + 1)) and len(top) == 4
+    assert [r["mortality"] for r in top] == sorted((r["mortality"] for r in top), reverse=True)
+    assert sum(r["share"] for r in top) == pytest.approx(1.0)
