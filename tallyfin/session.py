@@ -61,9 +61,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     The table is computed once (an RDD checkpoint would compute its input twice unless it
     were also cached), survives executor loss, and gives the optimizer real file sizes for
-    later join planning.
+    later join planning. The table is deleted when the session's JVM ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark)}/tallyfin-tables/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
+    made = spark._jvm.org.apache.hadoop.fs.Path(path)
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(made)
     return spark.read.schema(df.schema).parquet(path)
