@@ -27,6 +27,8 @@ from tallyfin.session import cut_lineage
 BAND_ROWS = 5
 # Chance that a pair exactly at the threshold shares no band.
 MISSED = 1e-6
+# Bits of the filter that picks the documents whose sets are compared; a full one picks all.
+FILTER_BITS = 1 << 24
 # Shingles that one task compares with each other.
 BLOCK_SHINGLES = 2_000_000
 EMPTY = np.iinfo(np.uint64).max
@@ -209,18 +211,29 @@ def _confirmed(
         "own", F.pmod(F.xxhash64("node"), F.col("blocks"))
     ))
 
-    def sets(batch: pa.RecordBatch) -> dict[str, list]:
-        hashes = WordHashes()
-        items = [shingle_set(x, shingle_words, hashes).tobytes() for x in batch.column("text").to_pylist()]
-        return {"node": batch.column("node"), "root": batch.column("root"), "own": batch.column("own"),
-                "blocks": batch.column("blocks"), "items": items}
-
     def with_sets(wanted: DataFrame) -> DataFrame:
+        # A bitmap of the wanted documents spares all others from being hashed and shuffled.
+        slot = F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(FILTER_BITS))
+        words = wanted.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("at")).agg(
+            F.expr("bit_or(shiftleft(1L, CAST(slot % 64 AS INT)))").alias("bits")
+        ).toPandas()
+        bitmap = np.zeros(FILTER_BITS // 64, np.int64)
+        bitmap[words["at"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+        shared = source.sparkSession.sparkContext.broadcast(bitmap.view(np.uint64))
+
+        def sets(batch: pa.RecordBatch) -> dict[str, list]:
+            hashes = WordHashes()
+            slots = batch.column("slot").to_numpy()
+            hit = (shared.value[slots // 64] >> (slots % 64).astype(np.uint64)) & np.uint64(1) == 1
+            batch = batch.filter(pa.array(hit))
+            items = [shingle_set(x, shingle_words, hashes).tobytes() for x in batch.column("text").to_pylist()]
+            return {"doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"), "items": items}
+
+        held = map_batches(source.withColumn("slot", slot), sets, "doc_id long, text_key long, items binary")
         wanted = wanted.withColumnsRenamed({"doc_id": "at_id", "text_key": "at_key"})
-        texts = source.join(
+        return held.join(
             wanted, _same(F.col("doc_id"), F.col("at_id")) & (F.col("text_key") == F.col("at_key"))
-        ).select("node", "root", "own", "blocks", "text")
-        return map_batches(texts, sets, "node long, root long, own long, blocks long, items binary")
+        ).select("node", "root", "own", "blocks", "items")
 
     every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     pivot = F.pmod(F.xxhash64("node", F.lit("pivot")), 8 * F.col("blocks")) == 0
