@@ -92,7 +92,8 @@ def learn(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageFilter
     labelled = labelled.filter("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("n"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / float(1 << 40)
-    sample = labelled.join(sizes, "lang").filter(draw * F.col("n") < sample_docs)
+    # One row per language, of which the filters hold a bit each anyway.
+    sample = labelled.join(F.broadcast(sizes), "lang").filter(draw * F.col("n") < sample_docs)
 
     def count(batch: pa.RecordBatch) -> dict[str, list]:
         languages = np.array(batch.column("lang").to_pylist(), object)
