@@ -9,6 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Size of the bitmap that picks the rows worth joining; a full one picks all.
+FILTER_BITS = 1 << 24
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -39,6 +43,21 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(text)
 
 
+def likely_in(frame: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """Add ``_likely`` to ``frame``: false only where ``wanted`` has no row with the same keys.
+
+    A bitmap of the wanted keys' hashes is broadcast, FILTER_BITS bits whatever the size of
+    ``wanted``. It spares most other rows the shuffle of an exact join that follows.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(FILTER_BITS))
+    words = wanted.select(slot.alias("_slot")).groupBy(F.expr("_slot div 64").alias("_at")).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(_slot % 64 AS INT)))").alias("_bits")
+    )
+    marked = frame.withColumn("_slot", slot).join(F.broadcast(words), F.expr("_slot div 64 = _at"), "left")
+    hit = F.expr("coalesce(shiftright(_bits, CAST(_slot % 64 AS INT)) & 1 = 1, false)")
+    return marked.withColumn("_likely", hit).drop("_slot", "_at", "_bits")
+
+
 def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``docs`` with the ``spans`` (doc_id, text_key, start, length) cut out of their texts.
 
@@ -47,8 +66,12 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     spans = spans.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
         F.sort_array(F.collect_set(F.struct("start", "length"))).alias("_spans")
     )
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (text_key(docs["text"]) == F.col("_key"))
-    joined = docs.join(spans, same, "left").drop("_id", "_key")
+    keyed = docs.withColumns({"_id": F.col("doc_id").cast("long"), "_key": text_key(F.col("text"))})
+    marked = likely_in(keyed, spans, "_id", "_key").withColumnsRenamed({"_id": "_doc", "_key": "_text"})
+    same = F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_key"))
+    columns = [*docs.columns, "_spans"]
+    joined = marked.filter("_likely").join(spans, same, "left").select(columns)
+    untouched = marked.filter("NOT _likely").select(docs.columns)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,4 +87,4 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
             place = rest.schema.get_field_index("text")
             yield rest.set_column(place, rest.schema.field("text"), pa.array(texts, rest.schema.field("text").type))
 
-    return joined.mapInArrow(cut, docs.schema)
+    return joined.mapInArrow(cut, docs.schema).union(untouched)

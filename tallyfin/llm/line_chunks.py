@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfin.llm.common import cut_spans, map_batches, text_key
+from tallyfin.llm.common import cut_spans, likely_in, map_batches, text_key
 from tallyfin.session import cut_lineage
 
 LEAST_LINES = 2
@@ -75,7 +75,9 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
         found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .filter("first < last").select("digest", "first")
     )
-    repeated = found.withColumn("place", place).join(firsts, "digest")
+    repeated = cut_lineage(
+        likely_in(found, firsts, "digest").filter("_likely").withColumn("place", place).join(firsts, "digest")
+    )
     kept = repeated.filter("place = first").select("digest", F.col("chunk").alias("kept")).dropDuplicates(["digest"])
     return repeated.filter("place > first").join(kept, "digest").filter("chunk = kept").select(
         "doc_id", "start", "length", "n_lines", F.col("first.doc_id").alias("first_doc_id"),
