@@ -11,7 +11,6 @@ band become candidates, and every link is then confirmed on the full sets.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,15 +19,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfin.llm.common import map_batches
+from tallyfin.llm.common import likely_in, map_batches
 from tallyfin.llm.components import components
 from tallyfin.session import cut_lineage
 
 BAND_ROWS = 5
 # Chance that a pair exactly at the threshold shares no band.
 MISSED = 1e-6
-# Bits of the filter that picks the documents whose sets are compared; a full one picks all.
-FILTER_BITS = 1 << 24
 # Shingles that one task compares with each other.
 BLOCK_SHINGLES = 2_000_000
 EMPTY = np.iinfo(np.uint64).max
@@ -211,29 +208,18 @@ def _confirmed(
         "own", F.pmod(F.xxhash64("node"), F.col("blocks"))
     ))
 
+    def sets(batch: pa.RecordBatch) -> dict[str, list]:
+        hashes = WordHashes()
+        items = [shingle_set(x, shingle_words, hashes).tobytes() for x in batch.column("text").to_pylist()]
+        return {name: batch.column(name) for name in ("node", "root", "own", "blocks")} | {"items": items}
+
     def with_sets(wanted: DataFrame) -> DataFrame:
-        # A bitmap of the wanted documents spares all others from being hashed and shuffled.
-        slot = F.pmod(F.xxhash64("doc_id", "text_key"), F.lit(FILTER_BITS))
-        words = wanted.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("at")).agg(
-            F.expr("bit_or(shiftleft(1L, CAST(slot % 64 AS INT)))").alias("bits")
-        ).toPandas()
-        bitmap = np.zeros(FILTER_BITS // 64, np.int64)
-        bitmap[words["at"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-        shared = source.sparkSession.sparkContext.broadcast(bitmap.view(np.uint64))
-
-        def sets(batch: pa.RecordBatch) -> dict[str, list]:
-            hashes = WordHashes()
-            slots = batch.column("slot").to_numpy()
-            hit = (shared.value[slots // 64] >> (slots % 64).astype(np.uint64)) & np.uint64(1) == 1
-            batch = batch.filter(pa.array(hit))
-            items = [shingle_set(x, shingle_words, hashes).tobytes() for x in batch.column("text").to_pylist()]
-            return {"doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"), "items": items}
-
-        held = map_batches(source.withColumn("slot", slot), sets, "doc_id long, text_key long, items binary")
+        held = likely_in(source, wanted, "doc_id", "text_key").filter("_likely")
         wanted = wanted.withColumnsRenamed({"doc_id": "at_id", "text_key": "at_key"})
-        return held.join(
+        texts = held.join(
             wanted, _same(F.col("doc_id"), F.col("at_id")) & (F.col("text_key") == F.col("at_key"))
-        ).select("node", "root", "own", "blocks", "items")
+        ).select("node", "root", "own", "blocks", "text")
+        return map_batches(texts, sets, "node long, root long, own long, blocks long, items binary")
 
     every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     pivot = F.pmod(F.xxhash64("node", F.lit("pivot")), 8 * F.col("blocks")) == 0
@@ -258,14 +244,15 @@ def _confirmed(
     largest = counts.groupBy("root").agg(F.max(F.struct("size", "part")).alias("top"))
     split = cut_lineage(split.join(largest, "root").withColumn("outside", F.col("part") != F.col("top.part")))
     chunks = split.filter("outside").groupBy("root").agg(F.ceil(F.sum("n") / block).alias("chunks"))
-    have = with_sets(split.drop("part", "top", "outside")).join(
+    have = cut_lineage(with_sets(split.drop("part", "top", "outside")).join(
         split.select("node", "part", "outside"), "node"
-    ).join(chunks, "root")
+    ).join(chunks, "root"))
     inside = have.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
     asking = have.filter("outside").withColumn("own", F.explode(every)).withColumn(
         "chunk", F.pmod(F.xxhash64("node", F.lit("chunk")), F.col("chunks"))
     )
-    columns = ["root", "own", "chunk", "node", "part", "items"]
+    # Named anew, as both sides come from one table.
+    columns = [F.col(x).alias(x) for x in ("root", "own", "chunk", "node", "part", "items")]
 
     def across(asked: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         out: list[tuple[int, int]] = []
