@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfin.llm.common import map_batches
+from tallyfin.session import cut_lineage
 
 # How the tokenizers with rank files cut a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -49,7 +50,7 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     are first summed per stretch of neighbouring lengths; only the stretches are put in one
     order, so no task holds the whole histogram. An empty table gives no rows.
     """
-    lengths = lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs")).withColumn(
+    lengths = cut_lineage(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_docs"))).withColumn(
         "stretch", F.floor(F.col("n_tokens") / STRETCH)
     ).withColumn("tokens", F.col("n_tokens") * F.col("n_docs"))
     sums = lengths.groupBy("stretch").agg(F.sum("n_docs").alias("docs"), F.sum("tokens").alias("held"))
