@@ -54,39 +54,42 @@ def targets(sources: DataFrame, weight: Column, most: int = MOST_REPEATS) -> Dat
     return sources.withColumn("target", F.least((most * size).cast("double"), level * share)).drop("weight")
 
 
-def _drawn(seed: int, rate: Column) -> Column:
-    """Whether the hash-seeded draw of this document adds the copy that the fraction stands for."""
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40)) / float(1 << 40)
-    return draw < rate - F.floor(rate)
+def _drawn(seed: Column) -> Column:
+    """Whether the hash-seeded draw of a document adds the copy that its rate's fraction stands for."""
+    draw = F.pmod(F.xxhash64(seed, F.col("doc_id").cast("long")), F.lit(1 << 40)) / float(1 << 40)
+    return draw < F.col("rate") - F.floor("rate")
 
 
-def mix_rates(docs: DataFrame) -> DataFrame:
-    """Return (doc_id, source, size, source_size, target, copies), one row per row of ``docs``.
+def _copies() -> Column:
+    return (F.floor("rate") + _drawn(F.col("seed")).cast("long")).alias("copies")
 
-    ``size`` counts the words of the text; null and blank texts have none. A source's rate is
-    its target over its size. Each document is taken floor(rate) times, and once more with the
-    fraction as probability. The draw hashes the doc_id with a seed. Per source the seed is the
-    one of a fixed list whose draw comes nearest the target, so small sources meet it as well.
-    Reruns agree. Rows that repeat a doc_id share its draw. The null source is a source.
+
+def source_rates(sizes: DataFrame) -> DataFrame:
+    """Return (source, source_size, target, rate, seed) from ``sizes`` (doc_id, source, size).
+
+    A source's rate is its target over its size. Each document is taken floor(rate) times, and
+    once more with the fraction as probability: the draw hashes the doc_id with a seed. The
+    seed of a source is the one of a fixed list whose draw comes nearest the target, so small
+    sources meet it as well.
     """
-    sizes = cut_lineage(docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-    ))
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     dealt = F.array(*[F.lit(x) for x in WEIGHTS])[F.pmod("place", F.lit(len(WEIGHTS))).cast("int")]
     rates = cut_lineage(targets(ranked_sources(sources), dealt).drop("place").withColumn(
         "rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     ))
-    rated = _with_source(sizes, rates)
-    extra = [F.sum(F.when(_drawn(k, F.col("rate")), F.col("size")).otherwise(0)).alias(f"s{k}") for k in range(SEEDS)]
+    extra = [F.sum(F.when(_drawn(F.lit(k)), F.col("size")).otherwise(0)).alias(f"s{k}") for k in range(SEEDS)]
+    tried = _with_source(sizes, rates).groupBy("source", "target", "source_size", "rate").agg(*extra)
     wanted = F.col("target") - F.floor("rate") * F.col("source_size")
-    tried = rated.groupBy("source", "target", "source_size", "rate").agg(*extra)
     best = F.array_min(F.array(*[F.struct(F.abs(F.col(f"s{k}") - wanted), F.lit(k).alias("seed")) for k in range(SEEDS)]))
-    seeds = cut_lineage(tried.select("source", "source_size", "target", "rate", best["seed"].alias("seed")))
-    draw = F.pmod(F.xxhash64("seed", "doc_id"), F.lit(1 << 40)) / float(1 << 40)
-    copies = F.floor("rate") + (draw < F.col("rate") - F.floor("rate")).cast("long")
-    return _with_source(sizes, seeds).withColumn("copies", copies).drop("rate", "seed")
+    return cut_lineage(tried.select("source", "source_size", "target", "rate", best["seed"].alias("seed")))
+
+
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """Return (doc_id, source, size); ``size`` counts the words of the text, 0 for a null one."""
+    return cut_lineage(docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"),
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+    ))
 
 
 def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
@@ -95,8 +98,12 @@ def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
 
 
 def mix_report(docs: DataFrame) -> DataFrame:
-    """Per document: its size, its source's size and target, and the words taken from it."""
-    return mix_rates(docs).select(
+    """Per document: its size, its source's size and target, and the words taken from it.
+
+    Reruns agree. Rows that repeat a doc_id share its draw. The null source is a source.
+    """
+    sizes = document_sizes(docs)
+    return _with_source(sizes, source_rates(sizes)).select("*", _copies()).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"
     )
 
@@ -104,9 +111,8 @@ def mix_report(docs: DataFrame) -> DataFrame:
 def mix_documents(docs: DataFrame) -> DataFrame:
     """The mixed corpus: every row of ``docs`` as often as it is taken, numbered by ``copy``."""
     docs = docs.drop("copy")
-    rates = mix_rates(docs).select(
-        F.col("doc_id").alias("of_doc"), F.col("source").alias("of_source"), "copies"
-    ).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & F.col("source").eqNullSafe(F.col("of_source"))
-    taken = docs.join(rates.filter("copies > 0"), same).drop("of_doc", "of_source")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).drop("copies")
+    rates = source_rates(document_sizes(docs)).select(F.col("source").alias("_source"), "rate", "seed")
+    clash = {x: f"_{x}" for x in ("rate", "seed") if x in docs.columns}
+    held = docs.withColumnsRenamed(clash).join(rates, F.col("source").cast("string").eqNullSafe(F.col("_source")))
+    copy = F.explode(F.sequence(F.lit(1).cast("long"), _copies())).alias("copy")
+    return held.filter(_copies() > 0).select(*[F.col(clash.get(x, x)).alias(x) for x in docs.columns], copy)
