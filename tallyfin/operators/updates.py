@@ -7,6 +7,8 @@ of the table; with a catalog that supports MERGE the same rules fit ``mergeInto`
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,14 @@ def latest_changes(lines: DataFrame, key: list[str]) -> DataFrame:
     ).select(*key, F.col("_win.file_name").alias("file_name"), F.col("_win.line_no").alias("line_no"), "changes")
 
 
+def not_older(changes: DataFrame, applied: DataFrame, key: list[str]) -> DataFrame:
+    """``changes`` without those older than what ``applied`` (key, stamp, file_name) has for their key."""
+    old = applied.select(*[F.col(k).alias(f"_{k}") for k in key], F.struct("stamp", "file_name").alias("_applied"))
+    same = reduce(lambda x, y: x & y, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key])
+    newer = F.col("_applied") > F.struct("stamp", "file_name")
+    return changes.join(old, same & newer, "left_anti")
+
+
 def update_fishery_scalers(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """Apply winning fishery lines to matched stored rows only (msf_scale_factor untouched).
 
@@ -105,11 +115,14 @@ def merge_non_retention(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def update_recruit_scalars(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Overwrite a stored recruit scalar where the winning change flags 9 with a new value."""
+    """Overwrite a stored recruit scalar where the winning change flags 9 with a new value.
+
+    A blank value in the change leaves the stored one as it is.
+    """
     c = changes.select(*STOCK_KEY, F.col("escapement_flag").alias("_f"), F.col("recruit_scalar").alias("_new"))
     j = stored.join(c, STOCK_KEY, "left")
     old = F.col("recruit_scalar")
-    hit = (F.col("_f") == 9) & old.isNotNull() & ~old.eqNullSafe(F.col("_new"))
+    hit = (F.col("_f") == 9) & (old != F.col("_new"))
     hit = F.coalesce(hit, F.lit(False))
     return j.select(
         *STOCK_KEY,

@@ -9,12 +9,13 @@ written last, so readers never see a partial import and earlier versions stay re
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyfin.functions.columns import owner_key
@@ -24,13 +25,20 @@ from tallyfin.sources import submissions as subs
 from tallyfin.sources.tables import ModelTables
 from tallyfin.session import cut_lineage
 
+# What one submitted line changes.
+CHANGE_KEY = ["run_id", "kind", "entity_id", "time_step"]
+
 
 @dataclass
 class SubmissionBatch:
-    """Parsed submissions of one folder of model tables, with every derived frame."""
+    """Parsed submissions of one folder of model tables, with every derived frame.
+
+    ``applied`` holds the stamps of changes that earlier imports made; older ones don't count.
+    """
 
     t: ModelTables
     files: DataFrame | None = None
+    applied: DataFrame | None = None
 
     @cached_property
     def layout(self) -> DataFrame:
@@ -97,20 +105,14 @@ class SubmissionBatch:
 
     def fishery_coverage(self) -> DataFrame:
         t = self.t
-        owners = t.bounded(
-            t.species_fisheries.select("fishery_id", owner_key("owner").alias("owner")).filter("owner IS NOT NULL").distinct(),
-            "fisheries",
-        )
+        owners = t.species_fisheries.select("fishery_id", owner_key("owner").alias("owner")).filter("owner IS NOT NULL").distinct()
         return checks.fishery_coverage(
             self._section_files("_fish"), self.fishery, lookups.legal_fishery_steps(t).distinct(), owners, t.fishery_names
         )
 
     def stock_coverage(self) -> DataFrame:
         t = self.t
-        owners = t.bounded(
-            t.species_stocks.select("stock_id", owner_key("owner").alias("owner")).filter("owner IS NOT NULL").distinct(),
-            "stocks",
-        )
+        owners = t.species_stocks.select("stock_id", owner_key("owner").alias("owner")).filter("owner IS NOT NULL").distinct()
         legal = lookups.legal_stocks(t).select("run_id", "stock_id").distinct()
         return checks.stock_coverage(self._section_files("_stock"), self.stock, legal, owners, t.stock_names)
 
@@ -175,7 +177,21 @@ class SubmissionBatch:
             "run_id", F.lit("stock").alias("kind"), F.col("stock_id").alias("entity_id"),
             F.lit(None).cast("int").alias("time_step"), "stamp", "file_name", "line_no",
         )
-        return cut_lineage(updates.latest_changes(f.unionByName(s), ["run_id", "kind", "entity_id", "time_step"]))
+        found = updates.latest_changes(f.unionByName(s), CHANGE_KEY)
+        if self.applied is not None:
+            found = updates.not_older(self._stamped(found), self.applied, CHANGE_KEY).drop("stamp")
+        return cut_lineage(found)
+
+    def _stamped(self, changes: DataFrame) -> DataFrame:
+        return changes.join(self.headers.select("file_name", "stamp"), "file_name")
+
+    def stamps(self) -> DataFrame:
+        """The newest stamp applied to each key, by this import or an earlier one."""
+        columns = [*CHANGE_KEY, "stamp", "file_name"]
+        own = self._stamped(self.latest).select(*columns)
+        both = own if self.applied is None else own.unionByName(self.applied.select(*columns))
+        newest = both.groupBy(*CHANGE_KEY).agg(F.max(F.struct("stamp", "file_name")).alias("_new"))
+        return newest.select(*CHANGE_KEY, "_new.stamp", "_new.file_name")
 
     def fishery_changes(self) -> DataFrame:
         w = self.latest.filter(F.col("kind") == "fishery").select("file_name", "line_no")
@@ -215,16 +231,18 @@ class SubmissionBatch:
         )
 
 
-def submission_set_key(submissions: DataFrame) -> str:
-    """A key naming one set of submission files: count and sum of name hashes.
-
-    Both are computed with a distributed aggregate, so no file list reaches the driver.
-    """
-    r = submissions.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64("file_name").cast("decimal(38,0)")).alias("h"),
+def _fingerprint(frame: DataFrame) -> str:
+    """Number of rows and sum of their hashes: equal for equal tables, in any order."""
+    r = frame.agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*frame.columns).cast("decimal(38,0)")).alias("h")
     ).first()
-    return f"{r['n']}-{r['h'] if r['h'] is not None else 0}".replace("-", "n", 1)
+    return f"{r['n']}:{r['h']}"
+
+
+def import_key(t: ModelTables) -> str:
+    """A key naming the files to import and the catalog tables that they are checked against."""
+    tables = [t.submissions.select("file_name", "content"), t.runs, t.stocks, t.fisheries, t.base_rates]
+    return hashlib.sha256("|".join(map(_fingerprint, tables)).encode()).hexdigest()[:24]
 
 
 class StagedWrites:
@@ -259,45 +277,55 @@ class StagedWrites:
 
 
 SNAPSHOT_TABLES = ("fishery_scalers", "non_retention", "stock_inputs")
-PUBLISHED_SCHEMA = "published_at timestamp, key string, fishery_scalers string, non_retention string, stock_inputs string"
+PUBLISHED_SCHEMA = (
+    "published_at timestamp, inputs string, key string, fishery_scalers string, non_retention string, "
+    "stock_inputs string, stamps string"
+)
 
 
-def _ledger(spark, state_folder: str) -> DataFrame | None:
+def _published(spark, state_folder: str) -> DataFrame:
+    """One row per import published in ``state_folder``."""
     try:
         return spark.read.schema(PUBLISHED_SCHEMA).option("recursiveFileLookup", "true").parquet(
             f"{state_folder}/_published"
         )
     except AnalysisException:
-        return None
+        return spark.createDataFrame([], PUBLISHED_SCHEMA)
 
 
-def _published_keys(spark, state_folder: str) -> set[str]:
-    ledger = _ledger(spark, state_folder)
-    return set() if ledger is None else {r["key"] for r in ledger.select("key").distinct().collect()}
+def _last(published: DataFrame) -> Row | None:
+    return published.orderBy(F.col("published_at").desc(), F.col("key").desc()).first()
 
 
 def latest_published(spark, state_folder: str) -> dict[str, str]:
-    """Paths of the most recently published snapshots in ``state_folder`` (empty if none)."""
-    ledger = _ledger(spark, state_folder)
-    row = None if ledger is None else ledger.orderBy(F.col("published_at").desc(), F.col("key").desc()).first()
-    return {} if row is None else {name: row[name] for name in SNAPSHOT_TABLES}
+    """Key and snapshot paths of the last import published in ``state_folder`` (empty if none)."""
+    row = _last(_published(spark, state_folder))
+    return {} if row is None else row.asDict()
 
 
 def import_submissions(t: ModelTables, state_folder: str) -> DataFrame:
     """Validate every submission, write findings, quarantine rejects, write and publish snapshots.
 
     The stored tables are the last published snapshots in ``state_folder`` when there are
-    any (else the model's tables), so each import builds on the previous one; re-applying
-    files already applied changes nothing. Outputs live under ``state_folder/<key of the
-    submission set>``: stages finished before a stop are reused on restart, and the manifest
-    of applied files is written last and publishes the three snapshots together.
+    any (else the model's tables), so each import builds on the previous one. A line older than
+    what an earlier import applied to the same key changes nothing, in whatever order files are
+    imported. Outputs live in a folder named for the files, the catalog they are checked against
+    and the import that came before: a stopped import resumes its finished stages, a repeated
+    one changes nothing, and files are checked anew once anything else has changed. The
+    manifest of applied files is written last and publishes the snapshots together.
     Returns the per-file status.
     """
-    key = submission_set_key(t.submissions)
+    published = _published(t.spark, state_folder)
+    inputs = import_key(t)
+    before = _last(published.filter(F.col("inputs") != inputs))
+    key = f"{inputs}-{before['key'][:24] if before else 'first'}"
     w = StagedWrites(t.spark, f"{state_folder}/{key}")
-    if w.done("manifest") is None:
-        t = t.with_tables(latest_published(t.spark, state_folder))
-    b = SubmissionBatch(t)
+    last = _last(published)
+    applied = None
+    if last is not None and w.done("manifest") is None:
+        t = t.with_tables({name: last[name] for name in SNAPSHOT_TABLES})
+        applied = t.spark.read.parquet(last["stamps"])
+    b = SubmissionBatch(t, applied=applied)
     status = w.stage("status", lambda: b.status.drop("stamp"))
     w.stage("findings", lambda: b.findings)
     w.stage(
@@ -312,11 +340,14 @@ def import_submissions(t: ModelTables, state_folder: str) -> DataFrame:
         lambda: b.merged_non_retention().filter(F.col("action") != "delete").drop("action"),
     )
     w.stage("snapshots/stock_inputs", b.next_stock_inputs)
+    w.stage("stamps", b.stamps)
     w.stage("manifest", lambda: status.filter(F.col("status") == "accepted").select("file_name"))
-    if key not in _published_keys(t.spark, state_folder):
-        paths = {name: w.done(f"snapshots/{name}") for name in SNAPSHOT_TABLES}
-        entry = t.spark.createDataFrame([(key, *[paths[n] for n in SNAPSHOT_TABLES])],
-                                        "key string, fishery_scalers string, non_retention string, stock_inputs string")
+    if published.filter(F.col("key") == key).isEmpty():
+        paths = [w.done(f"snapshots/{name}") for name in SNAPSHOT_TABLES]
+        columns = ["inputs", "key", *SNAPSHOT_TABLES, "stamps"]
+        entry = t.spark.createDataFrame(
+            [(inputs, key, *paths, w.done("stamps"))], ", ".join(f"{x} string" for x in columns)
+        )
         entry = entry.select(F.current_timestamp().alias("published_at"), "*")
         sinks.write_parquet(entry.coalesce(1), f"{state_folder}/_published/{uuid.uuid4().hex}")
     return status.select("file_name", "run_id", "owner", "status", "errors", "warnings")
