@@ -1,7 +1,7 @@
 """Scan side-workbook sheets, saved as headerless CSV text, into a long table of cells.
 
 Input: one row per sheet (workbook, sheet, content). Output: one row per non-empty cell
-(workbook, sheet, cell_row, cell_col, value), 1-based. With ``trim_leading`` the first
+(workbook, sheet, cell_row, cell_col, value), 1-based; values keep their blanks. With ``trim_leading`` the first
 non-empty row and column of each sheet become row 1 and column 1, as spreadsheet readers
 that skip leading blank rows and columns report them.
 """
@@ -24,7 +24,7 @@ def scan_sheets(sheets: DataFrame, trim_leading: bool = False) -> DataFrame:
         "workbook",
         "sheet",
         (F.col("_r") + 1).cast("int").alias("cell_row"),
-        F.posexplode(csv_fields(F.col("_line"))).alias("_c", "value"),
+        F.posexplode(csv_fields(F.col("_line"), trim=False)).alias("_c", "value"),
     ).select("workbook", "sheet", "cell_row", (F.col("_c") + 1).cast("int").alias("cell_col"), "value")
     cells = cells.filter(F.col("value").isNotNull() & (F.col("value") != ""))
     if not trim_leading:

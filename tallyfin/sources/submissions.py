@@ -57,8 +57,10 @@ STOCK_COLUMNS = [
     ("comment", "comment", "string"),
 ]
 
-# A comma separates fields when an even number of double quotes follows it on the line.
-_CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field after its comma: quoted text, in which two quotes stand for one, or anything up
+# to the next comma. The quantifiers never give back, so a line is read once, left to right.
+_CSV_FIELD = r',(\s*+"[^"]*+(?:""[^"]*+)*+"\s*+(?=,|$)|[^,]*+)'
+_QUOTED = r'^\s*"(.*)"\s*$'
 
 _DIVIDER = r"^-{4,}$"
 _BLANK = r"^[\s,]*$"
@@ -68,14 +70,13 @@ def _line(i: Column) -> Column:
     return F.element_at(F.col("_lines"), i + 1)
 
 
-def csv_fields(line: Column) -> Column:
-    """Fields of one CSV line: split on commas outside double quotes, then each field is
-    trimmed and unquoted ('""' inside quotes is a quote)."""
-    parts = F.split(line, _CSV_SPLIT)
-    return F.transform(
-        parts,
-        lambda f: F.regexp_replace(F.regexp_replace(strip(f), r'^"(.*)"$', "$1"), '""', '"'),
-    )
+def csv_fields(line: Column, trim: bool = True) -> Column:
+    """Fields of one CSV line, without their quotes; ``trim`` strips blanks around each field."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), F.lit(1))
+    plain = F.transform(fields, lambda f: F.when(
+        f.rlike(_QUOTED), F.replace(F.regexp_replace(f, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
+    ).otherwise(f))
+    return F.transform(plain, strip) if trim else plain
 
 
 def _clean_field(v: Column) -> Column:
