@@ -6,7 +6,6 @@ loses nor repeats input, and both write results that a restart reproduces exactl
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,23 +15,18 @@ from pyspark.errors import AnalysisException
 from tallyfin.functions.columns import row_mortality
 from tallyfin.schemas import TABLES
 from tallyfin.sources import submissions as subs
-from tallyfin.session import cut_lineage
 from tallyfin.sources.tables import ModelTables
 
+# Most files that one micro-batch takes.
+FILES_PER_TRIGGER = 1000
 SUBMISSION_RESULT_COLUMNS = ["run_id", "owner", "file_name", "stamp", "files"]
 
 
 def _table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int) -> DataFrame:
-    """Stream the Parquet files of one stored table as they land.
-
-    A table stored as a folder of parts is streamed from that folder; a table stored as a
-    single local file is streamed from its parent folder, filtered to that file name.
-    """
-    path = f"{folder.rstrip('/')}/{name}.parquet"
+    """Stream the Parquet files of one stored table, a file or a folder of parts, as they land."""
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
-    return reader.parquet(path)
+    # A pattern may match a single file; a plain path must be a folder.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def _latest_per_owner(parsed: DataFrame) -> DataFrame:
@@ -53,11 +47,12 @@ def accepted_headers(files: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def submission_stream_ingest(
-    spark: SparkSession, t: ModelTables, state_folder: str, files_per_trigger: int = 1
+    spark: SparkSession, t: ModelTables, state_folder: str, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
     """Ingest submission files as a stream and keep, per (run, owner), the latest version.
 
-    Each micro-batch is parsed in ``foreachBatch``: its headers are appended to a raw table
+    Each micro-batch is parsed in ``foreachBatch``: its accepted files are appended to a raw table
+    with their headers
     and merged into the per-(run, owner) result of the previous batch. Every attempt of a
     batch writes to its own folder (``batch=<id>/attempt=<uuid>``) and nothing is
     overwritten; a replayed batch produces the same rows, and readers take one attempt of
@@ -72,7 +67,7 @@ def submission_stream_ingest(
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         attempt = "a" + uuid.uuid4().hex
         raw = f"{raw_path}/batch={batch_id}/attempt={attempt}"
-        parsed = accepted_headers(batch.orderBy("received_at"), runs)
+        parsed = accepted_headers(batch, runs).join(batch.select("file_name", "content"), "file_name")
         parsed.write.mode("errorifexists").parquet(raw)
         previous = _previous_result(spark, result_path, batch_id)
         fresh = _latest_per_owner(spark.read.parquet(raw))
@@ -115,54 +110,40 @@ def _combine(previous: DataFrame, fresh: DataFrame) -> DataFrame:
 
 
 def mortality_stream_rollup(
-    spark: SparkSession, t: ModelTables, state_folder: str, files_per_trigger: int = 1
+    spark: SparkSession, t: ModelTables, state_folder: str, files_per_trigger: int = FILES_PER_TRIGGER
 ) -> DataFrame:
     """Group x unit mortality per run, maintained while mortality rows arrive as a stream.
 
     A stateful streaming aggregation (no watermark, so late rows are never dropped) sums
-    row mortality per (run, group, unit). In update mode each trigger emits only the keys
-    whose totals changed; their runs' partitions of the result table are rewritten in place
-    (unchanged keys of those runs carried over), and other runs are not touched. Emitted
-    rows carry totals, not increments, so a replayed trigger rewrites the same values.
-    State lives in the checkpoint, so a restart resumes.
+    row mortality per (run, group, unit). Each trigger emits the totals of the keys that
+    changed and appends them under its batch number; nothing is replaced, and the latest
+    batch of a key holds its total. A replayed trigger appends the same totals again, so a
+    stop at any point loses nothing. State lives in the checkpoint, so a restart resumes.
     """
     rows = _table_stream(spark, t.folder, "mortality", files_per_trigger)
     known = rows.join(t.run_years.select("run_id"), "run_id", "left_semi")
     mapped = known.join(t.fishery_groups, "fishery_id").join(t.stock_units, "stock_id")
-    agg = mapped.groupBy("run_id", "group_id", "unit_id").agg(
+    keys = ["run_id", "group_id", "unit_id"]
+    agg = mapped.groupBy(*keys).agg(
         F.sum(F.coalesce(row_mortality(), F.lit(0.0))).alias("mortality"),
         F.count(F.lit(1)).alias("rows"),
     )
     result_path = f"{state_folder}/result"
-    columns = ["group_id", "unit_id", "mortality", "rows", "run_id"]
-    schema = "group_id bigint, unit_id bigint, mortality double, rows bigint, run_id bigint"
-    keys = ["run_id", "group_id", "unit_id"]
+    schema = "run_id bigint, group_id bigint, unit_id bigint, mortality double, rows bigint, batch bigint"
 
-    def write_runs(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(*columns)
-        try:
-            existing = spark.read.schema(schema).parquet(result_path)
-        except AnalysisException:
-            existing = None
-        if existing is not None:
-            kept = existing.join(changed.select("run_id").distinct(), "run_id", "left_semi").join(
-                changed.select(*keys), keys, "left_anti"
-            )
-            # Saved first: the result table is both read here and rewritten below.
-            changed = cut_lineage(kept.select(*columns).unionByName(changed))
-        (
-            changed.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id")
-            .parquet(result_path)
-        )
+    def append_totals(batch: DataFrame, batch_id: int) -> None:
+        totals = batch.select(*keys, "mortality", "rows", F.lit(batch_id).cast("bigint").alias("batch"))
+        totals.write.mode("append").parquet(result_path)
 
     query = (
         agg.writeStream.outputMode("update")
-        .foreachBatch(write_runs)
+        .foreachBatch(append_totals)
         .option("checkpointLocation", f"{state_folder}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(schema).parquet(result_path).select("run_id", "group_id", "unit_id", "mortality", "rows")
+    latest = spark.read.schema(schema).parquet(result_path).groupBy(*keys).agg(
+        F.max(F.struct("batch", "mortality", "rows")).alias("_last")
+    )
+    return latest.select(*keys, "_last.mortality", "_last.rows")
