@@ -91,8 +91,8 @@ def annual_report(t: ModelTables, out_folder: str) -> DataFrame:
     """Build and write the yearly compliance report for every pair; return table 1.
 
     Written (each under a stamped, write-once folder): table 1 and table 2 per year, the
-    ER matrix of each outcome run, merged plus original unit summaries, merged and
-    original group detail of the outcome runs, and the years skipped for bad overrides.
+    ER matrix, unit summaries and group detail of each outcome run (every original unit once,
+    and the merged unit), and the years skipped for bad overrides.
     """
     r = paired_report(t)
     table1 = reports.forecast_outcome_status(r.side)
@@ -103,9 +103,11 @@ def annual_report(t: ModelTables, out_folder: str) -> DataFrame:
         r.merged.summary.join(outcome.select("run_id"), "run_id", "left_semi"),
         t.group_info,
     ).join(outcome, "run_id")
-    with_merged = merge.units_with_merged(r.compiled.summary)
+    compiled = r.compiled.summary.join(outcome.select("run_id"), "run_id", "left_semi")
+    with_merged = merge.units_with_merged(compiled)
+    combined = merge.merged_rows(compiled).select("run_id", "unit_id")
     detail = (
-        r.merged.groups.withColumn("is_merged", F.lit(True))
+        r.merged.groups.join(combined, ["run_id", "unit_id"], "left_semi").withColumn("is_merged", F.lit(True))
         .unionByName(r.compiled.groups.withColumn("is_merged", F.lit(False)))
         .join(outcome.select("run_id"), "run_id", "left_semi")
     )
