@@ -127,8 +127,8 @@ def overlay_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual mortality and stock escapement with usable overrides applied."""
     t = load(spark, data_dir)
     usable = overrides.usable_overrides(overrides.resolve_overrides(t.override_values))
-    annual = accounting.annual_mortality_of(accounting.mortality_rows(t))
-    esc = accounting.stock_escapement(accounting.escapement_rows(t))
+    annual = accounting.annual_sums(t)
+    esc = accounting.escapement_sums(t)
     return overrides.overlay_overrides(annual, esc, usable)
 
 
@@ -216,20 +216,20 @@ def forecast_outcome_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_outcome_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report table 2: caps, ERs and unused shares per country, forecast and outcome."""
     r = reporting.paired_report(load(spark, data_dir))
-    return reports.forecast_outcome_country(r.policy.per_run(), r.valid_pairs)
+    return reports.forecast_outcome_country(r.policy.per_run(), r.pairs)
 
 
 def cap_exceedance_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units whose outcome ER exceeded a country's cap after transfer."""
     r = reporting.paired_report(load(spark, data_dir))
-    return reports.cap_exceedance_history(reports.forecast_outcome_country(r.policy.per_run(), r.valid_pairs))
+    return reports.cap_exceedance_history(reports.forecast_outcome_country(r.policy.per_run(), r.pairs))
 
 
 def unit_er_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome cohort, ER, status and cap of each unit across paired years."""
     t = load(spark, data_dir)
     r = reporting.paired_report(t, merge_units=False)
-    return reports.unit_er_history(r.policy.status, r.valid_pairs)
+    return reports.unit_er_history(r.policy.status, r.pairs)
 
 
 def forecast_bias(spark: SparkSession, data_dir: str) -> DataFrame:

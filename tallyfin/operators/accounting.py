@@ -8,7 +8,7 @@ aggregations on the fact tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfin.functions.columns import rate, row_mortality
@@ -30,19 +30,30 @@ _ROW_MORTALITY_SQL = (
 
 
 # ---- fact scans -------------------------------------------------------------------------
-def mortality_rows(t: ModelTables, runs: DataFrame | None = None) -> DataFrame:
-    """Mortality rows of cataloged runs with their row total ``mortality`` (NULL if a part is)."""
-    runs = t.run_years if runs is None else runs
-    m = t.mortality.select(
+def mortality_rows(t: ModelTables) -> DataFrame:
+    """Mortality rows with their row total ``mortality`` (NULL if a part is)."""
+    return t.mortality.select(
         "run_id", "fishery_id", "time_step", "stock_id", row_mortality().alias("mortality")
     )
-    return m.join(runs.select("run_id"), "run_id", "left_semi")
 
 
-def escapement_rows(t: ModelTables, runs: DataFrame | None = None) -> DataFrame:
-    runs = t.run_years if runs is None else runs
-    e = t.escapement.select("run_id", "stock_id", "escapement")
-    return e.join(runs.select("run_id"), "run_id", "left_semi")
+def step_sums(t: ModelTables, runs: DataFrame | None = None) -> DataFrame:
+    """Step mortality of ``runs`` (default: all cataloged runs), summed before runs are joined."""
+    return _of_runs(step_mortality(mortality_rows(t)), t, runs)
+
+
+def annual_sums(t: ModelTables, runs: DataFrame | None = None) -> DataFrame:
+    """Annual mortality of ``runs``, summed before runs are joined."""
+    return _of_runs(annual_mortality_of(mortality_rows(t)), t, runs)
+
+
+def escapement_sums(t: ModelTables, runs: DataFrame | None = None) -> DataFrame:
+    """Escapement of ``runs`` per stock, summed before runs are joined."""
+    return _of_runs(stock_escapement(t.escapement), t, runs)
+
+
+def _of_runs(sums: DataFrame, t: ModelTables, runs: DataFrame | None) -> DataFrame:
+    return sums.join((t.run_years if runs is None else runs).select("run_id"), "run_id", "left_semi")
 
 
 # ---- fact aggregates --------------------------------------------------------------------
@@ -94,7 +105,7 @@ GROUP BY m.run_id, r.run_year, m.fishery_id, m.stock_id
 
 
 def total_escapement(t: ModelTables) -> DataFrame:
-    agg = stock_escapement(escapement_rows(t))
+    agg = stock_escapement(t.escapement)
     return agg.join(t.run_years, "run_id").select("run_id", "run_year", "stock_id", "escapement")
 
 
@@ -151,7 +162,7 @@ def roll_up_escapement(escapement: DataFrame, stock_units: DataFrame) -> DataFra
 
 
 def group_unit_mortality(t: ModelTables, dense: bool = False) -> DataFrame:
-    sparse = roll_up_mortality(mortality_rows(t), t.fishery_groups, t.stock_units)
+    sparse = roll_up_mortality(annual_sums(t), t.fishery_groups, t.stock_units)
     return densify(sparse, t.fishery_groups, t.stock_units) if dense else sparse
 
 
@@ -175,7 +186,7 @@ GROUP BY a.run_id, f.group_id, s.unit_id
 
 
 def unit_escapement(t: ModelTables) -> DataFrame:
-    return roll_up_escapement(escapement_rows(t), t.stock_units)
+    return roll_up_escapement(escapement_sums(t), t.stock_units)
 
 
 UNIT_ESCAPEMENT_SQL = f"""
@@ -242,25 +253,24 @@ def stock_detail_er(steps: DataFrame, escapement: DataFrame) -> DataFrame:
 
     ``steps``: (run_id, fishery_id, time_step, stock_id, mortality) step sums.
     ``escapement``: (run_id, stock_id, escapement) stock sums; a stock without a row has
-    NULL cohort and ER. The per-stock totals are a grouped aggregate joined back, which
-    keeps a hot stock from landing in one window partition.
+    NULL cohort and ER. A window holds the step sums of one stock in one run, at most
+    fisheries times steps rows, so the fact table is summed once and no stock is too large.
     """
-    stock_mort = steps.groupBy("run_id", "stock_id").agg(F.sum("mortality").alias("_stock_mort"))
-    totals = escapement.join(stock_mort, ["run_id", "stock_id"], "left").select(
-        "run_id",
-        "stock_id",
-        (F.coalesce("_stock_mort", F.lit(0.0)) + F.coalesce("escapement", F.lit(0.0))).alias(
-            "stock_cohort"
-        ),
-    )
-    return steps.join(totals, ["run_id", "stock_id"], "left").withColumn(
-        "er", rate(F.col("mortality"), F.col("stock_cohort"))
+    own = Window.partitionBy("run_id", "stock_id")
+    held = escapement.select("run_id", "stock_id", F.coalesce("escapement", F.lit(0.0)).alias("_esc"))
+    total = F.coalesce(F.sum("mortality").over(own), F.lit(0.0))
+    return (
+        steps.withColumn("_total", total)
+        .join(held, ["run_id", "stock_id"], "left")
+        .withColumn("stock_cohort", F.col("_total") + F.col("_esc"))
+        .drop("_total", "_esc")
+        .withColumn("er", rate(F.col("mortality"), F.col("stock_cohort")))
     )
 
 
 def detail_er(t: ModelTables) -> DataFrame:
-    steps = step_mortality(mortality_rows(t))
-    esc = stock_escapement(escapement_rows(t))
+    steps = step_sums(t)
+    esc = escapement_sums(t)
     d = stock_detail_er(steps, esc)
     return (
         d.join(t.fishery_names, "fishery_id", "left")

@@ -209,7 +209,7 @@ def legal_fishery_steps(t: ModelTables) -> DataFrame:
     period's legal keys (a projection of the fixed base-rate table) are broadcast: each
     run partition expands its own runs, and no task receives every run of a period.
     """
-    base = t.bounded(t.base_rates.select("base_period_id", "fishery_id", "time_step").distinct(), "base_rates")
+    base = t.base_rates.select("base_period_id", "fishery_id", "time_step").distinct()
     runs = _species_run_periods(t)
     return runs.join(base, "base_period_id").select("run_id", "fishery_id", "time_step")
 
@@ -219,7 +219,7 @@ def _species_run_periods(t: ModelTables) -> DataFrame:
 
 
 def legal_fisheries(t: ModelTables) -> DataFrame:
-    titles = t.bounded(t.species_fisheries.select("fishery_id", "fishery_title").distinct(), "fisheries")
+    titles = t.species_fisheries.select("fishery_id", "fishery_title").distinct()
     return (
         legal_fishery_steps(t)
         .join(titles, "fishery_id")
@@ -238,12 +238,12 @@ WHERE upper(r.species) = 'COHO'
 
 def legal_stock_ids(t: ModelTables) -> DataFrame:
     """(run_id, stock_id) legal for each species run; runs streamed, base keys broadcast."""
-    base = t.bounded(t.base_rates.select("base_period_id", "stock_id").distinct(), "base_rates")
+    base = t.base_rates.select("base_period_id", "stock_id").distinct()
     return _species_run_periods(t).join(base, "base_period_id").select("run_id", "stock_id")
 
 
 def legal_stocks(t: ModelTables) -> DataFrame:
-    names = t.bounded(t.species_stocks.select("stock_id", "stock_name").distinct(), "stocks")
+    names = t.species_stocks.select("stock_id", "stock_name").distinct()
     return legal_stock_ids(t).join(names, "stock_id").select("run_id", "stock_id", "stock_name").distinct()
 
 
@@ -347,7 +347,7 @@ def stored_msf_audit(t: ModelTables) -> DataFrame:
         & (F.coalesce("msf_quota", zero) == 0)
     )
     return (
-        s.join(t.bounded(runs, "runs"), "run_id")
+        s.join(runs, "run_id")
         .join(t.fishery_names.select("fishery_id", "fishery_name"), "fishery_id")
         .select("run_id", "run_name", "fishery_id", "fishery_name", "time_step")
         .distinct()

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfin.functions.columns import row_mortality
 from tallyfin.operators import accounting, overrides
 from tallyfin.sources import sinks
 from tallyfin.sources.tables import ModelTables
@@ -39,16 +38,12 @@ def compile_runs(
 ) -> CompiledRuns:
     """Compile ``runs`` (default: every run of the species) in one plan."""
     runs = t.species_runs if runs is None else runs
-    runs = t.bounded(runs.select(*RUN_INFO_COLUMNS), "runs")
+    runs = runs.select(*RUN_INFO_COLUMNS)
     run_ids = runs.select("run_id")
 
-    m = t.mortality.join(run_ids, "run_id", "left_semi").select(
-        "run_id", "fishery_id", "stock_id", F.coalesce(row_mortality(), F.lit(0.0)).alias("mortality")
-    )
-    annual = accounting.annual_mortality_of(m)
-    esc = accounting.stock_escapement(t.escapement.join(run_ids, "run_id", "left_semi")).withColumn(
-        "escapement", F.coalesce("escapement", F.lit(0.0))
-    )
+    zero = F.coalesce("mortality", F.lit(0.0))
+    annual = accounting.annual_sums(t, run_ids).withColumn("mortality", zero)
+    esc = accounting.escapement_sums(t, run_ids).withColumn("escapement", F.coalesce("escapement", F.lit(0.0)))
 
     if apply_overrides:
         cells = overrides.resolve_overrides(t.override_values.join(run_ids, "run_id", "left_semi"))

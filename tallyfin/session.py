@@ -1,4 +1,4 @@
-"""Session helpers: shared work folder, broadcast bound, saved tables and write stamps."""
+"""Session helpers: shared work folder, saved tables and write stamps."""
 
 from __future__ import annotations
 
@@ -8,9 +8,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Lookups of dimensions above this many rows are joined with a shuffle, not a broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder named by ``spark.checkpoint.dir``.

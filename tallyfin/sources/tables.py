@@ -7,19 +7,15 @@ prune columns and push run filters into the scan.
 
 from __future__ import annotations
 
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfin.schemas import TABLES
-from tallyfin.session import BROADCAST_ROW_LIMIT
 
 COHO = "COHO"
 
-# Dimension tables whose projections serve as broadcast lookups.
-DIMENSIONS = ("runs", "stocks", "fisheries", "report_units", "base_rates")
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan one stored table with its declared schema."""
@@ -35,9 +31,8 @@ class ModelTables:
     """All stored tables of one model database folder, plus keyed lookups built from them.
 
     Lookups (maps from fishery to group, from stock to unit, names, owners) are projections
-    of the dimension tables, so none is larger than its dimension. The dimensions' row
-    counts are taken once, in one job, and a lookup is broadcast only when its dimension
-    holds at most ``BROADCAST_ROW_LIMIT`` rows; otherwise Spark plans a shuffle join.
+    of the dimension tables. Spark chooses how to join each one by its size in bytes; facts
+    are summed before they meet the runs, whose number grows with the data.
     """
 
     def __init__(
@@ -62,31 +57,16 @@ class ModelTables:
             return self.table(name)
         raise AttributeError(name)
 
-    @cached_property
-    def dimension_rows(self) -> dict[str, int]:
-        """Row count of each dimension table (one aggregate job over their scans)."""
-        parts = [self.table(n).select(F.lit(n).alias("table")) for n in DIMENSIONS]
-        counted = reduce(DataFrame.unionByName, parts).groupBy("table").count().collect()
-        rows = {n: 0 for n in DIMENSIONS}
-        rows.update({r["table"]: r["count"] for r in counted})
-        return rows
-
-    def bounded(self, df: DataFrame, dimension: str) -> DataFrame:
-        """Broadcast a projection of ``dimension`` when that dimension is within the bound."""
-        if self.dimension_rows[dimension] <= BROADCAST_ROW_LIMIT:
-            return F.broadcast(df)
-        return df
-
     # ---- runs -----------------------------------------------------------------------
     @cached_property
     def run_years(self) -> DataFrame:
         """(run_id, run_year) of every cataloged run, for filtering facts by known runs."""
-        return self.bounded(self.table("runs").select("run_id", "run_year"), "runs")
+        return self.table("runs").select("run_id", "run_year")
 
     @cached_property
     def species_runs(self) -> DataFrame:
         """Runs of the configured species (upper-cased match)."""
-        return self.bounded(self.table("runs").filter(is_species("species", self.species)), "runs")
+        return self.table("runs").filter(is_species("species", self.species))
 
     # ---- dimensions -----------------------------------------------------------------
     @cached_property
@@ -99,7 +79,7 @@ class ModelTables:
 
     @cached_property
     def units(self) -> DataFrame:
-        return self.bounded(self.table("report_units"), "report_units")
+        return self.table("report_units")
 
     @cached_property
     def fishery_groups(self) -> DataFrame:
@@ -109,7 +89,7 @@ class ModelTables:
             .select("fishery_id", "group_id")
             .distinct()
         )
-        return self.bounded(m, "fisheries")
+        return m
 
     @cached_property
     def group_info(self) -> DataFrame:
@@ -123,7 +103,7 @@ class ModelTables:
                 F.min("region").alias("region"),
             )
         )
-        return self.bounded(g, "fisheries")
+        return g
 
     @cached_property
     def stock_units(self) -> DataFrame:
@@ -133,7 +113,7 @@ class ModelTables:
             .select("stock_id", "unit_id")
             .distinct()
         )
-        return self.bounded(m, "stocks")
+        return m
 
     @cached_property
     def fishery_names(self) -> DataFrame:
@@ -142,13 +122,13 @@ class ModelTables:
             F.min("fishery_name").alias("fishery_name"),
             F.min("fishery_title").alias("fishery_title"),
         )
-        return self.bounded(n, "fisheries")
+        return n
 
     @cached_property
     def stock_names(self) -> DataFrame:
         """One name per species stock id."""
         n = self.species_stocks.groupBy("stock_id").agg(F.min("stock_name").alias("stock_name"))
-        return self.bounded(n, "stocks")
+        return n
 
     @cached_property
     def fishery_regions(self) -> DataFrame:
@@ -158,7 +138,7 @@ class ModelTables:
             .groupBy("fishery_id")
             .agg(F.min("region").alias("region"))
         )
-        return self.bounded(r, "fisheries")
+        return r
 
 
 def load(spark: SparkSession, folder: str, species: str = COHO) -> ModelTables:
