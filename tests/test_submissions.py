@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyfin.operators import checks, updates
 from tallyfin.plans.imports import SubmissionBatch
+from tallyfin.sources import submissions as subs
 from tallyfin.sources.tables import load
 
 from .builders import run, write_tables
@@ -236,7 +238,7 @@ def test_import_resumes_without_redoing_stages(spark, folder):
     state = spark.conf.get("tallyfin.output.dir") + "/import-state"
     t = load(spark, folder)
     first = sorted(map(tuple, imports.import_submissions(t, state).collect()))
-    key = imports.submission_set_key(t.submissions)
+    key = imports.latest_published(spark, state)["key"]
     w = imports.StagedWrites(spark, f"{state}/{key}")
     paths = {n: w.done(n) for n in ("status", "findings", "manifest", "snapshots/stock_inputs")}
     assert all(paths.values())
@@ -291,6 +293,45 @@ def test_second_import_builds_on_the_published_snapshot(spark):
     assert snap2["fishery_scalers"] != snap1["fishery_scalers"]
     assert spark.read.parquet(snap2["fishery_scalers"]).first()["quota"] == 5.0
 
+    # Made-up late files: one is older than what was applied, one names a run not yet known.
+    def late(name: str, content: str) -> str:
+        path = tempfile.mkdtemp(prefix="tallyfin-subs-") + "/submissions.parquet"
+        spark.createDataFrame([(name, when, content)], "file_name string, received_at timestamp, content string").write.parquet(path)
+        return path
+
+    older = late("AB_run 101_20210228_100000.csv", fish_file.replace(",2,5,0,", ",2,99,0,"))
+    imports.import_submissions(t.with_tables({"submissions": older}), state)
+    snap3 = imports.latest_published(spark, state)
+    assert snap3["key"] != snap2["key"]
+    assert spark.read.parquet(snap3["fishery_scalers"]).first()["quota"] == 5.0
+    unknown = late("AB_run 102_20210305_100000.csv", stock_file.replace("101", "102"))
+    t = t.with_tables({"submissions": unknown})
+    assert imports.import_submissions(t, state).first()["status"] == "rejected"
+    more = tempfile.mkdtemp(prefix="tallyfin-runs-") + "/runs.parquet"
+    added = t.runs.withColumns({"run_id": F.lit(102).cast("bigint"), "run_name": F.lit("run 102")})
+    t.runs.unionByName(added).write.parquet(more)
+    again = imports.import_submissions(t.with_tables({"runs": more}), state).first()
+    assert "run" not in str(again["errors"]) and imports.latest_published(spark, state)["key"] != snap3["key"]
+
+
+def test_blank_scalar_keeps_the_stored_one(spark):
+    stored = spark.createDataFrame([(1, 1, 2.0), (1, 2, 2.0)], "run_id bigint, stock_id bigint, recruit_scalar double")
+    changes = spark.createDataFrame(
+        [(1, 1, 9, None), (1, 2, 9, 3.0)], "run_id bigint, stock_id bigint, escapement_flag int, recruit_scalar double"
+    )
+    got = {r["stock_id"]: (r["recruit_scalar"], r["action"]) for r in updates.update_recruit_scalars(stored, changes).collect()}
+    assert got == {1: (2.0, "none"), 2: (3.0, "update")}
+
+
+def test_csv_fields_of_odd_and_very_long_lines(spark):
+    lines = [',"a, b", x ,"say ""no""",', ",".join(['"1,5"'] * 10_000), 'a "b', '"open, c', ""]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "n int, line string")
+    got = {r["n"]: r["f"] for r in rows.select("n", subs.csv_fields(F.col("line")).alias("f")).collect()}
+    assert got[0] == ["", "a, b", "x", 'say "no"', ""] and got[1] == ["1,5"] * 10_000
+    assert got[2] == ['a "b'] and got[3] == ['"open', "c"] and got[4] == [""]
+    kept = rows.filter("n = 0").select(subs.csv_fields(F.col("line"), trim=False).alias("f")).first()["f"]
+    assert kept[2] == " x "
+
 
 def test_pairing_uses_the_later_line_of_a_repeated_stock(spark):
     rows = spark.createDataFrame(
