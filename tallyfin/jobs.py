@@ -8,13 +8,14 @@ the result lazily (plans that must write outputs do so before returning what the
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyfin.operators import accounting, checks, lookups, merge, overrides, policy, reports, templates
+from tallyfin.operators import accounting, checks, lookups, merge, overrides, policy, reports, templates, updates
 from tallyfin.plans import compile as compile_plan
 from tallyfin.plans import exports as export_plan
 from tallyfin.plans import imports, reporting
 from tallyfin.plans import templates as template_plan
-from tallyfin.sources import sinks
+from tallyfin.sources import sheets, sinks
 from tallyfin.session import cut_lineage, output_dir
 from tallyfin.streaming import ingest as stream_jobs
 from tallyfin.sources.tables import load
@@ -515,3 +516,27 @@ def mortality_stream_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group x unit mortality maintained from a stream of mortality rows."""
     t = load(spark, data_dir)
     return stream_jobs.mortality_stream_rollup(spark, t, _state_folder(spark, "mortality_stream_rollup", data_dir))
+
+
+# ---- requests and workbooks -----------------------------------------------------------------
+def run_year_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the runs that report requests name are of the requested year."""
+    asked = spark.read.parquet(f"{data_dir}/requests.parquet").filter("kind = 'report'")
+    sides = F.explode(F.array(*[
+        F.struct(F.col(f"{x}_source").alias("source"), F.col(f"{x}_run_name").alias("run_name")) for x in ("pre", "post")
+    ]))
+    named = asked.select("requested_year", sides.alias("side")).filter("side.source = 'main' AND side.run_name IS NOT NULL")
+    return lookups.run_year_check(load(spark, data_dir).runs, named.select("side.run_name", "requested_year"))
+
+
+def delete_escapement_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored stock inputs without the escapement targets that requests remove."""
+    asked = spark.read.parquet(f"{data_dir}/requests.parquet").filter("kind = 'delete_target'")
+    keys = asked.select("run_id", "stock_id").distinct()
+    return updates.delete_escapement_targets(load(spark, data_dir).stock_inputs, keys)
+
+
+def sheet_grid_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of the side workbooks' sheets, by row and column."""
+    books = spark.read.parquet(f"{data_dir}/workbooks.parquet").select("workbook_id", F.explode("sheets").alias("_s"))
+    return sheets.scan_sheets(books.select(F.col("workbook_id").alias("workbook"), "_s.sheet", "_s.content"))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from tallyfin import jobs
 from tallyfin.operators import accounting, reports
 from tallyfin.sources.tables import load
 from tallyfin.streaming import ingest
@@ -51,3 +55,13 @@ def test_mortality_stream_resumes_with_rows_that_arrive_later(spark):
     t.mortality.write.mode("append").parquet(f"{folder}/mortality.parquet")
     again = ingest.mortality_stream_rollup(spark, t, state).collect()
     assert [(r["mortality"], r["rows"]) for r in again] == [(4.0, 2)]
+
+
+def test_workbook_sheets_read_as_a_csv_reader_does(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    expected = set()
+    for book in spark.read.parquet(f"{folder}/workbooks.parquet").collect():
+        for sheet in book["sheets"]:
+            for row, cells in enumerate(csv.reader(io.StringIO(sheet["content"])), 1):
+                expected |= {(book["workbook_id"], sheet["sheet"], row, col, x) for col, x in enumerate(cells, 1) if x}
+    assert {tuple(r) for r in jobs.sheet_grid_scan(spark, folder).collect()} == expected
