@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -208,31 +209,40 @@ def _confirmed(
         "own", F.pmod(F.xxhash64("node"), F.col("blocks"))
     ))
 
-    def sets(batch: pa.RecordBatch) -> dict[str, list]:
-        hashes = WordHashes()
-        items = [shingle_set(x, shingle_words, hashes).tobytes() for x in batch.column("text").to_pylist()]
-        return {name: batch.column(name) for name in ("node", "root", "own", "blocks")} | {"items": items}
-
-    def with_sets(wanted: DataFrame) -> DataFrame:
-        held = likely_in(source, wanted, "doc_id", "text_key").filter("_likely")
+    def pack(batch: pa.RecordBatch) -> dict[str, list]:
+        squeeze = zstandard.ZstdCompressor(level=1).compress
+        packed = [squeeze(x or b"") for x in batch.column("text").to_pylist()]
+        return {"doc_id": batch.column("doc_id"), "text_key": batch.column("text_key"), "packed": packed}
+
+    def with_texts(wanted: DataFrame) -> DataFrame:
+        # Compressed texts are a fraction of their shingles' size, so these are what is shuffled.
+        held = map_batches(
+            likely_in(source, wanted, "doc_id", "text_key").filter("_likely"), pack,
+            "doc_id long, text_key long, packed binary",
+        )
         wanted = wanted.withColumnsRenamed({"doc_id": "at_id", "text_key": "at_key"})
-        texts = held.join(
+        return held.hint("merge").join(
             wanted, _same(F.col("doc_id"), F.col("at_id")) & (F.col("text_key") == F.col("at_key"))
-        ).select("node", "root", "own", "blocks", "text")
-        return map_batches(texts, sets, "node long, root long, own long, blocks long, items binary")
+        ).select("node", "root", "own", "blocks", "packed")
+
+    hashes = WordHashes()
+
+    def sets(packed: pd.Series) -> list[np.ndarray]:
+        whole = zstandard.ZstdDecompressor().decompress
+        return [shingle_set(whole(x), shingle_words, hashes) for x in packed]
 
     every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
     pivot = F.pmod(F.xxhash64("node", F.lit("pivot")), 8 * F.col("blocks")) == 0
-    spread = with_sets(placed).withColumn("block", F.explode(F.when(pivot, every).otherwise(F.array("own"))))
+    spread = with_texts(placed).withColumn("block", F.explode(F.when(pivot, every).otherwise(F.array("own"))))
 
     def within(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.drop_duplicates("node")
-        found = linked([np.frombuffer(x, np.uint64) for x in frame["items"]], percent)
+        found = linked(sets(frame["packed"]), percent)
         nodes = frame["node"].to_numpy()
         at = np.array(found, np.int64).reshape(-1, 2)
         return pd.DataFrame({"a": nodes[at[:, 0]], "b": nodes[at[:, 1]]})
 
-    links = cut_lineage(spread.select("root", "block", "node", "items").groupBy("root", "block")
+    links = cut_lineage(spread.select("root", "block", "node", "packed").groupBy("root", "block")
                         .applyInPandas(within, "a long, b long"))
     split = placed.filter("blocks > 1")
     if split.isEmpty():
@@ -244,7 +254,7 @@ def _confirmed(
     largest = counts.groupBy("root").agg(F.max(F.struct("size", "part")).alias("top"))
     split = cut_lineage(split.join(largest, "root").withColumn("outside", F.col("part") != F.col("top.part")))
     chunks = split.filter("outside").groupBy("root").agg(F.ceil(F.sum("n") / block).alias("chunks"))
-    have = cut_lineage(with_sets(split.drop("part", "top", "outside")).join(
+    have = cut_lineage(with_texts(split.drop("part", "top", "outside")).join(
         split.select("node", "part", "outside"), "node"
     ).join(chunks, "root"))
     inside = have.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
@@ -252,18 +262,17 @@ def _confirmed(
         "chunk", F.pmod(F.xxhash64("node", F.lit("chunk")), F.col("chunks"))
     )
     # Named anew, as both sides come from one table.
-    columns = [F.col(x).alias(x) for x in ("root", "own", "chunk", "node", "part", "items")]
+    columns = [F.col(x).alias(x) for x in ("root", "own", "chunk", "node", "part", "packed")]
 
     def across(asked: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         out: list[tuple[int, int]] = []
         if len(members) and len(asked):
             members = members.drop_duplicates("node")
-            held = [np.frombuffer(x, np.uint64) for x in members["items"]]
+            held = sets(members["packed"])
             sizes = np.array([len(x) for x in held])
             flat, starts = np.concatenate(held), np.cumsum(sizes) - sizes
             nodes, part = members["node"].to_numpy(), members["part"].to_numpy()
-            for node, own, items in zip(asked["node"], asked["part"], asked["items"], strict=True):
-                own_items = np.frombuffer(items, np.uint64)
+            for node, own, own_items in zip(asked["node"], asked["part"], sets(asked["packed"]), strict=True):
                 at = np.minimum(np.searchsorted(own_items, flat), len(own_items) - 1)
                 shared = np.add.reduceat((own_items[at] == flat).astype(np.int64), starts)
                 close = (100 * shared >= percent * (len(own_items) + sizes - shared)) & (part != own)
