@@ -190,8 +190,12 @@ def without_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     Rows that repeat the kept document's id stay only if they are equal in text, and then once
     each; texts without words are all kept.
     """
-    found = near_duplicates(docs, shingle_words, percent).filter("NOT kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(found, docs["doc_id"] == F.col("_id"), "left_anti")
+    found = cut_lineage(
+        near_duplicates(docs, shingle_words, percent).filter("NOT kept").select(F.col("doc_id").alias("_id")).distinct()
+    )
+    marked = likely_in(docs.withColumn("_id", F.col("doc_id").cast("long")), found, "_id").withColumnRenamed("_id", "_doc")
+    left = marked.filter("_likely").join(found, F.col("_doc") == F.col("_id"), "left_anti")
+    return left.union(marked.filter("NOT _likely")).select(docs.columns)
 
 
 def _confirmed(
