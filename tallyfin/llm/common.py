@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 # Size of the bitmap that picks the rows worth joining; a full one picks all.
 FILTER_BITS = 1 << 24
+# Data that a Python worker turns into objects at a time.
+PIECE_BYTES = 2 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,6 +20,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``batches`` in pieces of about PIECE_BYTES, at least a row each.
+
+    Workers are kept for later stages together with the memory they once needed.
+    """
+    for batch in batches:
+        rows = max(1, PIECE_BYTES * batch.num_rows // max(1, batch.nbytes))
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+    pa.default_memory_pool().release_unused()
+
+
 def map_batches(
     frame: DataFrame, work: Callable[[pa.RecordBatch], dict[str, list]], schema: str
 ) -> DataFrame:
@@ -29,7 +43,7 @@ def map_batches(
         from pyspark.sql.pandas.types import to_arrow_schema
 
         arrow = to_arrow_schema(types)
-        for batch in batches:
+        for batch in pieces(batches):
             columns = work(batch)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[name], arrow.field(name).type) for name in names], schema=arrow
@@ -74,7 +88,7 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     untouched = marked.filter("NOT _likely").select(docs.columns)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             texts = batch.column("text").to_pylist()
             for at, found in enumerate(batch.column("_spans").to_pylist()):
                 if found:

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfin.llm.common import pieces
 from tallyfin.session import cut_lineage
 
 # Item words held by one automaton; more items are read in further passes.
@@ -153,7 +154,7 @@ def find_contamination(
 
         def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             automaton = shared.value
-            for batch in batches:
+            for batch in pieces(batches):
                 place = batch.schema.get_field_index
                 n_words, spans, names = [], [], []
                 old = zip(batch.column("text"), batch.column("spans"), batch.column("item_ids"), strict=True)
@@ -217,7 +218,7 @@ def remove_contamination(
     hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["first"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             texts = batch.column("text").to_pylist()
             for at, spans in enumerate(batch.column("spans").to_pylist()):
                 if spans:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfin.llm.common import map_batches
+from tallyfin.llm.common import map_batches, pieces
 from tallyfin.llm.near_duplicates import mixed
 from tallyfin.session import cut_lineage
 
@@ -24,6 +24,8 @@ LEAST_SHARE = 1e-4
 # Labelled documents per language that the filters are learned from, about.
 SAMPLE_DOCS = 2000
 PROBES = 3
+# Bytes of a long text that are looked up together; the counts of all stretches are summed.
+STRETCH_BYTES = 1 << 17
 UNKNOWN = "und"
 
 
@@ -70,13 +72,16 @@ class LanguageFilters:
 
     def predict(self, text: bytes) -> tuple[str, float]:
         """The language and its share of all languages' corrected counts."""
-        packed = grams(text)
-        places = self._places(packed)
-        masks = self.slots[places[0]]
-        for at in places[1:]:
-            masks = masks & self.slots[at]
-        counts = (self._counts(masks) - self.false_rate * len(packed)) / (1 - self.false_rate)
-        counts = np.maximum(counts, 0)
+        found, total = np.zeros(len(self.languages)), 0
+        for at in range(0, len(text), STRETCH_BYTES):
+            packed = grams(text[at : at + STRETCH_BYTES])
+            places = self._places(packed)
+            masks = self.slots[places[0]]
+            for place in places[1:]:
+                masks = masks & self.slots[place]
+            found += self._counts(masks)
+            total += len(packed)
+        counts = np.maximum((found - self.false_rate * total) / (1 - self.false_rate), 0)
         best = int(np.argmax(counts))
         total = float(counts.sum())
         return self.languages[best], float(counts[best]) / total if total else 0.0
@@ -128,7 +133,7 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     def predict(batches):
         known = shared.value
-        for batch in batches:
+        for batch in pieces(batches):
             texts = batch.column("_letters").to_pylist()
             answers = [
                 known.predict(x) if x and x.strip() and known.languages else (UNKNOWN, 0.0) for x in texts

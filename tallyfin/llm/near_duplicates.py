@@ -36,7 +36,7 @@ class WordHashes(dict):
     """64-bit hashes of words; forgets them when it has grown large."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -135,9 +135,9 @@ def near_duplicates(
     read. Group members are compared in blocks of bounded size, and no link is dropped.
     """
     n_bands = bands_for(percent)
+    hashes = WordHashes()
 
     def describe(batch: pa.RecordBatch) -> dict[str, list]:
-        hashes = WordHashes()
         out: dict[str, list] = {"n_shingles": [], "set_key": [], "bands": []}
         band = np.arange(n_bands, dtype=np.uint64)
         for text in batch.column("text").to_pylist():
