@@ -10,12 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfin.operators import accounting, checks, lookups, merge, overrides, policy, reports, templates, updates
+from tallyfin.operators import (
+    accounting, checks, lookups, merge, overrides, policy, reports, returns, templates, updates,
+)
 from tallyfin.plans import compile as compile_plan
 from tallyfin.plans import exports as export_plan
-from tallyfin.plans import imports, reporting
+from tallyfin.plans import imports, reporting, requests
 from tallyfin.plans import templates as template_plan
-from tallyfin.sources import sheets, sinks
+from tallyfin.sources import lookup_files, sheets, sinks, workbooks
 from tallyfin.session import cut_lineage, output_dir
 from tallyfin.streaming import ingest as stream_jobs
 from tallyfin.sources.tables import load
@@ -540,3 +542,59 @@ def sheet_grid_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the side workbooks' sheets, by row and column."""
     books = spark.read.parquet(f"{data_dir}/workbooks.parquet").select("workbook_id", F.explode("sheets").alias("_s"))
     return sheets.scan_sheets(books.select(F.col("workbook_id").alias("workbook"), "_s.sheet", "_s.content"))
+
+
+# ---- requests, workbooks and lookup files -----------------------------------------------
+def er_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Miss between forecast and outcome ER per unit and group, split into catch and abundance."""
+    t = load(spark, data_dir)
+    summary, groups = _plain(t)
+    return reports.er_change_causes(groups, summary, reports.report_run_pairs(t.species_runs))
+
+
+def outstanding_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inputs that owners have not returned yet, per outcome run (missing keys are written)."""
+    t = load(spark, data_dir)
+    files, rows = returns.readable_returns(t)
+    due = cut_lineage(returns.due_keys(t))
+    folder = sinks.version_folder(spark, "outstanding_returns")
+    missing = returns.missing_keys(due, files, rows)
+    missing = sinks.read_back(spark, sinks.write_parquet(missing, f"{folder}/missing"), missing)
+    return returns.outstanding_returns(due, missing, files)
+
+
+def workbook_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Override values in raw side workbooks (unreadable cells are written with their address)."""
+    cells = cut_lineage(workbooks.referenced_cells(load(spark, data_dir).workbooks))
+    folder = sinks.version_folder(spark, "workbook_overrides")
+    sinks.write_parquet(cells.filter("value IS NULL"), f"{folder}/unreadable")
+    return cells.select(*workbooks.WORKBOOK_OVERRIDE_COLUMNS)
+
+
+def load_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load lookup files whose key columns identify their lines; write the others to quarantine."""
+    files = load(spark, data_dir).lookup_files
+    split = cut_lineage(lookup_files.split_files(files))
+    repeated = cut_lineage(lookup_files.repeated_keys(split))
+    status = cut_lineage(lookup_files.lookup_file_status(split, repeated))
+    folder = sinks.version_folder(spark, "load_lookup_files")
+    loaded = split.join(status.filter("status = 'loaded'"), "file_id", "left_semi")
+    lookup_files.table_texts(loaded).write.partitionBy("file_id").text(f"{folder}/tables")
+    refused = files.join(status.filter("status != 'loaded'").select("file_id", "status"), "file_id")
+    sinks.write_parquet(refused, f"{folder}/quarantine")
+    sinks.write_parquet(repeated, f"{folder}/repeated_keys")
+    return status
+
+
+def requested_matrix_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ER matrices of the runs that export requests name, from either model database."""
+    return requests.requested_matrix_exports(
+        load(spark, data_dir), sinks.version_folder(spark, "requested_matrix_exports")
+    )
+
+
+def requested_annual_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compliance reports on request: caps and rates per country, forecast beside outcome."""
+    return requests.requested_annual_reports(
+        load(spark, data_dir), sinks.version_folder(spark, "requested_annual_reports")
+    )

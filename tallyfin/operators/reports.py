@@ -457,3 +457,32 @@ def mortality_quality_profile(
         "unknown_fishery_rows",
         "unmapped_rows",
     )
+
+
+# ---- causes of a missed forecast ----------------------------------------------------------
+def er_change_causes(group_rates: DataFrame, summary: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each group's part in the miss between a unit's forecast and outcome ER.
+
+    catch_effect is the change had abundance been as forecast; abundance_effect is the rest.
+    Over a unit's groups the changes add up to the unit's. Units need a cohort in both runs.
+    """
+    known = summary.filter("cohort > 0").select("run_id", "unit_id", "cohort")
+    cohorts = _side(known, pairs, "pre_run_id", "pre_", ["cohort"]).join(
+        _side(known, pairs, "post_run_id", "post_", ["cohort"]), ["run_year", "unit_id"]
+    )
+
+    def deaths(run_col: str, name: str) -> DataFrame:
+        p = pairs.select("run_year", F.col(run_col).alias("run_id"))
+        return group_rates.join(p, "run_id").select("run_year", "unit_id", "group_id", F.col("mortality").alias(name))
+
+    both = deaths("pre_run_id", "_pre").join(deaths("post_run_id", "_post"), ["run_year", "unit_id", "group_id"], "full")
+    before, after = F.coalesce("_pre", F.lit(0.0)), F.coalesce("_post", F.lit(0.0))
+    return (
+        both.join(cohorts, ["run_year", "unit_id"])
+        .withColumn("pre_er", before / F.col("pre_cohort"))
+        .withColumn("post_er", after / F.col("post_cohort"))
+        .withColumn("er_change", F.col("post_er") - F.col("pre_er"))
+        .withColumn("catch_effect", (after - before) / F.col("pre_cohort"))
+        .withColumn("abundance_effect", F.col("er_change") - F.col("catch_effect"))
+        .select("run_year", "unit_id", "group_id", "pre_er", "post_er", "er_change", "catch_effect", "abundance_effect")
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DoubleType,
     IntegerType,
@@ -73,6 +74,25 @@ TABLES: dict[str, StructType] = {
         ("cell_col", I), ("value", S), ("comment", S),
     ),
     "submissions": _schema(("file_name", S), ("received_at", TimestampType()), ("content", S)),
+    # Results of a second model database; rows without fishery_id are escapement.
+    "second_results": _schema(
+        ("run_id", L), ("species", S), ("run_year", I), ("run_name", S), ("fishery_id", L), ("stock_id", L),
+        ("time_step", I), ("age", I), *[(p, D) for p in MORTALITY_PARTS], ("escapement", D),
+    ),
+    "requests": _schema(
+        ("request_id", L), ("kind", S), ("requested_year", I), ("pre_source", S), ("pre_run_name", S),
+        ("pre_workbook_id", L), ("post_source", S), ("post_run_name", S), ("post_workbook_id", L),
+        ("merge_units", B), ("source", S), ("run_names", ArrayType(S)), ("file_name", S), ("check_catch", B),
+        ("check_mark_info", B), ("check_flags", B), ("check_fisheries", B), ("check_stocks", B),
+        ("run_id", L), ("stock_id", L),
+    ),
+    "workbooks": _schema(
+        ("workbook_id", L), ("file_name", S), ("sheets", ArrayType(_schema(("sheet", S), ("content", S)))),
+        ("refs", ArrayType(_schema(
+            ("stock_id", L), ("fishery_id", L), ("sheet", S), ("cell_row", I), ("cell_col", I), ("comment", S),
+        ))),
+    ),
+    "lookup_files": _schema(("file_id", L), ("file_name", S), ("key_columns", ArrayType(S)), ("content", S)),
 }
 
 # Findings of every data-quality check share this shape.

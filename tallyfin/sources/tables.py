@@ -36,7 +36,7 @@ class ModelTables:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, species: str = COHO, replaced: dict[str, str] | None = None
+        self, spark: SparkSession, folder: str, species: str = COHO, replaced: dict[str, str | DataFrame] | None = None
     ):
         self.spark = spark
         self.folder = folder
@@ -44,12 +44,14 @@ class ModelTables:
         self.replaced = dict(replaced or {})
 
     def table(self, name: str) -> DataFrame:
+        if isinstance(self.replaced.get(name), DataFrame):
+            return self.replaced[name]
         if name in self.replaced:
             return self.spark.read.schema(TABLES[name]).parquet(self.replaced[name])
         return read_table(self.spark, self.folder, name)
 
-    def with_tables(self, replaced: dict[str, str]) -> ModelTables:
-        """The same table set with some tables read from other paths (e.g. newer snapshots)."""
+    def with_tables(self, replaced: dict[str, str | DataFrame]) -> ModelTables:
+        """The same table set with some tables read from other paths (e.g. newer snapshots) or given."""
         return ModelTables(self.spark, self.folder, self.species, {**self.replaced, **replaced})
 
     def __getattr__(self, name: str) -> DataFrame:
