@@ -15,7 +15,7 @@ from tallyfin.operators import (
 )
 from tallyfin.plans import compile as compile_plan
 from tallyfin.plans import exports as export_plan
-from tallyfin.plans import imports, reporting, requests
+from tallyfin.plans import import_requests, imports, reporting, requests
 from tallyfin.plans import templates as template_plan
 from tallyfin.sources import lookup_files, sheets, sinks, workbooks
 from tallyfin.session import cut_lineage, output_dir
@@ -598,3 +598,10 @@ def requested_annual_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.requested_annual_reports(
         load(spark, data_dir), sinks.version_folder(spark, "requested_annual_reports")
     )
+
+
+def import_requested_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the requested data-entry files, each with its own checks, as new snapshots."""
+    return import_requests.import_requested_files(
+        load(spark, data_dir), sinks.version_folder(spark, "import_requested_files")
+    )

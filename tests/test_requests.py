@@ -144,3 +144,32 @@ def test_bad_report_requests_are_rejected_with_a_reason(spark, two_databases):
     assert {r["request_id"]: r["reason"] for r in asked.collect()} == {
         7: "only one workbook", 8: "unusable workbook", 9: "other year", 10: "no single run of that name",
     }
+
+
+def test_requests_choose_their_checks_and_the_last_one_wins(spark):
+    head = "person name=ALL\nfram run name=r\nfram run id=2\nfram db name=d\n----\n"
+    lines = "fram.fishery.id,fram.time.step,fishery.flag,nonselective.catch\n"
+    folder = write_tables(
+        spark, runs=[run(2, 2020, "outcome", "r")],
+        base_rates=[dict(base_period_id=1, stock_id=4, fishery_id=1, time_step=s, age=3, exploitation_rate=0.1) for s in (1, 2)],
+        fisheries=[dict(fishery_id=1, species="COHO", fishery_name="f", owner="CD")],
+        fishery_scalers=[dict(run_id=2, fishery_id=1, time_step=s, fishery_flag=2, quota=0.0) for s in (1, 2)],
+        submissions=[
+            dict(file_name="whole", received_at=dt.datetime(2020, 1, 2), content=head + lines + "1,1,2,5\n1,2,2,6\n"),
+            dict(file_name="part", received_at=dt.datetime(2020, 1, 1), content=head + lines + "1,1,2,7\n"),
+            dict(file_name="bad", received_at=dt.datetime(2020, 1, 1), content="unreadable"),
+        ],
+        requests=[
+            dict(request_id=1, kind="import", file_name="whole"), dict(request_id=2, kind="import", file_name="part"),
+            dict(request_id=3, kind="import", file_name="part", check_fisheries=False),
+            dict(request_id=4, kind="import", file_name="bad"), dict(request_id=5, kind="import", file_name="absent"),
+        ],
+    )
+    got = {r["request_id"]: tuple(r)[2:] for r in jobs.import_requested_files(spark, folder).collect()}
+    assert got == {
+        1: ("accepted", None, 1), 2: ("rejected", "fishery_coverage", 0), 3: ("accepted", None, 1),
+        4: ("rejected", "parse_submissions", 0), 5: ("unknown_file", None, 0),
+    }
+    (made,) = glob.glob(f"{spark.conf.get('tallyfin.output.dir')}/import_requested_files/*")
+    stored = spark.read.parquet(f"{made}/fishery_scalers").collect()
+    assert {r["time_step"]: r["quota"] for r in stored} == {1: 7.0, 2: 6.0}
