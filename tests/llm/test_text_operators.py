@@ -118,6 +118,21 @@ def test_repeated_passages_and_chunks_keep_the_first_place(spark):
     assert len(left[4]) == len(texts[4]) - sum(x.length for x in chunks)
 
 
+def test_short_lines_and_short_sentences_of_repeated_passages_are_found(spark):
+    rng = random.Random(10)
+    long = [" ".join(words(rng, 9)) + "." for _ in range(3)]
+    passage = f"{long[0]} Short one. {long[1]} So it ends."
+    texts = [
+        "All rights reserved.\nFour words here. And five words after that.\n" + passage,
+        "four words  here. And five words after that.\nOnly here.\nAll rights reserved.",
+        f"Put in front. {passage} Put behind.", "今日は天気がいいです。", "前の文。今日は天気がいいです。", "No. " * 10,
+    ]
+    left = {x.doc_id: x.text for x in passage_dedup.without_repeated_passages(frame(spark, texts)).collect()}
+    assert left == {
+        0: texts[0], 1: "\nOnly here.\n", 2: "Put in front. Put behind.", 3: texts[3], 4: "前の文。", 5: texts[5],
+    }
+
+
 def test_chunks_cover_the_text():
     text = "\n".join(str(k) for k in range(200)) + "\n\n"
     chunks = line_chunks.chunks_of(text)
