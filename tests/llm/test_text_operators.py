@@ -133,6 +133,23 @@ def test_short_lines_and_short_sentences_of_repeated_passages_are_found(spark):
     }
 
 
+def test_repeated_lines_are_found_whole_in_passages_of_any_length(spark):
+    rng = random.Random(11)
+    fresh = lambda count: [" ".join(words(rng, 6, 10**9)) for _ in range(count)]
+    texts, expected = [], {}
+    for length in (2, 3, 4, 6, 20) * 4:
+        shared, before, after = fresh(length), fresh(rng.randrange(1, 5)), fresh(rng.randrange(1, 5))
+        texts.append("\n".join([*fresh(3), *shared, *fresh(2)]))
+        expected[len(texts)] = (length, "\n".join([*before, *after]))
+        texts.append("\n".join([*before, *shared, *after]))
+    docs = frame(spark, texts)
+    found = line_chunks.repeated_chunks(docs).collect()
+    assert {x.doc_id: x.n_lines for x in found} == {k: n for k, (n, _) in expected.items()}
+    assert all(x.first_doc_id == x.doc_id - 1 for x in found) and len(found) == len(expected)
+    left = {x.doc_id: x.text for x in line_chunks.without_repeated_chunks(docs).collect()}
+    assert left == {k: expected[k][1] if k in expected else text for k, text in enumerate(texts)}
+
+
 def test_chunks_cover_the_text():
     text = "\n".join(str(k) for k in range(200)) + "\n\n"
     chunks = line_chunks.chunks_of(text)
