@@ -150,6 +150,13 @@ def test_repeated_lines_are_found_whole_in_passages_of_any_length(spark):
     assert left == {k: expected[k][1] if k in expected else text for k, text in enumerate(texts)}
 
 
+def test_copies_of_documents_leave_no_fragment(spark):
+    rng = random.Random(13)
+    texts = ["\n".join(" ".join(words(rng, 6, 10**9)) for _ in range(2 + k % 9)) for k in range(40)]
+    left = line_chunks.without_repeated_chunks(frame(spark, texts + texts)).collect()
+    assert {x.doc_id: x.text for x in left} == dict(enumerate(texts))
+
+
 def test_chunks_cover_the_text():
     text = "\n".join(str(k) for k in range(200)) + "\n\n"
     chunks = line_chunks.chunks_of(text)
