@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfin.llm.common import likely_in, map_batches
+from tallyfin.llm.common import likely_in, map_batches, text_key
 from tallyfin.llm.components import components
 from tallyfin.session import cut_lineage
 
@@ -130,10 +130,16 @@ def near_duplicates(
     ``component_id`` is the smallest doc_id reachable over links, the document's own included;
     ``kept`` marks the document with that id. Documents with equal sets are one class from the
     start, so copies are never paired. A null or blank text has no shingles, stays alone and is
-    kept. Rows that repeat a doc_id take part each with its own text. Null ids come after all
-    others and are kept only if nothing in their component has an id. Only doc_id and text are
-    read. Group members are compared in blocks of bounded size, and no link is dropped.
+    kept. Rows that repeat a doc_id take part each with its own text, and one text of a component
+    is kept. Null ids come after all others and are kept only if nothing in their component has
+    an id. Only doc_id and text are read. Group members are compared in blocks of bounded size,
+    and no link is dropped.
     """
+    return _grouped(docs, shingle_words, percent, block_shingles).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, percent: int, block_shingles: int) -> DataFrame:
+    """The rows of ``near_duplicates`` with their text_key."""
     n_bands = bands_for(percent)
     hashes = WordHashes()
 
@@ -174,28 +180,41 @@ def near_duplicates(
     groups = components(candidates)
     links = _confirmed(source, classes.drop("bands"), groups, shingle_words, percent, block_shingles)
     found = components(links)
-    members = classes.select("node", "set_key", "doc_id").join(found, "node", "left").withColumn(
+    members = classes.select("node", "set_key", rank.alias("at")).join(found, "node", "left").withColumn(
         "root", F.coalesce("root", "node")
     )
-    first = members.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    by_set = cut_lineage(members.join(first, "root").select("set_key", "component_id"))
-    some = rows.filter("set_key IS NOT NULL").join(by_set, "set_key").select("doc_id", "n_shingles", "component_id")
-    none = rows.filter("set_key IS NULL").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return some.union(none).withColumn("kept", _same(F.col("doc_id"), F.col("component_id")))
+    first = members.groupBy("root").agg(F.min("at").alias("first"))
+    by_set = cut_lineage(members.drop("at").join(first, "root").select("set_key", "first.doc_id", "first.text_key").toDF(
+        "set_key", "component_id", "kept_key"
+    ))
+    some = rows.filter("set_key IS NOT NULL").join(by_set, "set_key").select(
+        "doc_id", "text_key", "n_shingles", "component_id",
+        (_same(F.col("doc_id"), F.col("component_id")) & (F.col("text_key") == F.col("kept_key"))).alias("kept"),
+    )
+    return some.union(rows.filter("set_key IS NULL").select(
+        "doc_id", "text_key", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True).alias("kept")
+    ))
 
 
 def without_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest id.
+    """``docs`` with one row of each group of near duplicates, the one with the smallest id.
 
-    Rows that repeat the kept document's id stay only if they are equal in text, and then once
-    each; texts without words are all kept.
+    Another text with a removed document's id stays, unless it is a duplicate itself. Texts
+    without words are all kept.
     """
     found = cut_lineage(
-        near_duplicates(docs, shingle_words, percent).filter("NOT kept").select(F.col("doc_id").alias("_id")).distinct()
+        _grouped(docs, shingle_words, percent, BLOCK_SHINGLES).filter("n_shingles > 0")
+        .groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+        .agg(F.first("kept").alias("_kept"), F.count("*").alias("_rows")).filter("NOT _kept OR _rows > 1")
     )
-    marked = likely_in(docs.withColumn("_id", F.col("doc_id").cast("long")), found, "_id").withColumnRenamed("_id", "_doc")
-    left = marked.filter("_likely").join(found, F.col("_doc") == F.col("_id"), "left_anti")
-    return left.union(marked.filter("NOT _likely")).select(docs.columns)
+    keyed = docs.withColumns({"_id": F.col("doc_id").cast("long"), "_key": text_key(F.col("text"))})
+    marked = likely_in(keyed, found, "_id", "_key").withColumnsRenamed({"_id": "_doc", "_key": "_text"})
+    same = _same(F.col("_doc"), F.col("_id")) & (F.col("_text") == F.col("_key"))
+    left = marked.filter("_likely").join(found, same, "left").filter("_kept IS NULL OR _kept")
+    # Of rows repeated in full one stays; the others here have a number of their own.
+    once = left.withColumn("_row", F.when(F.col("_kept").isNull(), F.monotonically_increasing_id()))
+    once = once.dropDuplicates(["_doc", "_text", "_row"])
+    return once.select(docs.columns).union(marked.filter("NOT _likely").select(docs.columns))
 
 
 def _confirmed(

@@ -61,6 +61,17 @@ def test_near_duplicates_match_brute_force(spark, block):
     assert all(x.kept == (x.doc_id == x.component_id) and x.n_shingles == len(sets[x.doc_id]) for x in found)
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rng = random.Random(12)
+    first, other, third = (" ".join(words(rng, 60)) for _ in range(3))
+    rows = [(1, first), (2, first + " more"), (2, other), (3, other), (None, third), (None, third + " more"), (4, "twice"),
+            (4, "twice"), (5, None), (None, " ")]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], DOCS)
+    left = [(x.doc_id, x.text) for x in near_duplicates.without_duplicates(docs).collect()]
+    assert len(left) == 6 and {(1, first), (2, other), (4, "twice"), (5, None), (None, " ")} < set(left)
+    assert sum((text or "").startswith(third) for _, text in left) == 1
+
+
 def test_sketch_estimates_similarity_and_fills_small_sets():
     rng = np.random.default_rng(1)
     items = rng.integers(0, 2**63, 1000).astype(np.uint64)
