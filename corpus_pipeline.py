@@ -18,8 +18,13 @@ from tallyfin.session import checkpoint_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose text has no letter to tell a language by."""
+    """Drop documents whose text has no letter or fits none of the languages that others are labelled with.
+
+    Without labels there is nothing to compare with, and every text with a letter stays.
+    """
     filters = language_id.learn(docs.filter(~language_id.held_out(F.col("doc_id"))))
+    if not filters.languages:
+        return docs.filter(F.trim(language_id.letters(F.col("text"))) != "")
     found = language_id.identify(docs, filters)
     return found.filter(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
 

@@ -24,6 +24,9 @@ LEAST_SHARE = 1e-4
 # Labelled documents per language that the filters are learned from, about.
 SAMPLE_DOCS = 2000
 PROBES = 3
+# A language fits a text if it has at least this share of the text's n-grams. Texts in a learned
+# language reach a quarter and more, texts in another language a few hundredths.
+LEAST_KNOWN = 0.1
 # Bytes of a long text that are looked up together; the counts of all stretches are summed.
 STRETCH_BYTES = 1 << 17
 UNKNOWN = "und"
@@ -71,7 +74,7 @@ class LanguageFilters:
         return np.array([np.count_nonzero(masks[:, k // 8] & (1 << k % 8)) for k in range(len(self.languages))])
 
     def predict(self, text: bytes) -> tuple[str, float]:
-        """The language and its share of all languages' corrected counts."""
+        """The language and its share of all languages' corrected counts; UNKNOWN and 0 if none fits."""
         found, total = np.zeros(len(self.languages)), 0
         for at in range(0, len(text), STRETCH_BYTES):
             packed = grams(text[at : at + STRETCH_BYTES])
@@ -83,8 +86,9 @@ class LanguageFilters:
             total += len(packed)
         counts = np.maximum((found - self.false_rate * total) / (1 - self.false_rate), 0)
         best = int(np.argmax(counts))
-        total = float(counts.sum())
-        return self.languages[best], float(counts[best]) / total if total else 0.0
+        if not counts[best] or counts[best] < LEAST_KNOWN * total:
+            return UNKNOWN, 0.0
+        return self.languages[best], float(counts[best] / counts.sum())
 
 
 def learn(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageFilters:
@@ -124,8 +128,8 @@ def learn(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageFilter
 def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Add lang_pred and score to ``docs`` (text), from the whole text alone.
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if no
-    language was learned. Columns of ``docs`` with those names are replaced.
+    A text that is null, has no letter or fits no learned language is ``und`` with score 0, as is
+    every text if no language was learned. Columns of ``docs`` with those names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
     docs = docs.drop("lang_pred", "score", "_letters").withColumn("_letters", letters(F.col("text")).cast("binary"))

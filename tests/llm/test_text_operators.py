@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tallyfin.llm import (
     chat_format, decontamination, language_id, line_chunks, mixing, near_duplicates, page_text, passage_dedup,
     token_counts, vector_search,
@@ -245,6 +246,17 @@ def test_languages_of_held_out_documents(spark):
     assert found.count() == docs.count() and not found.filter("score < 0 OR score > 1").count()
 
 
+def test_texts_in_no_learned_language_are_dropped(spark):
+    texts = ["the rain falls on the hills and the river rises in the night", "12 %", None] + [
+        "the river rises and the rain falls on the hills in the night"] * 20
+    foreign = ["Ходят слухи, что завтра будет дождь", "xqzj kkwv zzpq vvbx"]
+    docs = frame(spark, texts + foreign).withColumn("lang", F.when(F.col("doc_id") < len(texts), F.col("lang")))
+    kept = lambda found: {x.doc_id for x in corpus_pipeline.keep_known_languages(spark, found, "").collect()}
+    letters = set(range(len(texts + foreign))) - {1, 2}
+    assert kept(docs) == letters - {len(texts), len(texts) + 1}
+    assert kept(docs.withColumn("lang", F.lit(None).cast("string"))) == letters
+
+
 def test_histogram_answers_every_limit(spark):
     texts = [None, "", "one", "two words", "two words"] + ["many more words " * k for k in range(1, 60)] + ["long " * 9000]
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
