@@ -27,6 +27,8 @@ BLOCKS = frozenset(
 )
 # Elements whose text is never shown, or is not text.
 HIDDEN = frozenset("head title script style template noscript textarea iframe svg math object".split())
+# Elements that can stand in a head; any other one, or text, ends it where its end tag is left out.
+IN_HEAD = frozenset("html head title base basefont bgsound link meta script style template noscript noframes".split())
 # Elements whose content is raw text up to their end tag.
 RAW = frozenset("script style title textarea iframe".split())
 # Open elements that end where one of these starts.
@@ -73,6 +75,8 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
             text.clear()
 
     def add(part: str) -> None:
+        if hidden == ["head"] and part.strip():
+            hidden.clear()
         if part and not hidden:
             text.append(part)
             size = len(part.strip())
@@ -85,6 +89,8 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, str]]]:
         ends, tag, rest = found[1] or found[4], (found[2] or found[5] or "").lower(), found[3] or found[6] or ""
         if not tag:
             continue
+        if hidden == ["head"] and not ends and tag not in IN_HEAD:
+            hidden.clear()
         if tag in HIDDEN:
             if ends:
                 if tag in hidden:

@@ -280,3 +280,9 @@ def test_main_text_of_pages(spark):
     found = [x.text for x in page_text.main_texts(pages).orderBy("page_id").collect()]
     assert found[0] == f"Head & tail\nFirst boldly said.\n{body}"
     assert found[1] == found[2] == ""
+
+
+@pytest.mark.parametrize("start", ["<p>Plain", "Plain", "<b>Plain</b>"])
+def test_head_ends_where_its_end_tag_is_left_out(start):
+    page = f"<html><head><meta charset=utf-8><title>t</title>\n<style>p {{}}</style>\n{start} text.<p>More."
+    assert "".join(text for _, text in page_text.parse(page)[1]).split() == ["Plain", "text.More."]
