@@ -8,15 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfin.llm.common import read_table
 from tallyfin.llm.decontamination import contamination_report
+from tallyfin.llm.fill_in_middle import fill_in_middle_report
 from tallyfin.llm.language_id import language_report
 from tallyfin.llm.line_chunks import repeated_chunks
 from tallyfin.llm.mixing import mix_report
 from tallyfin.llm.near_duplicates import near_duplicates
 from tallyfin.llm.page_text import main_texts
 from tallyfin.llm.passage_dedup import repeated_passages
+from tallyfin.llm.source_divergence import source_divergence
 from tallyfin.llm.token_counts import length_histogram, token_lengths
+from tallyfin.llm.url_filters import judge_urls
 from tallyfin.llm.vector_search import nearest
 
+# (verdict, host, path) of the urls whose verdict is settled.
+URL_RULES = [
+    ("allow", "com", "/"), ("block", "example.com", "/en/"), ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"), ("block", "net", "/fr/"),
+]
+
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
@@ -66,3 +75,18 @@ def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return length_histogram(token_lengths(read_table(spark, data_dir, "documents"), ranks))
+
+
+def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What sets the sources of each language apart: other sources and their own terms."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the url of each page is allowed, by URL_RULES or by what its site's pages are like."""
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def fill_in_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut in three with its middle moved to the end, as digests."""
+    return fill_in_middle_report(read_table(spark, data_dir, "documents"))
