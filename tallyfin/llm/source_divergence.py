@@ -28,8 +28,11 @@ from tallyfin.session import cut_lineage
 SHARD_TERMS = 16_384
 # Terms whose hashes are broadcast at a time; more are counted in further passes.
 BLOCK_TERMS = 2_000_000
-# Entries that a task counts before it hands them on.
+# Terms that a task counts in a first pass, and slots that it fills in a second one, before it hands them on.
 MOST_COUNTED = 2_000_000
+MOST_SLOTS = 8_000_000
+# Terms of a language whose slots a task remembers.
+MOST_KNOWN = 300_000
 # Displacements tried together while a perfect hash is built.
 SHIFTS_AT_ONCE = 128
 # Sources that one task compares with each other, or with as many others.
@@ -134,6 +137,8 @@ def perfect_hashes(terms: DataFrame, shard_terms: int) -> DataFrame:
     """(lang, shard, shards, size, function, terms): perfect hashes over the rows (lang, term) of ``terms``."""
     shards = terms.groupBy("lang").agg(F.ceil(F.count("*") / shard_terms).cast("int").alias("shards"))
     placed = terms.join(shards, "lang").withColumn("shard", F.pmod(F.xxhash64("term"), "shards").cast("int"))
+    # Dealt anew, as the join may leave all terms of a language in one task.
+    placed = placed.repartition("lang", "shard")
 
     def build(frame: pd.DataFrame) -> pd.DataFrame:
         function = PerfectHash(frame["term"].tolist())
@@ -148,14 +153,42 @@ def perfect_hashes(terms: DataFrame, shard_terms: int) -> DataFrame:
     )
 
 
-def _blocks(hashes: DataFrame, block_terms: int) -> Iterator[dict[tuple[str, int], tuple[int, bytes]]]:
-    """Perfect hashes by (lang, shard), as many at a time as hold ``block_terms`` terms."""
+class LanguageTerms(dict):
+    """The slots of a language's terms in its perfect hashes, numbered through; -1 for other terms.
+
+    Remembers the terms that it was asked for and forgets them when there are many.
+    """
+
+    def __init__(self, functions: dict[int, PerfectHash], shards: int) -> None:
+        super().__init__()
+        self.shards, self.at = shards, sorted(functions)
+        self.functions = [functions[k] for k in self.at]
+        self.starts = np.cumsum([0, *(x.size for x in self.functions)])
+
+    def slots(self, terms: list[bytes]) -> np.ndarray:
+        new = set(terms).difference(self)
+        if len(self) + len(new) > MOST_KNOWN:
+            self.clear()
+            new = set(terms)
+        by_shard = defaultdict(list)
+        for term in new:
+            by_shard[shard_of(term, self.shards) if self.shards > 1 else 0].append(term)
+        self.update(dict.fromkeys(new, -1))
+        for shard, start, function in zip(self.at, self.starts, self.functions):
+            if own := by_shard.get(shard):
+                found = function.slots(own)
+                self.update(zip(own, np.where(found < 0, -1, found + start).tolist(), strict=True))
+        return np.fromiter(map(self.__getitem__, terms), np.int64, len(terms))
+
+
+def _blocks(hashes: DataFrame, block_terms: int) -> Iterator[dict[str, tuple[int, dict[int, bytes]]]]:
+    """Per language the number of its perfect hashes and some of them, with ``block_terms`` terms at a time."""
     block, size = {}, 0
     for row in hashes.select("lang", "shard", "shards", "size", "function").toLocalIterator():
         if block and size + row["size"] > block_terms:
             yield block
             block, size = {}, 0
-        block[row["lang"], row["shard"]] = row["shards"], bytes(row["function"])
+        block.setdefault(row["lang"], (row["shards"], {}))[1][row["shard"]] = bytes(row["function"])
         size += row["size"]
     if block:
         yield block
@@ -164,54 +197,51 @@ def _blocks(hashes: DataFrame, block_terms: int) -> Iterator[dict[tuple[str, int
 def term_counts(texts: DataFrame, hashes: DataFrame, block_terms: int) -> DataFrame:
     """(lang, source, shard, slot, count): occurrences of each hashed term, where there are any."""
     schema = "lang string, source string, shard int, slots array<int>, counts array<long>"
-    found = None
+    found = texts.sparkSession.createDataFrame([], schema)
     for block in _blocks(hashes, block_terms):
         shared = texts.sparkSession.sparkContext.broadcast(block)
 
         def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            functions = {key: pickle.loads(function) for key, (_, function) in shared.value.items()}
-            shards = {lang: n for (lang, _), (n, _) in shared.value.items()}
-            dense: dict[tuple[str, str, int], np.ndarray] = {}
+            known = {
+                lang: LanguageTerms({k: pickle.loads(x) for k, x in functions.items()}, shards)
+                for lang, (shards, functions) in shared.value.items()
+            }
+            # Occurrences by slot, with those of other terms last.
+            dense: dict[tuple[str, str], np.ndarray] = {}
 
             def counted() -> Iterator[pa.RecordBatch]:
-                for (lang, source, shard), slots in dense.items():
-                    at = np.flatnonzero(slots)
-                    columns = [[lang], [source], pa.array([shard], pa.int32()), pa.array([at], pa.list_(pa.int32())),
-                               pa.array([slots[at]], pa.list_(pa.int64()))]
-                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["lang", "source", "shard", "slots", "counts"])
+                for (lang, source), slots in dense.items():
+                    parts = [np.flatnonzero(x) for x in np.split(slots, known[lang].starts[1:])[:-1]]
+                    counts = [slots[start + at] for start, at in zip(known[lang].starts, parts)]
+                    columns = [
+                        pa.repeat(lang, len(parts)), pa.repeat(source, len(parts)), pa.array(known[lang].at, pa.int32()),
+                        pa.array(parts, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int64())),
+                    ]
+                    yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "shard", "slots", "counts"])
                 dense.clear()
 
             for batch in pieces(batches):
-                groups: dict[tuple[str, str], Counter] = defaultdict(Counter)
+                groups: dict[tuple[str, str], list[bytes]] = defaultdict(list)
                 for lang, source, text in zip(*(batch.column(k).to_pylist() for k in ("lang", "source", "text")), strict=True):
-                    if lang in shards:
-                        groups[lang, source].update(terms_of(text))
-                for (lang, source), own in groups.items():
-                    by_shard = defaultdict(list)
-                    for term in own:
-                        by_shard[shard_of(term, shards[lang])].append(term)
-                    for shard, terms in by_shard.items():
-                        if (function := functions.get((lang, shard))) is None:
-                            continue
-                        slots = dense.setdefault((lang, source, shard), np.zeros(function.size, np.int64))
-                        at = function.slots(terms)
-                        slots[at[at >= 0]] += np.array([own[x] for x in terms])[at >= 0]
-                if sum(map(len, dense.values())) > MOST_COUNTED:
+                    if lang in known:
+                        groups[lang, source] += terms_of(text)
+                for (lang, source), terms in groups.items():
+                    if (lang, source) not in dense:
+                        dense[lang, source] = np.zeros(known[lang].starts[-1] + 1, np.int64)
+                    np.add.at(dense[lang, source], known[lang].slots(terms), 1)
+                if sum(map(len, dense.values())) > MOST_SLOTS:
                     yield from counted()
             yield from counted()
 
-        part = texts.mapInArrow(count, schema)
-        found = part if found is None else found.union(part)
-    if found is None:
-        found = texts.sparkSession.createDataFrame([], schema)
+        found = found.union(texts.mapInArrow(count, schema))
     slots = found.select("lang", "source", "shard", F.inline(F.arrays_zip("slots", "counts")).alias("slot", "count"))
     return slots.groupBy("lang", "source", "shard", "slot").agg(F.sum("count").alias("count"))
 
 
-def _share(count: str) -> Column:
+def _share(count: str, total: str = "total") -> Column:
     """Smoothed share of ``count`` in ``total`` over ``kept`` terms, in billionths, rounded down, plus one."""
     scaled = f"CAST({SHARE_UNIT} AS DECIMAL(10,0)) * CAST({count} + 2 AS DECIMAL(20,0))"
-    return F.expr(f"1 + CASE WHEN kept > 0 THEN {scaled} div CAST(total + 2 * kept AS DECIMAL(20,0)) ELSE 0 END")
+    return F.expr(f"1 + CASE WHEN kept > 0 THEN {scaled} div CAST({total} + 2 * kept AS DECIMAL(20,0)) ELSE 0 END")
 
 
 def _pair_divergences(frame: pd.DataFrame) -> pd.DataFrame:
@@ -269,30 +299,31 @@ def source_divergence(
         .join(kept, "lang", "left").fillna(0, ["total", "kept"])
     )
     by_lang = groups.groupBy("lang").agg(
-        F.sum("total").alias("total"), F.first("kept").alias("kept"), F.ceil(F.count("*") / block_sources).alias("blocks")
+        F.sum("total").alias("lang_total"), F.ceil(F.count("*") / block_sources).alias("blocks")
     )
+    groups = cut_lineage(groups.join(by_lang, "lang"))
 
     shares = counts.join(groups, ["lang", "source"]).withColumn("share", _share("count"))
     # One more row per source and perfect hash, so that sources without any of its terms take part.
     absent = groups.join(hashes.select("lang", "shard", "size"), "lang", "left").select(
         "lang", "source", F.coalesce("shard", F.lit(0)).alias("shard"), F.lit(-1).alias("slot"),
-        _share("0").alias("share"), F.coalesce("size", F.lit(0)).alias("size"),
+        _share("0").alias("share"), F.coalesce("size", F.lit(0)).alias("size"), "blocks",
     )
-    own = F.pmod(F.xxhash64("source"), "blocks")
-    rows = shares.select("lang", "source", "shard", "slot", "share", F.lit(0).alias("size")).union(absent)
-    dealt = rows.join(by_lang.select("lang", "blocks"), "lang").withColumn("own", own).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    dealt = (
+        shares.select("lang", "source", "shard", "slot", "share", F.lit(0).alias("size"), "blocks").union(absent)
+        .withColumn("own", F.pmod(F.xxhash64("source"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
     )
-    dealt = dealt.withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
     pairs = dealt.groupBy("lang", "shard", "low", "high").applyInPandas(
         _pair_divergences, "lang string, source string, item string, value long"
     ).groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
     pairs = pairs.union(pairs.select("lang", F.col("item").alias("source"), F.col("source").alias("item"), "value"))
 
     names = hashes.select("lang", "shard", F.posexplode("terms").alias("slot", "item"))
-    whole = counts.groupBy("lang", "shard", "slot").agg(F.sum("count").alias("count")).join(by_lang, "lang").select(
-        "lang", "shard", "slot", _share("count").alias("usual")
-    ).join(names, ["lang", "shard", "slot"])
+    whole = shares.groupBy("lang", "shard", "slot").agg(
+        F.sum("count").alias("count"), F.first("lang_total").alias("lang_total"), F.first("kept").alias("kept")
+    ).select("lang", "shard", "slot", _share("count", "lang_total").alias("usual")).join(names, ["lang", "shard", "slot"])
     terms = shares.join(whole, ["lang", "shard", "slot"]).filter("share > usual").select(
         "lang", "source", F.col("item").cast("string").alias("item"),
         F.expr("(share - usual) * (share - usual) div (share + usual)").alias("value"),
