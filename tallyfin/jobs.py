@@ -514,6 +514,12 @@ def submission_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_jobs.submission_stream_ingest(spark, t, _state_folder(spark, "submission_stream_ingest", data_dir))
 
 
+def continuous_import(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submissions imported as they arrive: every change to the stored model inputs."""
+    t = load(spark, data_dir)
+    return stream_jobs.continuous_import(spark, t, _state_folder(spark, "continuous_import", data_dir))
+
+
 def mortality_stream_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group x unit mortality maintained from a stream of mortality rows."""
     t = load(spark, data_dir)

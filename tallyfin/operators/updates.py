@@ -36,12 +36,10 @@ def latest_changes(lines: DataFrame, key: list[str]) -> DataFrame:
     ).select(*key, F.col("_win.file_name").alias("file_name"), F.col("_win.line_no").alias("line_no"), "changes")
 
 
-def not_older(changes: DataFrame, applied: DataFrame, key: list[str]) -> DataFrame:
-    """``changes`` without those older than what ``applied`` (key, stamp, file_name) has for their key."""
-    old = applied.select(*[F.col(k).alias(f"_{k}") for k in key], F.struct("stamp", "file_name").alias("_applied"))
-    same = reduce(lambda x, y: x & y, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in key])
-    newer = F.col("_applied") > F.struct("stamp", "file_name")
-    return changes.join(old, same & newer, "left_anti")
+def newest_lines(lines: DataFrame, key: list[str]) -> DataFrame:
+    """The whole winning line per key: highest (stamp, file_name, line_no)."""
+    won = F.max_by(F.struct(*lines.columns), F.struct("stamp", "file_name", "line_no"))
+    return lines.groupBy(*[F.col(k).alias(f"_{k}") for k in key]).agg(won.alias("_line")).select("_line.*")
 
 
 def update_fishery_scalers(stored: DataFrame, changes: DataFrame) -> DataFrame:
@@ -161,6 +159,14 @@ def upsert_escapement_targets(stored: DataFrame, changes: DataFrame) -> DataFram
     )
 
 
+def next_stock_inputs(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The next stock_inputs table: upserted targets with recruit-scalar overwrites."""
+    scalars = update_recruit_scalars(stored, changes).select(*STOCK_KEY, "recruit_scalar")
+    return upsert_escapement_targets(stored, changes).join(scalars, STOCK_KEY, "left").select(
+        *STOCK_KEY, "recruit_scalar", "target_flag", "target_age_3", "target_age_4", "target_age_5", "comment"
+    )
+
+
 def delete_escapement_targets(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """Clear the stored targets of the listed (run_id, stock_id) keys; scalars stay."""
     k = keys.select(*STOCK_KEY).distinct().withColumn("_listed", F.lit(True))

@@ -1,28 +1,26 @@
-"""Validate returned submissions in bulk and apply the accepted ones as new table snapshots.
+"""Validate returned submissions in bulk and apply the accepted ones to the stored tables.
 
-All files are parsed in one pass; every check adds findings keyed by file; files with an
-error are rejected (and quarantined), the rest are reduced to one winning change per key
-(latest file stamp, then file name, then line) and applied with one join per stored table.
-Snapshots are written to a new version folder and published together by a manifest that is
-written last, so readers never see a partial import and earlier versions stay readable.
+Every check adds findings keyed by file; files with an error are rejected (and quarantined), the
+rest are reduced to one winning change per key (latest file stamp, then file name, then line) and
+applied with one join per stored table. An import reads only files that it hasn't checked yet and
+writes only the runs that they change. All tables of an import are published together.
 """
 
 from __future__ import annotations
 
 import hashlib
-import uuid
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfin.functions.columns import owner_key
 from tallyfin.operators import checks, lookups, updates
-from tallyfin.sources import sinks
+from tallyfin.schemas import TABLES
 from tallyfin.sources import submissions as subs
 from tallyfin.sources.tables import ModelTables
+from tallyfin.sources.versions import RunVersions
 from tallyfin.session import cut_lineage
 
 # What one submitted line changes.
@@ -31,14 +29,10 @@ CHANGE_KEY = ["run_id", "kind", "entity_id", "time_step"]
 
 @dataclass
 class SubmissionBatch:
-    """Parsed submissions of one folder of model tables, with every derived frame.
-
-    ``applied`` holds the stamps of changes that earlier imports made; older ones don't count.
-    """
+    """Parsed submissions of one folder of model tables, with every derived frame."""
 
     t: ModelTables
     files: DataFrame | None = None
-    applied: DataFrame | None = None
 
     @cached_property
     def layout(self) -> DataFrame:
@@ -107,7 +101,8 @@ class SubmissionBatch:
         t = self.t
         owners = t.species_fisheries.select("fishery_id", owner_key("owner").alias("owner")).filter("owner IS NOT NULL").distinct()
         return checks.fishery_coverage(
-            self._section_files("_fish"), self.fishery, lookups.legal_fishery_steps(t).distinct(), owners, t.fishery_names
+            self._section_files("_fish"), self.fishery,
+            lookups.legal_fisheries(t).select("run_id", "fishery_id", "time_step").distinct(), owners, t.fishery_names
         )
 
     def stock_coverage(self) -> DataFrame:
@@ -166,32 +161,23 @@ class SubmissionBatch:
         ok = self.status.filter(F.col("status") == "accepted").select("file_name")
         return rows.join(ok, "file_name", "left_semi")
 
+    def accepted_lines(self) -> tuple[DataFrame, DataFrame]:
+        """Cleaned fishery and stock lines of the accepted files."""
+        return self._accepted(self.fishery), self._accepted(self.stock)
+
     @cached_property
     def latest(self) -> DataFrame:
         """One winning line per (run, kind, entity, step) among accepted submissions."""
-        f = self._accepted(self.fishery).select(
+        fishery, stock = self.accepted_lines()
+        f = fishery.select(
             "run_id", F.lit("fishery").alias("kind"), F.col("fishery_id").alias("entity_id"), "time_step",
             "stamp", "file_name", "line_no",
         )
-        s = self._accepted(self.stock).select(
+        s = stock.select(
             "run_id", F.lit("stock").alias("kind"), F.col("stock_id").alias("entity_id"),
             F.lit(None).cast("int").alias("time_step"), "stamp", "file_name", "line_no",
         )
-        found = updates.latest_changes(f.unionByName(s), CHANGE_KEY)
-        if self.applied is not None:
-            found = updates.not_older(self._stamped(found), self.applied, CHANGE_KEY).drop("stamp")
-        return cut_lineage(found)
-
-    def _stamped(self, changes: DataFrame) -> DataFrame:
-        return changes.join(self.headers.select("file_name", "stamp"), "file_name")
-
-    def stamps(self) -> DataFrame:
-        """The newest stamp applied to each key, by this import or an earlier one."""
-        columns = [*CHANGE_KEY, "stamp", "file_name"]
-        own = self._stamped(self.latest).select(*columns)
-        both = own if self.applied is None else own.unionByName(self.applied.select(*columns))
-        newest = both.groupBy(*CHANGE_KEY).agg(F.max(F.struct("stamp", "file_name")).alias("_new"))
-        return newest.select(*CHANGE_KEY, "_new.stamp", "_new.file_name")
+        return cut_lineage(updates.latest_changes(f.unionByName(s), CHANGE_KEY))
 
     def fishery_changes(self) -> DataFrame:
         w = self.latest.filter(F.col("kind") == "fishery").select("file_name", "line_no")
@@ -222,13 +208,8 @@ class SubmissionBatch:
         )
 
     def next_stock_inputs(self) -> DataFrame:
-        """Next stock_inputs snapshot: upserted targets with recruit-scalar overwrites."""
-        targets = self.upserted_targets()
-        scalars = self.updated_recruit_scalars().select("run_id", "stock_id", F.col("recruit_scalar").alias("_rs"))
-        return targets.join(scalars, ["run_id", "stock_id"], "left").select(
-            "run_id", "stock_id", F.col("_rs").alias("recruit_scalar"), "target_flag",
-            "target_age_3", "target_age_4", "target_age_5", "comment",
-        )
+        """Next stock_inputs snapshot."""
+        return updates.next_stock_inputs(self.t.stock_inputs, self.stock_changes())
 
 
 def _fingerprint(frame: DataFrame) -> str:
@@ -239,115 +220,128 @@ def _fingerprint(frame: DataFrame) -> str:
     return f"{r['n']}:{r['h']}"
 
 
-def import_key(t: ModelTables) -> str:
-    """A key naming the files to import and the catalog tables that they are checked against."""
-    tables = [t.submissions.select("file_name", "content"), t.runs, t.stocks, t.fisheries, t.base_rates]
-    return hashlib.sha256("|".join(map(_fingerprint, tables)).encode()).hexdigest()[:24]
-
+def _digest(*parts: str) -> str:
+    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:24]
 
-class StagedWrites:
-    """Write-once stages of one import: a stage done before a stop is read, not redone.
 
-    Each stage writes to a fresh attempt folder; a marker naming that folder is written
-    only after the output is complete, so a stopped attempt is simply ignored on restart.
-    """
-
-    MARKER_SCHEMA = "path string"
-
-    def __init__(self, spark, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-
-    def done(self, name: str) -> str | None:
-        try:
-            reader = self.spark.read.schema(self.MARKER_SCHEMA).option("recursiveFileLookup", "true")
-            row = reader.parquet(f"{self.folder}/_done/{name}").first()
-        except AnalysisException:
-            return None
-        return None if row is None else row["path"]
-
-    def stage(self, name: str, build) -> DataFrame:
-        path = self.done(name)
-        if path is None:
-            df = build()
-            path = sinks.write_parquet(df, f"{self.folder}/{name}/{uuid.uuid4().hex}")
-            marker = self.spark.createDataFrame([(path,)], self.MARKER_SCHEMA)
-            sinks.write_parquet(marker.coalesce(1), f"{self.folder}/_done/{name}/{uuid.uuid4().hex}")
-        return self.spark.read.parquet(path)
-
-
-SNAPSHOT_TABLES = ("fishery_scalers", "non_retention", "stock_inputs")
-PUBLISHED_SCHEMA = (
-    "published_at timestamp, inputs string, key string, fishery_scalers string, non_retention string, "
-    "stock_inputs string, stamps string"
+STATUS = ["file_name", "run_id", "owner", "status", "errors", "warnings"]
+CHECKED = "file_name string, run_id bigint, owner string, status string, errors bigint, warnings bigint, text_key string, catalog string"
+# The winning lines of all imports, with what the updates need of them.
+FISHERY_LINES = (
+    "run_id bigint, fishery_id bigint, time_step int, fishery_flag int, nonselective_catch double, msf_catch double, "
+    "cnr_mortalities double, mark_release_rate double, mark_misid_rate double, unmark_misid_rate double, "
+    "mark_incidental_rate double, comment_cnr string, comment_catch string, stamp timestamp, file_name string, line_no int"
 )
+STOCK_LINES = (
+    "run_id bigint, stock_id bigint, escapement_flag int, target_escapement double, recruit_scalar double, "
+    "comment string, stamp timestamp, file_name string, line_no int"
+)
+LINES = {"fishery_lines": (FISHERY_LINES, updates.FISHERY_KEY), "stock_lines": (STOCK_LINES, updates.STOCK_KEY)}
+STORED = ("fishery_scalers", "non_retention", "stock_inputs")
 
 
-def _published(spark, state_folder: str) -> DataFrame:
-    """One row per import published in ``state_folder``."""
-    try:
-        return spark.read.schema(PUBLISHED_SCHEMA).option("recursiveFileLookup", "true").parquet(
-            f"{state_folder}/_published"
-        )
-    except AnalysisException:
-        return spark.createDataFrame([], PUBLISHED_SCHEMA)
+class Imports:
+    """Everything imported so far into the model tables ``t``, kept in ``folder``.
 
+    ``t`` stays as it is. The winning lines of all accepted files are kept by run, and a run that gets
+    new ones has its stored rows derived anew from the model's, so the order in which files are
+    imported doesn't matter. A file is known by its name and text and is checked again only when the
+    catalog of runs, stocks, fisheries and base rates has changed.
+    """
 
-def _last(published: DataFrame) -> Row | None:
-    return published.orderBy(F.col("published_at").desc(), F.col("key").desc()).first()
+    def __init__(self, t: ModelTables, folder: str):
+        self.t = t
+        self.versions = RunVersions(t.spark, folder)
 
+    @cached_property
+    def catalog(self) -> str:
+        t = self.t
+        return _digest(*map(_fingerprint, [t.runs, t.stocks, t.fisheries, t.base_rates]))
+
+    def checked(self) -> DataFrame:
+        """The status of every file checked against the current catalog."""
+        return self.versions.all_rows("checked", CHECKED).filter(F.col("catalog") == self.catalog)
+
+    def lines(self, name: str) -> DataFrame:
+        """Winning lines of all imports: 'fishery_lines' or 'stock_lines'."""
+        return self.versions.latest(name, LINES[name][0])
+
+    def stored(self, name: str) -> DataFrame:
+        """A stored table as it is now: imported runs as last published, all others from the model."""
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TABLES[name].fields)
+        changed = self.versions.latest(name, schema)
+        untouched = self.t.table(name).join(self.versions.runs_of(name), "run_id", "left_anti")
+        return untouched.unionByName(changed, allowMissingColumns=True)
+
+    def add(self, files: DataFrame) -> None:
+        """Check those of ``files`` that are new and apply the accepted ones.
+
+        After a stop, the same call resumes with the tables that were complete.
+        """
+        known = self.checked().select("file_name", "text_key")
+        new = cut_lineage(files.withColumn("text_key", F.sha2("content", 256)).join(known, ["file_name", "text_key"], "left_anti"))
+        if new.isEmpty():
+            return
+        v = self.versions
+        step = _digest(_fingerprint(new.select("file_name", "text_key")), self.catalog, v.last_step() or "first")
+        b = SubmissionBatch(self.t, files=new.drop("text_key"))
+        status = b.status.join(new.select("file_name", "text_key"), "file_name").withColumn("catalog", F.lit(self.catalog))
+        whole = {
+            "checked": lambda: status.select(*STATUS, "text_key", "catalog"),
+            "findings": lambda: b.findings,
+            "quarantine": lambda: new.drop("text_key").join(b.status.filter("status = 'rejected'"), "file_name", "left_semi"),
+        }
+        fishery, stock = b.accepted_lines()
+        runs = cut_lineage(fishery.select("run_id").union(stock.select("run_id")).distinct())
+        lines = {
+            name: cut_lineage(self._winning(name, own, runs, new)) for name, own in (("fishery_lines", fishery), ("stock_lines", stock))
+        }
+        scalers, non_retention, inputs = (self.t.table(x).join(runs, "run_id", "left_semi") for x in STORED)
+        by_run = {name: lambda name=name: lines[name] for name in LINES} | {
+            "fishery_scalers": lambda: updates.update_fishery_scalers(scalers, lines["fishery_lines"]).drop("action"),
+            "non_retention": lambda: updates.merge_non_retention(non_retention, lines["fishery_lines"])
+            .filter("action <> 'delete'").drop("action"),
+            "stock_inputs": lambda: updates.next_stock_inputs(inputs, lines["stock_lines"]),
+        }
+        v.publish(
+            step, {name: v.write(step, name, build) for name, build in whole.items()},
+            {name: v.write(step, name, build, by_run=True) for name, build in by_run.items()}, runs,
+        )
 
-def latest_published(spark, state_folder: str) -> dict[str, str]:
-    """Key and snapshot paths of the last import published in ``state_folder`` (empty if none)."""
-    row = _last(_published(spark, state_folder))
-    return {} if row is None else row.asDict()
+    def _winning(self, name: str, own: DataFrame, runs: DataFrame, files: DataFrame) -> DataFrame:
+        """Newest line of each key in ``runs``; a file sent again replaces its earlier lines."""
+        schema, key = LINES[name]
+        earlier = self.lines(name).join(runs, "run_id", "left_semi").join(files.select("file_name"), "file_name", "left_anti")
+        return updates.newest_lines(own.select(earlier.columns).unionByName(earlier), key)
+
+    def changes(self) -> DataFrame:
+        """What all imports changed in the model's tables, with the line that did it."""
+        fishery, stock = self.lines("fishery_lines"), self.lines("stock_lines")
+        t, step = self.t, F.lit(None).cast("int").alias("time_step")
+        parts = [
+            ("fishery_scalers", updates.update_fishery_scalers(t.fishery_scalers, fishery), "fishery_id", "quota", fishery),
+            ("non_retention", updates.merge_non_retention(t.non_retention, fishery), "fishery_id", "cnr_input_1", fishery),
+            ("recruit_scalars", updates.update_recruit_scalars(t.stock_inputs, stock), "stock_id", "recruit_scalar", stock),
+            ("escapement_targets", updates.upsert_escapement_targets(t.stock_inputs, stock), "stock_id", "target_age_3", stock),
+        ]
+        found = []
+        for name, rows, entity, amount, lines in parts:
+            key = ["run_id", entity, *(["time_step"] if entity == "fishery_id" else [])]
+            found.append(rows.filter("action <> 'none'").join(lines.select(*key, "file_name", "line_no"), key).select(
+                F.lit(name).alias("table_name"), "run_id", F.col(entity).alias("entity_id"),
+                "time_step" if entity == "fishery_id" else step, "action",
+                F.when(F.col("action") != "delete", F.col(amount)).alias("amount"), "file_name", "line_no",
+            ))
+        return reduce(DataFrame.unionByName, found)
 
 
 def import_submissions(t: ModelTables, state_folder: str) -> DataFrame:
-    """Validate every submission, write findings, quarantine rejects, write and publish snapshots.
-
-    The stored tables are the last published snapshots in ``state_folder`` when there are
-    any (else the model's tables), so each import builds on the previous one. A line older than
-    what an earlier import applied to the same key changes nothing, in whatever order files are
-    imported. Outputs live in a folder named for the files, the catalog they are checked against
-    and the import that came before: a stopped import resumes its finished stages, a repeated
-    one changes nothing, and files are checked anew once anything else has changed. The
-    manifest of applied files is written last and publishes the snapshots together.
-    Returns the per-file status.
+    """Import the submissions that ``state_folder`` doesn't know yet; return the status of all.
+
+    Findings, rejected files and the next stored tables are written there and published together. A
+    stopped import resumes, and a repeated one changes nothing.
     """
-    published = _published(t.spark, state_folder)
-    inputs = import_key(t)
-    before = _last(published.filter(F.col("inputs") != inputs))
-    key = f"{inputs}-{before['key'][:24] if before else 'first'}"
-    w = StagedWrites(t.spark, f"{state_folder}/{key}")
-    last = _last(published)
-    applied = None
-    if last is not None and w.done("manifest") is None:
-        t = t.with_tables({name: last[name] for name in SNAPSHOT_TABLES})
-        applied = t.spark.read.parquet(last["stamps"])
-    b = SubmissionBatch(t, applied=applied)
-    status = w.stage("status", lambda: b.status.drop("stamp"))
-    w.stage("findings", lambda: b.findings)
-    w.stage(
-        "quarantine",
-        lambda: t.submissions.join(
-            status.filter(F.col("status") == "rejected").select("file_name"), "file_name", "left_semi"
-        ),
-    )
-    w.stage("snapshots/fishery_scalers", lambda: b.updated_fishery_scalers().drop("action"))
-    w.stage(
-        "snapshots/non_retention",
-        lambda: b.merged_non_retention().filter(F.col("action") != "delete").drop("action"),
-    )
-    w.stage("snapshots/stock_inputs", b.next_stock_inputs)
-    w.stage("stamps", b.stamps)
-    w.stage("manifest", lambda: status.filter(F.col("status") == "accepted").select("file_name"))
-    if published.filter(F.col("key") == key).isEmpty():
-        paths = [w.done(f"snapshots/{name}") for name in SNAPSHOT_TABLES]
-        columns = ["inputs", "key", *SNAPSHOT_TABLES, "stamps"]
-        entry = t.spark.createDataFrame(
-            [(inputs, key, *paths, w.done("stamps"))], ", ".join(f"{x} string" for x in columns)
-        )
-        entry = entry.select(F.current_timestamp().alias("published_at"), "*")
-        sinks.write_parquet(entry.coalesce(1), f"{state_folder}/_published/{uuid.uuid4().hex}")
-    return status.select("file_name", "run_id", "owner", "status", "errors", "warnings")
+    imports = Imports(t, state_folder)
+    imports.add(t.submissions)
+    texts = t.submissions.select("file_name", F.sha2("content", 256).alias("text_key"))
+    return imports.checked().join(texts, ["file_name", "text_key"], "left_semi").select(*STATUS)

@@ -18,8 +18,16 @@ def version_folder(spark: SparkSession, name: str, base: str | None = None) -> s
     return new_version_path(base or output_dir(spark), name)
 
 
+def dealt(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """``df`` with the rows of each output folder together, in several tasks only where they are many.
+
+    Otherwise every task would write a file of its own into every folder.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    w = df.write.mode("errorifexists")
+    w = dealt(df, partition_by).write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -28,7 +36,7 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """CSV with a header, NULL written as an empty field and '"' as quote and escape."""
-    w = df.write.mode("errorifexists").option("header", True).option("escape", '"').option("quote", '"')
+    w = dealt(df, partition_by).write.mode("errorifexists").option("header", True).option("escape", '"').option("quote", '"')
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.csv(path)

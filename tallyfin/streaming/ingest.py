@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from tallyfin.functions.columns import row_mortality
+from tallyfin.plans.imports import Imports
 from tallyfin.schemas import TABLES
 from tallyfin.sources import submissions as subs
 from tallyfin.sources.tables import ModelTables
@@ -87,6 +88,28 @@ def submission_stream_ingest(
     return latest.select(*SUBMISSION_RESULT_COLUMNS)
 
 
+def continuous_import(
+    spark: SparkSession, t: ModelTables, state_folder: str, files_per_trigger: int = FILES_PER_TRIGGER
+) -> DataFrame:
+    """Import submission files as they arrive; return what they changed in the model's tables so far.
+
+    Each micro-batch is one import: its findings, rejected files and the stored tables of the runs
+    that it changes are published together. A batch replayed after a stop finds its files imported,
+    or goes on with what was complete. Files may come in any order, as the winning line of each key
+    is kept with its stamp.
+    """
+    imports = Imports(t, f"{state_folder}/imports")
+    query = (
+        _table_stream(spark, t.folder, "submissions", files_per_trigger)
+        .writeStream.foreachBatch(lambda batch, _: imports.add(batch))
+        .option("checkpointLocation", f"{state_folder}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return imports.changes()
+
+
 def _previous_result(spark: SparkSession, path: str, before: int | None) -> DataFrame | None:
     """The cumulative result of the last completed batch (before ``before`` when given)."""
     try:

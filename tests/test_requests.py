@@ -165,11 +165,12 @@ def test_requests_choose_their_checks_and_the_last_one_wins(spark):
             dict(request_id=4, kind="import", file_name="bad"), dict(request_id=5, kind="import", file_name="absent"),
         ],
     )
+    before = set(glob.glob(f"{spark.conf.get('tallyfin.output.dir')}/import_requested_files/*"))
     got = {r["request_id"]: tuple(r)[2:] for r in jobs.import_requested_files(spark, folder).collect()}
     assert got == {
         1: ("accepted", None, 1), 2: ("rejected", "fishery_coverage", 0), 3: ("accepted", None, 1),
         4: ("rejected", "parse_submissions", 0), 5: ("unknown_file", None, 0),
     }
-    (made,) = glob.glob(f"{spark.conf.get('tallyfin.output.dir')}/import_requested_files/*")
+    (made,) = set(glob.glob(f"{spark.conf.get('tallyfin.output.dir')}/import_requested_files/*")) - before
     stored = spark.read.parquet(f"{made}/fishery_scalers").collect()
     assert {r["time_step"]: r["quota"] for r in stored} == {1: 7.0, 2: 6.0}

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import shutil
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyfin.operators import checks, updates
+from tallyfin.plans import imports
 from tallyfin.plans.imports import SubmissionBatch
 from tallyfin.sources import submissions as subs
 from tallyfin.sources.tables import load
+from tallyfin.sources.versions import RunVersions
+from tallyfin.streaming import ingest
 
 from .builders import run, write_tables
 
@@ -232,28 +238,32 @@ def test_digest(spark):
     assert d["digest"] == "n0 (0), n1 (1), n2 (2), n3 (3), n4 (4), ... +2 more ..."
 
 
-def test_import_resumes_without_redoing_stages(spark, folder):
-    from tallyfin.plans import imports
-
+def test_import_resumes_without_redoing_finished_tables(spark, folder, monkeypatch):
     state = spark.conf.get("tallyfin.output.dir") + "/import-state"
     t = load(spark, folder)
+
+    def stopped(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stop:
+        stop.setattr(RunVersions, "publish", stopped)
+        with pytest.raises(KeyboardInterrupt):
+            imports.import_submissions(t, state)
+    written = lambda: {x for x in glob.glob(f"{state}/*/version=*") if "/steps/" not in x}
+    before = written()
+    assert len(before) == 8 and imports.Imports(t, state).checked().isEmpty()
+    assert imports.Imports(t, state).stored("fishery_scalers").count() == t.fishery_scalers.count()
     first = sorted(map(tuple, imports.import_submissions(t, state).collect()))
-    key = imports.latest_published(spark, state)["key"]
-    w = imports.StagedWrites(spark, f"{state}/{key}")
-    paths = {n: w.done(n) for n in ("status", "findings", "manifest", "snapshots/stock_inputs")}
-    assert all(paths.values())
     again = sorted(map(tuple, imports.import_submissions(t, state).collect()))
-    assert again == first
-    assert {n: w.done(n) for n in paths} == paths
-    applied = spark.read.parquet(paths["manifest"]).count()
-    assert applied == sum(1 for r in first if r[3] == "accepted")
+    assert written() == before and again == first and len(first) == t.submissions.count()
+    batch = imports.SubmissionBatch(t)
+    assert first == sorted(map(tuple, batch.status.drop("stamp").collect()))
+    expected = batch.updated_fishery_scalers().drop("action")
+    stored = imports.Imports(t, state).stored("fishery_scalers").select(expected.columns)
+    assert sorted(map(str, stored.collect())) == sorted(map(str, expected.collect()))
 
 
 def test_second_import_builds_on_the_published_snapshot(spark):
-    import tempfile
-
-    from tallyfin.plans import imports
-
     when = dt.datetime(2021, 3, 1)
     # Made-up files: the first sets a fishery quota, the second only touches stocks.
     fish_file = "\n".join([
@@ -283,15 +293,11 @@ def test_second_import_builds_on_the_published_snapshot(spark):
     ).write.parquet(second)
     state = tempfile.mkdtemp(prefix="tallyfin-import-")
     t = load(spark, folder)
+    quota = lambda t, run_id=101: imports.Imports(t, state).stored("fishery_scalers").filter(f"run_id = {run_id}").first()["quota"]
     first = imports.import_submissions(t, state).collect()
-    assert [r["status"] for r in first] == ["accepted"]
-    snap1 = imports.latest_published(spark, state)
-    assert spark.read.parquet(snap1["fishery_scalers"]).first()["quota"] == 5.0
+    assert [r["status"] for r in first] == ["accepted"] and quota(t) == 5.0
     again = imports.import_submissions(t.with_tables({"submissions": second}), state).collect()
-    assert [r["status"] for r in again] == ["accepted"]
-    snap2 = imports.latest_published(spark, state)
-    assert snap2["fishery_scalers"] != snap1["fishery_scalers"]
-    assert spark.read.parquet(snap2["fishery_scalers"]).first()["quota"] == 5.0
+    assert [r["status"] for r in again] == ["accepted"] and quota(t) == 5.0
 
     # Made-up late files: one is older than what was applied, one names a run not yet known.
     def late(name: str, content: str) -> str:
@@ -299,19 +305,82 @@ def test_second_import_builds_on_the_published_snapshot(spark):
         spark.createDataFrame([(name, when, content)], "file_name string, received_at timestamp, content string").write.parquet(path)
         return path
 
+    steps = lambda: imports.Imports(t, state).versions.published().select("step").distinct().count()
     older = late("AB_run 101_20210228_100000.csv", fish_file.replace(",2,5,0,", ",2,99,0,"))
     imports.import_submissions(t.with_tables({"submissions": older}), state)
-    snap3 = imports.latest_published(spark, state)
-    assert snap3["key"] != snap2["key"]
-    assert spark.read.parquet(snap3["fishery_scalers"]).first()["quota"] == 5.0
-    unknown = late("AB_run 102_20210305_100000.csv", stock_file.replace("101", "102"))
+    assert quota(t) == 5.0 and steps() == 3
+    unknown = late("AB_run 102_20210305_100000.csv", fish_file.replace("101", "102").replace(",2,5,0,", ",2,7,0,"))
     t = t.with_tables({"submissions": unknown})
     assert imports.import_submissions(t, state).first()["status"] == "rejected"
-    more = tempfile.mkdtemp(prefix="tallyfin-runs-") + "/runs.parquet"
-    added = t.runs.withColumns({"run_id": F.lit(102).cast("bigint"), "run_name": F.lit("run 102")})
-    t.runs.unionByName(added).write.parquet(more)
-    again = imports.import_submissions(t.with_tables({"runs": more}), state).first()
-    assert "run" not in str(again["errors"]) and imports.latest_published(spark, state)["key"] != snap3["key"]
+
+    # The run is added to the model after earlier imports; its file is checked again and applied.
+    def added(name: str, **other) -> str:
+        path = tempfile.mkdtemp(prefix="tallyfin-more-") + f"/{name}.parquet"
+        rows = t.table(name)
+        rows.unionByName(rows.withColumns({"run_id": F.lit(102).cast("bigint")} | other)).write.parquet(path)
+        return path
+
+    t = t.with_tables({"runs": added("runs", run_name=F.lit("run 102")), "fishery_scalers": added("fishery_scalers")})
+    assert quota(t, 102) == 0.0
+    assert imports.import_submissions(t, state).first()["status"] == "accepted"
+    assert quota(t, 102) == 7.0 and quota(t) == 5.0
+
+
+@pytest.fixture(scope="module")
+def three_runs(spark):
+    """Three runs of a fishery, and made-up files: two for run 1, one each for the others, one unreadable."""
+    head = "Person Name=AB\nFRAM Run Name=run {0}\nFRAM Run ID={0}\nFRAM DB Name=x\n-----\n" + FISH_HEADER
+    files = [
+        dict(file_name=f"AB_{k}_2021030{day}_100000.csv", received_at=dt.datetime(2021, 3, 9 - day),
+             content=head.format(k) + f"\nNet,1,1,2,{day},0,{cnr},0,0,0,0,,")
+        for k, day, cnr in ((1, 1, 4), (1, 3, ""), (2, 2, 6), (3, 4, ""))
+    ] + [dict(file_name="AB_9_20210301_100000.csv", received_at=dt.datetime(2021, 3, 1), content="unreadable")]
+    keys = [dict(run_id=k, fishery_id=1, time_step=1) for k in (1, 2, 3)]
+    return write_tables(
+        spark, runs=[run(k, 2020, "outcome") for k in (1, 2, 3)], submissions=files,
+        fisheries=[dict(fishery_id=1, species="COHO", fishery_name="Net", owner="AB"),
+                   dict(fishery_id=2, species="CHINOOK", fishery_name="Troll", owner="AB")],
+        base_rates=[dict(base_period_id=1, stock_id=1, fishery_id=f, time_step=1, age=3, exploitation_rate=0.1) for f in (1, 2)],
+        fishery_scalers=[dict(**key, fishery_flag=1, quota=0.0, msf_quota=0.0) for key in keys],
+        non_retention=[dict(**keys[2], cnr_flag=1, cnr_input_1=9.0)],
+    )
+
+
+def test_an_import_reads_new_files_and_writes_changed_runs_only(spark, three_runs, monkeypatch):
+    t = load(spark, three_runs)
+    state = tempfile.mkdtemp(prefix="tallyfin-import-")
+    seen = []
+    layout = subs.file_layout
+    monkeypatch.setattr(subs, "file_layout", lambda files: seen.append({r["file_name"] for r in files.collect()}) or layout(files))
+    part = t.submissions.filter("file_name NOT LIKE 'AB_2%'")
+    imports.import_submissions(t.with_tables({"submissions": part}), state)
+    runs = lambda: {x.rsplit("version=", 1)[1] for x in glob.glob(f"{state}/fishery_scalers/version=*/run_id=*")}
+    before = runs()
+    assert {x[-8:] for x in before} == {"run_id=1", "run_id=3"}
+    whole = imports.import_submissions(t, state).collect()
+    assert seen[-1] == {"AB_2_20210302_100000.csv"} and len(seen) == 2
+    assert {x[-8:] for x in runs() - before} == {"run_id=2"} and len(whole) == 5
+    assert {r["run_id"]: r["quota"] for r in imports.Imports(t, state).stored("fishery_scalers").collect()} == {1: 3.0, 2: 2.0, 3: 4.0}
+    assert {r["run_id"]: r["cnr_input_1"] for r in imports.Imports(t, state).stored("non_retention").collect()} == {2: 6.0}
+
+
+@pytest.mark.parametrize("backwards", [False, True])
+def test_files_that_arrive_one_by_one_change_the_same_as_all_at_once(spark, three_runs, backwards):
+    t = load(spark, three_runs)
+    folder = tempfile.mkdtemp(prefix="tallyfin-arriving-")
+    shutil.copytree(three_runs, folder, dirs_exist_ok=True, ignore=shutil.ignore_patterns("submissions.parquet"))
+    state = tempfile.mkdtemp(prefix="tallyfin-stream-")
+    names = sorted((r["file_name"] for r in t.submissions.collect()), reverse=backwards)
+    for name in names:
+        t.submissions.filter(F.col("file_name") == name).coalesce(1).write.mode("append").parquet(f"{folder}/submissions.parquet")
+        got = ingest.continuous_import(spark, load(spark, folder), state, 1).collect()
+    assert {tuple(r) for r in got} == {
+        ("fishery_scalers", 1, 1, 1, "update", 3.0, "AB_1_20210303_100000.csv", 7),
+        ("fishery_scalers", 2, 1, 1, "update", 2.0, "AB_2_20210302_100000.csv", 7),
+        ("fishery_scalers", 3, 1, 1, "update", 4.0, "AB_3_20210304_100000.csv", 7),
+        ("non_retention", 2, 1, 1, "insert", 6.0, "AB_2_20210302_100000.csv", 7),
+        ("non_retention", 3, 1, 1, "delete", None, "AB_3_20210304_100000.csv", 7),
+    }
 
 
 def test_blank_scalar_keeps_the_stored_one(spark):
