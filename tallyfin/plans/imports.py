@@ -36,7 +36,8 @@ class SubmissionBatch:
 
     @cached_property
     def layout(self) -> DataFrame:
-        return subs.file_layout(self.t.submissions if self.files is None else self.files)
+        """The parsed files, saved once, as all checks start from them and their plan is long."""
+        return cut_lineage(subs.file_layout(self.t.submissions if self.files is None else self.files))
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -212,16 +213,14 @@ class SubmissionBatch:
         return updates.next_stock_inputs(self.t.stock_inputs, self.stock_changes())
 
 
-def _fingerprint(frame: DataFrame) -> str:
-    """Number of rows and sum of their hashes: equal for equal tables, in any order."""
-    r = frame.agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*frame.columns).cast("decimal(38,0)")).alias("h")
-    ).first()
-    return f"{r['n']}:{r['h']}"
-
-
-def _digest(*parts: str) -> str:
-    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:24]
+def _digest(*parts: DataFrame | str) -> str:
+    """A short key of texts and tables. Equal tables count as equal in any order of their rows."""
+    sums = [
+        x.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*x.columns).cast("decimal(38,0)")).alias("h")).withColumn("at", F.lit(at))
+        for at, x in enumerate(parts) if isinstance(x, DataFrame)
+    ]
+    found = [str(tuple(x)) for x in reduce(DataFrame.union, sums).orderBy("at").collect()]
+    return hashlib.sha256("|".join([*found, *(x for x in parts if isinstance(x, str))]).encode()).hexdigest()[:24]
 
 
 STATUS = ["file_name", "run_id", "owner", "status", "errors", "warnings"]
@@ -256,7 +255,7 @@ class Imports:
     @cached_property
     def catalog(self) -> str:
         t = self.t
-        return _digest(*map(_fingerprint, [t.runs, t.stocks, t.fisheries, t.base_rates]))
+        return _digest(t.runs, t.stocks, t.fisheries, t.base_rates)
 
     def checked(self) -> DataFrame:
         """The status of every file checked against the current catalog."""
@@ -283,30 +282,31 @@ class Imports:
         if new.isEmpty():
             return
         v = self.versions
-        step = _digest(_fingerprint(new.select("file_name", "text_key")), self.catalog, v.last_step() or "first")
+        step = _digest(new.select("file_name", "text_key"), self.catalog, v.last_step() or "first")
         b = SubmissionBatch(self.t, files=new.drop("text_key"))
         status = b.status.join(new.select("file_name", "text_key"), "file_name").withColumn("catalog", F.lit(self.catalog))
-        whole = {
-            "checked": lambda: status.select(*STATUS, "text_key", "catalog"),
-            "findings": lambda: b.findings,
-            "quarantine": lambda: new.drop("text_key").join(b.status.filter("status = 'rejected'"), "file_name", "left_semi"),
-        }
+        done = v.written(step)
+
+        def write(by_run: bool = False, **tables: DataFrame) -> dict[str, str]:
+            return {name: done.get(name) or v.write(step, name, rows, by_run) for name, rows in tables.items()}
+
+        rejected = b.status.filter("status = 'rejected'")
+        whole = write(
+            checked=status.select(*STATUS, "text_key", "catalog"), findings=b.findings,
+            quarantine=new.drop("text_key").join(rejected, "file_name", "left_semi"),
+        )
         fishery, stock = b.accepted_lines()
         runs = cut_lineage(fishery.select("run_id").union(stock.select("run_id")).distinct())
-        lines = {
-            name: cut_lineage(self._winning(name, own, runs, new)) for name, own in (("fishery_lines", fishery), ("stock_lines", stock))
-        }
+        fishery = cut_lineage(self._winning("fishery_lines", fishery, runs, new))
+        stock = cut_lineage(self._winning("stock_lines", stock, runs, new))
         scalers, non_retention, inputs = (self.t.table(x).join(runs, "run_id", "left_semi") for x in STORED)
-        by_run = {name: lambda name=name: lines[name] for name in LINES} | {
-            "fishery_scalers": lambda: updates.update_fishery_scalers(scalers, lines["fishery_lines"]).drop("action"),
-            "non_retention": lambda: updates.merge_non_retention(non_retention, lines["fishery_lines"])
-            .filter("action <> 'delete'").drop("action"),
-            "stock_inputs": lambda: updates.next_stock_inputs(inputs, lines["stock_lines"]),
-        }
-        v.publish(
-            step, {name: v.write(step, name, build) for name, build in whole.items()},
-            {name: v.write(step, name, build, by_run=True) for name, build in by_run.items()}, runs,
+        by_run = write(
+            by_run=True, fishery_lines=fishery, stock_lines=stock,
+            fishery_scalers=updates.update_fishery_scalers(scalers, fishery).drop("action"),
+            non_retention=updates.merge_non_retention(non_retention, fishery).filter("action <> 'delete'").drop("action"),
+            stock_inputs=updates.next_stock_inputs(inputs, stock),
         )
+        v.publish(step, whole, by_run, runs)
 
     def _winning(self, name: str, own: DataFrame, runs: DataFrame, files: DataFrame) -> DataFrame:
         """Newest line of each key in ``runs``; a file sent again replaces its earlier lines."""

@@ -10,7 +10,6 @@ readers see all of its tables change at once and a stopped step leaves nothing b
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -56,17 +55,17 @@ class RunVersions:
         found = self._read(name, f"{schema}, version string")
         return found.join(self.runs_of(name), ["run_id", "version"], "left_semi").drop("version")
 
-    def write(self, step: str, name: str, build: Callable[[], DataFrame], by_run: bool = False) -> str:
-        """Write the output of ``build`` as a new version, unless this step did so before a stop."""
-        marker = f"steps/{step}/{name}"
-        done = self._read(marker, "version string").first()
-        if done is None:
-            version = f"v{uuid.uuid4().hex}"
-            sinks.write_parquet(build(), f"{self.folder}/{name}/version={version}", ["run_id"] if by_run else None)
-            entry = self.spark.createDataFrame([(version,)], "version string").coalesce(1)
-            entry.write.mode("append").parquet(f"{self.folder}/{marker}")
-            return version
-        return done["version"]
+    def written(self, step: str) -> dict[str, str]:
+        """Version of each table that ``step`` has completed; after a stop there may be some."""
+        return {x["table_name"]: x["version"] for x in self._read(f"steps/{step}", "table_name string, version string").collect()}
+
+    def write(self, step: str, name: str, rows: DataFrame, by_run: bool = False) -> str:
+        """Write ``rows`` as a new version of a table and note it for ``step``."""
+        version = f"v{uuid.uuid4().hex}"
+        sinks.write_parquet(rows, f"{self.folder}/{name}/version={version}", ["run_id"] if by_run else None)
+        entry = self.spark.createDataFrame([(name, version)], "table_name string, version string").coalesce(1)
+        entry.write.mode("append").parquet(f"{self.folder}/steps/{step}")
+        return version
 
     def publish(self, step: str, versions: dict[str, str], by_run: dict[str, str], runs: DataFrame) -> None:
         """Let the ``versions`` (table to version) of a step count, those ``by_run`` for each of ``runs``."""

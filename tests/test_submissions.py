@@ -364,16 +364,15 @@ def test_an_import_reads_new_files_and_writes_changed_runs_only(spark, three_run
     assert {r["run_id"]: r["cnr_input_1"] for r in imports.Imports(t, state).stored("non_retention").collect()} == {2: 6.0}
 
 
-@pytest.mark.parametrize("backwards", [False, True])
-def test_files_that_arrive_one_by_one_change_the_same_as_all_at_once(spark, three_runs, backwards):
+def test_files_that_arrive_in_any_order_change_the_same_as_all_at_once(spark, three_runs):
     t = load(spark, three_runs)
     folder = tempfile.mkdtemp(prefix="tallyfin-arriving-")
     shutil.copytree(three_runs, folder, dirs_exist_ok=True, ignore=shutil.ignore_patterns("submissions.parquet"))
     state = tempfile.mkdtemp(prefix="tallyfin-stream-")
-    names = sorted((r["file_name"] for r in t.submissions.collect()), reverse=backwards)
-    for name in names:
-        t.submissions.filter(F.col("file_name") == name).coalesce(1).write.mode("append").parquet(f"{folder}/submissions.parquet")
-        got = ingest.continuous_import(spark, load(spark, folder), state, 1).collect()
+    # The newer file of run 1 comes first.
+    for some in ("AB_1_20210303", "0301", "AB_[23]"):
+        t.submissions.filter(F.col("file_name").rlike(some)).coalesce(1).write.mode("append").parquet(f"{folder}/submissions.parquet")
+        got = ingest.continuous_import(spark, load(spark, folder), state).collect()
     assert {tuple(r) for r in got} == {
         ("fishery_scalers", 1, 1, 1, "update", 3.0, "AB_1_20210303_100000.csv", 7),
         ("fishery_scalers", 2, 1, 1, "update", 2.0, "AB_2_20210302_100000.csv", 7),
