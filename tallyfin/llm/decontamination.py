@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -132,7 +132,8 @@ def _blocks(items: DataFrame, block_words: int) -> Iterator[list[tuple[object, l
 
 
 def find_contamination(
-    docs: DataFrame, items: DataFrame, window: int = 10, block_words: int = BLOCK_WORDS
+    docs: DataFrame, items: DataFrame, window: int = 10, block_words: int = BLOCK_WORDS,
+    finish: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None,
 ) -> DataFrame:
     """Add to ``docs`` (with text): n_words, spans (first word, end of each hit run), item_ids.
 
@@ -140,6 +141,7 @@ def find_contamination(
     marks words but isn't listed. A null or wordless text has no hits. Items are read in blocks
     of a bounded size, each of which passes over all documents, so any number of items works.
     Rows that repeat are each scanned. Columns of ``docs`` named like the new ones are replaced.
+    ``finish`` is applied to the rows once all items were read, by the workers that read them.
     """
     docs = docs.drop("n_words", "spans", "item_ids")
     found = docs.selectExpr(
@@ -147,12 +149,15 @@ def find_contamination(
         "CAST(array() AS array<string>) AS item_ids",
     )
     schema = found.schema
-    for number, block in enumerate(_blocks(items, block_words)):
-        if number:
-            found = cut_lineage(found)
+    blocks = _blocks(items, block_words)
+    block = next(blocks)
+    while block is not None:
+        following = next(blocks, None)
         shared = docs.sparkSession.sparkContext.broadcast(ItemAutomaton(block, window))
 
-        def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+        def scan(
+            batches: Iterator[pa.RecordBatch], shared=shared, end=finish if following is None else None
+        ) -> Iterator[pa.RecordBatch]:
             automaton = shared.value
             for batch in pieces(batches):
                 place = batch.schema.get_field_index
@@ -169,9 +174,13 @@ def find_contamination(
                 columns = list(batch.columns)
                 for name, values in (("n_words", n_words), ("spans", spans), ("item_ids", names)):
                     columns[place(name)] = pa.array(values, batch.schema.field(name).type)
-                yield pa.RecordBatch.from_arrays(columns, schema=batch.schema)
+                scanned = pa.RecordBatch.from_arrays(columns, schema=batch.schema)
+                yield scanned if end is None else end(scanned)
 
         found = found.mapInArrow(scan, schema)
+        block = following
+        if block is not None:
+            found = cut_lineage(found)
     return found
 
 
@@ -214,17 +223,15 @@ def remove_contamination(
 
     A document of which more than ``most_covered`` of the words are hit is removed as a whole.
     """
-    found = find_contamination(docs, items, window)
-    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["first"])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches):
-            texts = batch.column("text").to_pylist()
-            for at, spans in enumerate(batch.column("spans").to_pylist()):
-                if spans:
-                    texts[at] = without_words(texts[at], [(x["first"], x["end"]) for x in spans])
-            place = batch.schema.get_field_index("text")
-            yield batch.set_column(place, batch.schema.field("text"), pa.array(texts, batch.schema.field("text").type))
-
-    kept = found.filter(hit <= most_covered * F.col("n_words"))
-    return kept.mapInArrow(cut, kept.schema).select(docs.columns)
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = batch.column("text").to_pylist()
+        for at, spans in enumerate(batch.column("spans").to_pylist()):
+            if spans:
+                texts[at] = without_words(texts[at], [(x["first"], x["end"]) for x in spans])
+        place = batch.schema.get_field_index("text")
+        return batch.set_column(place, batch.schema.field("text"), pa.array(texts, batch.schema.field("text").type))
+
+    found = find_contamination(docs, items, window, finish=cut)
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, x: n + x["end"] - x["first"])
+    return found.filter(hit <= most_covered * F.col("n_words")).select(docs.columns)
