@@ -275,7 +275,7 @@ def er_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """ER matrix with overrides and merged units, per run (written per run)."""
     t = load(spark, data_dir)
     m = reporting.merged_compile(compile_plan.compile_runs(t))
-    matrix = reports.er_matrix(m.groups, m.summary, t.group_info)
+    matrix = cut_lineage(reports.er_matrix(m.groups, m.summary, t.group_info))
     folder = sinks.version_folder(spark, "er_matrix")
     sinks.write_csv(reports.er_matrix_display(matrix, t.units), f"{folder}/wide", ["run_id"])
     path = sinks.write_parquet(matrix, f"{folder}/long", partition_by=["run_id"])

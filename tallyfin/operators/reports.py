@@ -265,11 +265,25 @@ def top_groups_per_unit(group_rates: DataFrame, k: int = 5) -> DataFrame:
 
 
 # ---- ER matrix ----------------------------------------------------------------------------
+def mortality_levels(group_rates: DataFrame, group_info: DataFrame) -> DataFrame:
+    """(run_id, unit_id, level, region_key, group_id, mortality) of groups, regions and whole units.
+
+    ``level`` is 0 for a group, 1 for a region ('' if it has none) and 3 for the unit, all from one
+    aggregate; columns that a level sums over are NULL.
+    """
+    keys = ["run_id", "unit_id", "region_key", "group_id"]
+    rows = _with_region(group_rates, group_info).withColumn("region_key", F.coalesce("region", F.lit("")))
+    sums = rows.groupingSets([keys, keys[:3], keys[:2]], *keys).agg(
+        F.grouping_id().alias("level"), F.sum("mortality").alias("mortality")
+    )
+    return sums.select("run_id", "unit_id", F.col("level").cast("int").alias("level"), "region_key", "group_id", "mortality")
+
+
 def er_matrix(group_rates: DataFrame, summary: DataFrame, group_info: DataFrame) -> DataFrame:
     """Long ER matrix per run and unit: groups in region blocks with subtotals, TOTAL,
     escapement and cohort rows, numbered by ``row_order``.
 
-    Group rows list the run's groups with detail rows, blocked by region (blank regions
+    Group rows list the run's groups with detail rows, even if these add up to 0, blocked by region (blank regions
     form one block without subtotal), blocks ordered by their first group's order.
     """
     info = group_info.select(
@@ -318,21 +332,18 @@ def er_matrix(group_rates: DataFrame, summary: DataFrame, group_info: DataFrame)
 
     units = summary.select("run_id", "unit_id", "escapement", "cohort")
     cells = rows.join(units, "run_id")
-    g = group_rates.select("run_id", "group_id", "unit_id", F.col("mortality").alias("_gm"))
-    gi = _with_region(group_rates, group_info).withColumn("region_key", F.coalesce("region", F.lit("")))
-    block_sum = gi.groupBy("run_id", "unit_id", "region_key").agg(F.sum("mortality").alias("_bm"))
-    total = group_rates.groupBy("run_id", "unit_id").agg(F.sum("mortality").alias("_tm"))
-    cells = (
-        cells.join(g, ["run_id", "group_id", "unit_id"], "left")
-        .join(block_sum, ["run_id", "unit_id", "region_key"], "left")
-        .join(total, ["run_id", "unit_id"], "left")
+    level = F.when(F.col("_type") == "group", 0).when(F.col("_type") == "subtotal", 1).when(F.col("_type") == "TOTAL", 3)
+    sums = mortality_levels(group_rates, group_info).toDF("run_id", "unit_id", "_level", "_region", "_group", "_sum")
+    same = (
+        (cells["run_id"] == sums["run_id"]) & (cells["unit_id"] == sums["unit_id"]) & (level == F.col("_level"))
+        & ((F.col("_level") != 1) | (F.col("region_key") == F.col("_region")))
+        & F.when(F.col("_level") == 0, F.col("group_id")).eqNullSafe(F.col("_group"))
     )
+    cells = cells.join(sums, same, "left").select(cells["*"], "_sum")
     t = F.col("_type")
     cohort = F.col("cohort")
     value = (
-        F.when(t == "group", rate(F.coalesce("_gm", F.lit(0.0)), cohort))
-        .when(t == "subtotal", rate(F.coalesce("_bm", F.lit(0.0)), cohort))
-        .when(t == "TOTAL", rate(F.coalesce("_tm", F.lit(0.0)), cohort))
+        F.when(level.isNotNull(), rate(F.coalesce("_sum", F.lit(0.0)), cohort))
         .when(t == "escapement", F.col("escapement"))
         .when(t == "cohort", cohort)
     )

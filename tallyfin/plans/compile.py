@@ -35,14 +35,19 @@ def compile_runs(
     t: ModelTables,
     runs: DataFrame | None = None,
     apply_overrides: bool = True,
+    steps: DataFrame | None = None,
 ) -> CompiledRuns:
-    """Compile ``runs`` (default: every run of the species) in one plan."""
+    """Compile ``runs`` (default: every run of the species) in one plan.
+
+    ``steps``, the runs' step mortality, spares another scan of the mortality rows.
+    """
     runs = t.species_runs if runs is None else runs
     runs = runs.select(*RUN_INFO_COLUMNS)
     run_ids = runs.select("run_id")
 
     zero = F.coalesce("mortality", F.lit(0.0))
-    annual = accounting.annual_sums(t, run_ids).withColumn("mortality", zero)
+    annual = accounting.annual_sums(t, run_ids) if steps is None else accounting.annual_mortality_of(steps)
+    annual = annual.withColumn("mortality", zero)
     esc = accounting.escapement_sums(t, run_ids).withColumn("escapement", F.coalesce("escapement", F.lit(0.0)))
 
     if apply_overrides:
