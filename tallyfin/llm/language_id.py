@@ -73,8 +73,11 @@ class LanguageFilters:
     def _counts(self, masks: np.ndarray) -> np.ndarray:
         return np.array([np.count_nonzero(masks[:, k // 8] & (1 << k % 8)) for k in range(len(self.languages))])
 
-    def predict(self, text: bytes) -> tuple[str, float]:
-        """The language and its share of all languages' corrected counts; UNKNOWN and 0 if none fits."""
+    def predict(self, text: bytes, least_known: float = 0.0) -> tuple[str, float]:
+        """The language and its share of all languages' corrected counts.
+
+        UNKNOWN and 0 if the language has less than ``least_known`` of the text's n-grams.
+        """
         found, total = np.zeros(len(self.languages)), 0
         for at in range(0, len(text), STRETCH_BYTES):
             packed = grams(text[at : at + STRETCH_BYTES])
@@ -86,7 +89,9 @@ class LanguageFilters:
             total += len(packed)
         counts = np.maximum((found - self.false_rate * total) / (1 - self.false_rate), 0)
         best = int(np.argmax(counts))
-        if not counts[best] or counts[best] < LEAST_KNOWN * total:
+        if not counts[best]:
+            return (UNKNOWN if least_known else self.languages[best]), 0.0
+        if counts[best] < least_known * total:
             return UNKNOWN, 0.0
         return self.languages[best], float(counts[best] / counts.sum())
 
@@ -125,11 +130,11 @@ def learn(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageFilter
     return LanguageFilters({k: v.to_numpy().view(np.uint64) for k, v in table.groupby("lang")["gram"]})
 
 
-def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
+def identify(docs: DataFrame, filters: LanguageFilters, least_known: float = 0.0) -> DataFrame:
     """Add lang_pred and score to ``docs`` (text), from the whole text alone.
 
-    A text that is null, has no letter or fits no learned language is ``und`` with score 0, as is
-    every text if no language was learned. Columns of ``docs`` with those names are replaced.
+    A text that is null or has no letter is ``und`` with score 0, as is every text if no language was
+    learned, and one of which no language has ``least_known`` of the n-grams. Columns of ``docs`` with those names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
     docs = docs.drop("lang_pred", "score", "_letters").withColumn("_letters", letters(F.col("text")).cast("binary"))
@@ -140,7 +145,7 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
         for batch in pieces(batches):
             texts = batch.column("_letters").to_pylist()
             answers = [
-                known.predict(x) if x and x.strip() and known.languages else (UNKNOWN, 0.0) for x in texts
+                known.predict(x, least_known) if x and x.strip() and known.languages else (UNKNOWN, 0.0) for x in texts
             ]
             rest = batch.drop_columns(["_letters"])
             yield pa.RecordBatch.from_arrays(

@@ -146,7 +146,8 @@ def nearest(queries: DataFrame, vectors: DataFrame, count: int = 5) -> DataFrame
     Both tables have vec_id and embedding. Nearness is the cosine, ties go to the smaller
     vec_id, and a vector with the query's own vec_id is no candidate. Null, zero and non-finite
     vectors take no part, nor do vectors of another length than most, or without an id. Rows
-    that repeat a vec_id and vector count once. About SAMPLE_VECTORS vectors, chosen by a hash
+    that repeat a vec_id and vector count once. A query gets fewer rows only if there are fewer
+    candidates, or if vectors that share a vec_id leave too few in the parts it visits. About SAMPLE_VECTORS vectors, chosen by a hash
     of vec_id, are used for learning; every vector is indexed.
     """
     good = usable(F.col("embedding")) & F.col("vec_id").isNotNull()
@@ -165,17 +166,26 @@ def nearest(queries: DataFrame, vectors: DataFrame, count: int = 5) -> DataFrame
     router, visits = fit(np.array(rows) if rows else np.array([vectors.first().embedding]), near=count)
     shared = queries.sparkSession.sparkContext.broadcast(router)
 
-    def routed(parts: int):
+    def routed(visits: int, held: np.ndarray):
+        """Maps vectors to their most probable parts: ``visits`` of them, more until they hold enough vectors."""
+
         def route(batch: pa.RecordBatch) -> dict[str, list]:
             flat = batch.column("embedding").flatten().to_numpy()
             order = shared.value.order(unit(flat.reshape(len(batch), -1))) if len(batch) else np.empty((0, 1), int)
-            return {"vec_id": batch.column("vec_id"), "embedding": batch.column("embedding"), "parts": order[:, :parts].tolist()}
+            # One more than asked for, as a query's own vector is no candidate.
+            short = (np.cumsum(held[order], axis=1) <= count).sum(axis=1) + 1
+            parts = [row[: max(visits, least)] for row, least in zip(order.tolist(), short.tolist(), strict=True)]
+            return {"vec_id": batch.column("vec_id"), "embedding": batch.column("embedding"), "parts": parts}
 
         return route
 
     columns = "vec_id long, embedding array<double>, parts array<int>"
-    index = cut_lineage(map_batches(vectors, routed(1), columns).select("vec_id", "embedding", F.col("parts")[0].alias("part")))
-    asked = cut_lineage(map_batches(queries, routed(visits), columns))
+    plenty = np.full(PARTS, count + 1)
+    index = cut_lineage(map_batches(vectors, routed(1, plenty), columns).select("vec_id", "embedding", F.col("parts")[0].alias("part")))
+    held = np.zeros(PARTS, np.int64)
+    for row in index.groupBy("part").agg(F.count_distinct("vec_id").alias("n")).collect():
+        held[row["part"]] = row["n"]
+    asked = cut_lineage(map_batches(queries, routed(visits, held), columns))
     # Large parts are compared in blocks of vectors and blocks of queries.
     sizes = index.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks"))
     turns = max(1, -(-asked.count() // BLOCK_ROWS))

@@ -5,10 +5,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyfin.llm import fill_in_middle, source_divergence, url_filters
+from tallyfin.llm import fill_in_middle, language_id, source_divergence, url_filters, vector_search
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, share string, output string, shard string"
 
@@ -140,3 +141,20 @@ def test_middles_are_cut_as_drawn_and_texts_are_restored(spark):
         assert (x.prefix_chars, x.middle_chars, x.output) == (len(prefix), len(middle), want)
     assert fill_in_middle.fill_in_middle_report(docs.limit(0)).count() == 0
     assert not fill_in_middle.fill_in_middle(docs, percent=0).filter("form <> 'plain'").count()
+
+
+def test_every_text_with_letters_has_a_learned_language(spark):
+    rows = [(k, "the rain falls on the hills" if k % 2 else "der Regen faellt auf die Berge", "en" if k % 2 else "de", "s") for k in range(60)]
+    rows += [(100, "zzqx kkwv", None, "s"), (101, "Ходят слухи", None, "s"), (102, "12 %", None, "s"), (103, "the rain " * 40_000, None, "s")]
+    found = {x.doc_id: x.lang_pred for x in language_id.language_report(frame(spark, rows)).collect()}
+    assert {found[100], found[101]} <= {"de", "en"} and (found[102], found[103]) == ("und", "en")
+    assert language_id.language_report(frame(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("size", [4, 40, 603])
+def test_each_query_gets_five_neighbours_if_there_are_five(spark, size):
+    rng = np.random.default_rng(24)
+    rows = [(k, x.tolist()) for k, x in enumerate(rng.normal(size=(size, 8)))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.nearest(table.filter("vec_id % 20 = 0"), table).groupBy("query_id").count().collect()
+    assert {x["query_id"]: x["count"] for x in found} == {k: min(5, size - 1) for k in range(0, size, 20)}
