@@ -25,7 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     filters = language_id.learn(docs.filter(~language_id.held_out(F.col("doc_id"))))
     if not filters.languages:
         return docs.filter(F.trim(language_id.letters(F.col("text"))) != "")
-    found = language_id.identify(docs, filters)
+    found = language_id.identify(docs, filters, least_known=language_id.LEAST_KNOWN)
     return found.filter(F.col("lang_pred") != language_id.UNKNOWN).select(docs.columns)
 
 
