@@ -153,32 +153,33 @@ def perfect_hashes(terms: DataFrame, shard_terms: int) -> DataFrame:
     )
 
 
-class LanguageTerms(dict):
+class LanguageTerms:
     """The slots of a language's terms in its perfect hashes, numbered through; -1 for other terms.
 
     Remembers the terms that it was asked for and forgets them when there are many.
     """
 
     def __init__(self, functions: dict[int, PerfectHash], shards: int) -> None:
-        super().__init__()
+        self.known: dict[bytes, int] = {}
         self.shards, self.at = shards, sorted(functions)
         self.functions = [functions[k] for k in self.at]
         self.starts = np.cumsum([0, *(x.size for x in self.functions)])
 
     def slots(self, terms: list[bytes]) -> np.ndarray:
-        new = set(terms).difference(self)
-        if len(self) + len(new) > MOST_KNOWN:
-            self.clear()
+        # Fast only with a plain dict: the set looks its own terms up instead of reading all that are known.
+        new = set(terms).difference(self.known)
+        if len(self.known) + len(new) > MOST_KNOWN:
+            self.known.clear()
             new = set(terms)
         by_shard = defaultdict(list)
         for term in new:
             by_shard[shard_of(term, self.shards) if self.shards > 1 else 0].append(term)
-        self.update(dict.fromkeys(new, -1))
+        self.known.update(dict.fromkeys(new, -1))
         for shard, start, function in zip(self.at, self.starts, self.functions):
             if own := by_shard.get(shard):
                 found = function.slots(own)
-                self.update(zip(own, np.where(found < 0, -1, found + start).tolist(), strict=True))
-        return np.fromiter(map(self.__getitem__, terms), np.int64, len(terms))
+                self.known.update(zip(own, np.where(found < 0, -1, found + start).tolist(), strict=True))
+        return np.fromiter(map(self.known.__getitem__, terms), np.int64, len(terms))
 
 
 def _blocks(hashes: DataFrame, block_terms: int) -> Iterator[dict[str, tuple[int, dict[int, bytes]]]]:
