@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfin.operators import (
-    accounting, checks, lookups, merge, overrides, policy, reports, returns, templates, updates,
+    accounting, checks, lookups, merge, overrides, policy, reports, returns, templates, text_losses, updates,
 )
 from tallyfin.plans import compile as compile_plan
 from tallyfin.plans import exports as export_plan
@@ -376,6 +376,11 @@ def clean_submission_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.clean_submission_rows(b.fishery_raw, b.stock_raw)
 
 
+def submission_text_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an import would silently drop, blank or misread in returned files, with the text concerned."""
+    return text_losses.submission_text_losses(load(spark, data_dir).submissions)
+
+
 def decode_fishery_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-selective and mark-selective parts of each submitted fishery flag."""
     return checks.decode_fishery_flags(_batch(spark, data_dir).fishery)
@@ -606,6 +611,18 @@ def requested_annual_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def requested_forecast_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mortality and ER by region of the forecast runs that requests name, each with its own workbook."""
+    return requests.requested_forecast_exports(
+        load(spark, data_dir), sinks.version_folder(spark, "requested_forecast_exports")
+    )
+
+
+def requested_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the data-entry documents written for the runs that requests name."""
+    return requests.requested_templates(load(spark, data_dir), sinks.version_folder(spark, "requested_templates"))
+
+
 def import_requested_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the requested data-entry files, each with its own checks, as new snapshots."""
     return import_requests.import_requested_files(

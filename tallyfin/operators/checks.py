@@ -40,10 +40,15 @@ def _finding(
 
 
 # ---- cleaning -----------------------------------------------------------------------------
+# A submitted line without one of these fields is dropped.
+FISHERY_LINE_KEYS = ["fishery_id", "time_step", "fishery_flag"]
+STOCK_LINE_KEYS = ["stock_id", "escapement_flag"]
+
+
 def clean_fishery_lines(rows: DataFrame) -> DataFrame:
     """Fishery rows with their key fields present, MSF catch defaulted to 0, clean comments."""
     return (
-        rows.dropna(subset=["fishery_id", "time_step", "fishery_flag"])
+        rows.dropna(subset=FISHERY_LINE_KEYS)
         .withColumn("msf_catch", F.coalesce("msf_catch", F.lit(0.0)))
         .withColumn("comment_cnr", clean_comment("comment_cnr"))
         .withColumn("comment_catch", clean_comment("comment_catch"))
@@ -52,7 +57,7 @@ def clean_fishery_lines(rows: DataFrame) -> DataFrame:
 
 def clean_stock_lines(rows: DataFrame) -> DataFrame:
     """Stock rows with id and flag present and a clean comment."""
-    return rows.dropna(subset=["stock_id", "escapement_flag"]).withColumn("comment", clean_comment("comment"))
+    return rows.dropna(subset=STOCK_LINE_KEYS).withColumn("comment", clean_comment("comment"))
 
 
 def clean_submission_rows(fishery: DataFrame, stock: DataFrame) -> DataFrame:

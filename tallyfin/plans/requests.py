@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfin.functions.columns import row_mortality
-from tallyfin.operators import merge, policy, reports
+from tallyfin.operators import merge, policy, reports, templates
 from tallyfin.plans import exports
 from tallyfin.plans.compile import CompiledRuns, compile_runs
 from tallyfin.plans.reporting import merged_compile, policy_frames
@@ -96,6 +96,29 @@ def merge_chosen(c: CompiledRuns, uses: DataFrame) -> CompiledRuns:
     )
 
 
+# ---- side workbooks ---------------------------------------------------------------------
+def usable_workbooks(t: ModelTables, cells: DataFrame) -> DataFrame:
+    """Ids of the workbooks whose referenced cells can all be read."""
+    bad = cells.filter("NOT workbook_valid").select("workbook_id")
+    return t.workbooks.select("workbook_id").join(bad, "workbook_id", "left_anti")
+
+
+def with_side(asked: DataFrame, names: DataFrame, usable: DataFrame, side: str) -> DataFrame:
+    """``asked`` with the run that its ``side`` (pre or post) names and whether that side's workbook is usable."""
+    run = names.select(*[F.col(x).alias(f"{side}_{x}") for x in names.columns])
+    book = usable.select(F.col("workbook_id").alias(f"{side}_workbook_id"), F.lit(True).alias(f"{side}_usable"))
+    return asked.join(run, [f"{side}_source", f"{side}_run_name"], "left").join(book, f"{side}_workbook_id", "left")
+
+
+def workbook_cells(uses: DataFrame, cells: DataFrame) -> DataFrame:
+    """Override cells of each use's own workbook, by the use's run id."""
+    addressed = F.col("sheet") != ""
+    return uses.select("run_id", "workbook_id").join(cells, "workbook_id").select(
+        "run_id", "stock_id", "fishery_id", F.col("cell_text").alias("value"),
+        *[F.when(addressed, F.col(x)).alias(x) for x in ("sheet", "cell_row", "cell_col")],
+    )
+
+
 # ---- matrix exports ---------------------------------------------------------------------
 def export_requests(t: ModelTables) -> DataFrame:
     """One row per export request and run name, with the run it names and whether all names are good."""
@@ -110,6 +133,13 @@ def export_requests(t: ModelTables) -> DataFrame:
     return found.withColumns({"accepted": good, "use": use})
 
 
+def rejected_names(asked: DataFrame) -> DataFrame:
+    """Rejected export requests with the names that don't stand for exactly one run."""
+    return asked.filter("NOT accepted").groupBy("request_id").agg(
+        F.collect_set(F.when(F.col("source_run_id").isNull(), F.col("run_name"))).alias("names_without_one_run")
+    )
+
+
 def requested_matrix_exports(t: ModelTables, out_folder: str) -> DataFrame:
     """Write the ER matrices and detail ERs of the runs each request names; return the matrices.
 
@@ -130,31 +160,107 @@ def requested_matrix_exports(t: ModelTables, out_folder: str) -> DataFrame:
     def per_request(rows: DataFrame) -> DataFrame:
         return requests.join(rows, "run_id").drop("run_id").withColumnRenamed("_run", "run_id")
 
-    rejected = asked.filter("NOT accepted").groupBy("request_id").agg(
-        F.collect_set(F.when(F.col("source_run_id").isNull(), F.col("run_name"))).alias("names_without_one_run")
-    )
     years = accepted.groupBy("request_id").agg(
         F.min("source_year").alias("first_year"), F.max("source_year").alias("last_year")
     )
     by_run = ["request_id", "run_id"]
-    sinks.write_parquet(rejected, f"{out_folder}/rejected")
+    sinks.write_parquet(rejected_names(asked), f"{out_folder}/rejected")
     sinks.write_parquet(years, f"{out_folder}/years")
     sinks.write_csv(per_request(reports.er_matrix_display(matrix, t.units)), f"{out_folder}/er_matrix", by_run)
     sinks.write_parquet(per_request(exports.multi_run_detail(own)), f"{out_folder}/detail_er", by_run)
     return per_request(matrix).select("request_id", "run_id", "unit_id", "row_order", "row_label", "value")
 
 
+# ---- templates --------------------------------------------------------------------------
+def requested_templates(t: ModelTables, out_folder: str, db_name: str | None = None) -> DataFrame:
+    """Write the data-entry documents of the runs each request names; return their lines.
+
+    Only the main database holds inputs, so only requests for it are served. Each run's lines
+    are made once, however many requests name it. A request with a name that doesn't stand for
+    exactly one run is rejected as a whole and listed with those names.
+    """
+    asked = cut_lineage(export_requests(t).filter(F.col("source") == MAIN))
+    accepted = asked.filter("accepted").select("request_id", F.col("source_run_id").alias("run_id"))
+    chosen = t.with_tables({"runs": cut_lineage(t.species_runs.join(accepted, "run_id", "left_semi"))})
+    fishery = cut_lineage(templates.document_lines(templates.fishery_template_rows(chosen)))
+    stock = cut_lineage(templates.document_lines(templates.escapement_template_rows(chosen)))
+    documents = templates.template_documents(fishery, stock, chosen.runs, db_name or t.folder)
+    sinks.write_parquet(rejected_names(asked), f"{out_folder}/rejected")
+    accepted.join(documents, "run_id").select("request_id", "run_id", "document", "content").write.mode(
+        "errorifexists"
+    ).partitionBy("request_id", "run_id", "document").text(f"{out_folder}/documents")
+    lines = fishery.select(
+        "run_id", "document", F.lit("fishery").alias("kind"), F.col("fishery_id").alias("entity_id"), "time_step",
+        F.col("fishery_name").alias("name"), F.col("fishery_flag").alias("flag"), "nonselective_catch", "msf_catch",
+        "cnr_mortalities",
+    ).unionByName(stock.select(
+        "run_id", "document", F.lit("stock").alias("kind"), F.col("stock_id").alias("entity_id"),
+        F.col("stock_name").alias("name"), F.col("escapement_flag").alias("flag"), "target_escapement", "recruit_scalar",
+    ), allowMissingColumns=True)
+    return accepted.join(lines, "run_id").select("request_id", *lines.columns)
+
+
+# ---- forecast exports -------------------------------------------------------------------
+def forecast_requests(t: ModelTables, cells: DataFrame) -> DataFrame:
+    """Report requests with the forecast run they name and the reason why one is rejected, if any."""
+    asked = with_side(t.requests.filter("kind = 'report'"), named_runs(t), usable_workbooks(t, cells), "pre")
+    reason = (
+        F.when(F.col("pre_source_run_id").isNull(), "no single run of that name")
+        .when(F.col("pre_workbook_id").isNotNull() & F.col("pre_usable").isNull(), "unusable workbook")
+    )
+    by_year = F.coalesce(F.col("pre_source_year") >= merge.DEFAULT_FROM_YEAR, F.lit(False))
+    return asked.withColumns({"reason": reason, "merge_units": F.coalesce("merge_units", by_year)})
+
+
+def requested_forecast_exports(t: ModelTables, out_folder: str) -> DataFrame:
+    """Write the export bundle of every requested forecast; return each unit's mortality and ER by region.
+
+    Each request compiles its run anew under the request's id, with values only from its own
+    workbook. Step mortality is summed once for both the detail rates and the unit summary.
+    """
+    cells = cut_lineage(referenced_cells(t.workbooks))
+    asked = cut_lineage(forecast_requests(t, cells))
+    uses = asked.filter("reason IS NULL").select(
+        F.col("request_id").alias("run_id"), F.col("pre_source").alias("source"),
+        F.col("pre_source_run_id").alias("source_run_id"), F.coalesce("pre_source_year", F.lit(0)).alias("run_year"),
+        F.col("pre_run_name").alias("run_name"), F.lit("forecast").alias("run_type"), "merge_units",
+        F.col("pre_workbook_id").alias("workbook_id"),
+    )
+    own = tables_of(t, uses, workbook_cells(uses, cells))
+    detail, good, steps = exports.forecast_detail_er(own)
+    c = compile_runs(own, own.species_runs.join(good.select("run_id"), "run_id", "left_semi"), steps=steps)
+    m = merge_chosen(c, uses)
+    runs = asked.select("request_id", F.col("pre_source_run_id").alias("_run"), F.col("pre_source_year").alias("_year"))
+
+    def per_request(rows: DataFrame) -> DataFrame:
+        """``rows`` with the request's id, and the id and year that its run has in its database."""
+        named = rows.withColumnRenamed("run_id", "request_id").join(runs, "request_id")
+        named = named.withColumn("run_year", F.col("_year")) if "run_year" in rows.columns else named
+        others = [x for x in rows.columns if x != "run_id"]
+        return named.select("request_id", F.col("_run").alias("run_id"), *others)
+
+    contradictory = uses.join(good, "run_id", "left_anti").select(
+        F.col("run_id").alias("request_id"), F.lit("contradictory overrides").alias("reason")
+    )
+    rejected = asked.filter("reason IS NOT NULL").select("request_id", "reason").union(contradictory)
+    breakdown = reports.region_breakdown(m.groups, t.group_info, m.summary)
+    units = m.summary.select("run_id", "unit_id", "escapement", "cohort").join(breakdown, ["run_id", "unit_id"])
+    sinks.write_parquet(rejected, f"{out_folder}/rejected")
+    sinks.write_parquet(per_request(detail), f"{out_folder}/detail_er", ["request_id"])
+    sinks.write_parquet(per_request(m.groups), f"{out_folder}/group_mortality", ["request_id"])
+    sinks.write_parquet(
+        per_request(uses.join(good.select("run_id"), "run_id", "left_semi")).drop("source_run_id", "run_type"), f"{out_folder}/run_info"
+    )
+    return per_request(units)
+
+
 # ---- compliance reports -----------------------------------------------------------------
 def report_requests(t: ModelTables, cells: DataFrame) -> DataFrame:
     """Report requests with the runs they name and the reason why one is rejected, if any."""
-    names = named_runs(t)
-    bad = cells.filter("NOT workbook_valid").select("workbook_id")
-    usable = t.workbooks.select("workbook_id").join(bad, "workbook_id", "left_anti")
+    names, usable = named_runs(t), usable_workbooks(t, cells)
     asked = t.requests.filter("kind = 'report'")
     for side in ("pre", "post"):
-        run = names.select(*[F.col(x).alias(f"{side}_{x}") for x in names.columns])
-        book = usable.select(F.col("workbook_id").alias(f"{side}_workbook_id"), F.lit(True).alias(f"{side}_usable"))
-        asked = asked.join(run, [f"{side}_source", f"{side}_run_name"], "left").join(book, f"{side}_workbook_id", "left")
+        asked = with_side(asked, names, usable, side)
     year = F.col("requested_year")
     pre, post = F.col("pre_workbook_id"), F.col("post_workbook_id")
     reason = (
@@ -183,12 +289,7 @@ def requested_annual_reports(t: ModelTables, out_folder: str) -> DataFrame:
         for number, side in enumerate(("pre", "post"))
     ]
     uses = forecast.union(outcome)
-    addressed = F.col("sheet") != ""
-    overrides = uses.select("run_id", "workbook_id").join(cells, "workbook_id").select(
-        "run_id", "stock_id", "fishery_id", F.col("cell_text").alias("value"),
-        *[F.when(addressed, F.col(x)).alias(x) for x in ("sheet", "cell_row", "cell_col")],
-    )
-    c = compile_runs(tables_of(t, uses, overrides))
+    c = compile_runs(tables_of(t, uses, workbook_cells(uses, cells)))
     m = merge_chosen(c, uses)
     p = policy_frames(m.summary, m.groups, t.group_info)
     views = cut_lineage(policy.country_views(p.transfer, p.status, p.labels))

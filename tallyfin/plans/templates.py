@@ -17,7 +17,9 @@ def generate_templates(t: ModelTables, out_folder: str, db_name: str | None = No
     """
     fish = templates.fishery_template_rows(t)
     stock = templates.escapement_template_rows(t)
-    docs = templates.template_documents(fish, stock, t.species_runs, db_name or t.folder)
+    docs = templates.template_documents(
+        templates.fan_out(fish), templates.fan_out(stock), t.species_runs, db_name or t.folder
+    )
     docs.select("run_id", "document", "content").write.mode("errorifexists").partitionBy(
         "run_id", "document"
     ).text(f"{out_folder}/documents")

@@ -8,8 +8,8 @@ one. Lines end with LF (a trailing CR is dropped) and may carry runs of trailing
 
 Each file is one row, so its layout (dividers, section headers, header keys) is resolved
 with array functions inside that row: no shuffle and no Python. Only the data lines of the
-winning sections are exploded into rows; fields are split with ``from_csv`` (double-quote
-quoting) and bound to their columns by header name, in any order.
+winning sections are exploded into rows; fields are split at commas outside double quotes
+and bound to their columns by header name, in any order.
 """
 
 from __future__ import annotations
@@ -84,13 +84,17 @@ def _clean_field(v: Column) -> Column:
     return F.when(t == "", F.lit(None)).otherwise(t)
 
 
-def file_layout(submissions: DataFrame) -> DataFrame:
-    """One row per file with its lines, header values, sections and the parse error."""
+def file_layout(submissions: DataFrame, whole: bool = False) -> DataFrame:
+    """One row per file with its lines, header values, sections and the parse error.
+
+    ``whole`` adds the lines as received (``_whole_lines``) and all sections, replaced ones too.
+    """
     raw_lines = F.split(F.col("content"), "\n")
     lines = F.transform(raw_lines, lambda l: F.regexp_replace(F.regexp_replace(l, "\r$", ""), ",{4,}$", ""))
     # The split lines are saved once: every later step indexes into this array from
     # inside higher-order functions, and must not re-split the text for each access.
-    df = cut_lineage(submissions.select("file_name", "received_at", lines.alias("_lines")))
+    whole_lines = [F.transform(raw_lines, lambda l: F.regexp_replace(l, "\r$", "")).alias("_whole_lines")] if whole else []
+    df = cut_lineage(submissions.select("file_name", "received_at", lines.alias("_lines"), *whole_lines))
     n = F.size("_lines")
     df = df.withColumn("_n", n)
     idx = F.sequence(F.lit(0), F.col("_n") - 1)
@@ -162,6 +166,7 @@ def file_layout(submissions: DataFrame) -> DataFrame:
         data_count("_fish").alias("fishery_rows"),
         data_count("_stock").alias("stock_rows"),
         error.alias("parse_error"),
+        *(["_whole_lines", "_sections"] if whole else []),
     )
 
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tallyfin import jobs
 from tallyfin.operators import reports
 from tallyfin.plans import requests
+from tallyfin.plans.templates import read_documents
+from tallyfin.sources import submissions
 from tallyfin.sources.tables import load
 
 from .builders import mortality_row, run, write_tables
@@ -113,7 +115,8 @@ def two_databases(spark):
         second_results=[{**second, **mortality_row(1, 1, u, 1, 30.0)} for u in (1, 12, 13)]
         + [dict(**second, stock_id=u, age=3, time_step=1, escapement=70.0) for u in (1, 12, 13)],
         workbooks=[dict(workbook_id=1, file_name="w", sheets=[("s", "90")], refs=cell),
-                   dict(workbook_id=2, file_name="w", sheets=[("s", "x")], refs=cell)],
+                   dict(workbook_id=2, file_name="w", sheets=[("s", "x")], refs=cell),
+                   dict(workbook_id=3, file_name="w", sheets=[("s", "1,2")], refs=cell + [(1, 1, "s", 1, 2, None)])],
         requests=[
             dict(request_id=1, kind="export", source="main", run_names=["same", "same"]),
             dict(request_id=2, kind="export", source="second", run_names=["same"], merge_units=False),
@@ -122,6 +125,8 @@ def two_databases(spark):
             dict(request_id=5, **asked), dict(request_id=6, **asked, pre_workbook_id=1, post_workbook_id=1, merge_units=True),
             dict(request_id=7, **asked, pre_workbook_id=1), dict(request_id=8, **asked, pre_workbook_id=1, post_workbook_id=2),
             dict(request_id=9, **{**asked, "requested_year": 2002}), dict(request_id=10, **{**asked, "pre_run_name": "twice"}),
+            dict(request_id=11, **asked, pre_workbook_id=2), dict(request_id=12, **asked, pre_workbook_id=3),
+            dict(request_id=13, **{**asked, "pre_source": "second", "requested_year": 2002}),
         ],
     )
 
@@ -132,6 +137,66 @@ def test_exports_keep_databases_and_merges_apart(spark, two_databases):
     assert got == {(1, 1, 1): 0.1, (1, 1, 12): 0.1, (2, 1, 1): 0.3, (2, 1, 12): 0.3, (2, 1, 13): 0.3}
 
 
+def test_forecasts_are_exported_each_with_its_own_workbook(spark, two_databases, tmp_path):
+    rows = requests.requested_forecast_exports(load(spark, two_databases), f"{tmp_path}/export").collect()
+    plain, replaced = {1: 0.1, 12: 0.1, 13: 0.1}, {1: 0.5, 12: 0.1, 13: 0.1}
+    want = {5: plain, 6: {1: 0.5, 12: 0.1}, 7: replaced, 8: replaced, 9: plain, 13: {1: 0.3, 12: 0.3, 13: 0.3}}
+    assert {(r["request_id"], r["unit_id"]): r["er_total"] for r in rows} == {(q, u): e for q, x in want.items() for u, e in x.items()}
+    merged = next(r for r in rows if (r["request_id"], r["unit_id"]) == (6, 12))
+    assert tuple(merged)[1:] == (1, 12, 180.0, 200.0, 20.0, 20.0, None, None, 0.1, 0.1, None, None)
+
+    def written(name):
+        return spark.read.parquet(f"{tmp_path}/export/{name}")
+
+    assert {tuple(r) for r in written("rejected").collect()} == {
+        (10, "no single run of that name"), (11, "unusable workbook"), (12, "contradictory overrides"),
+    }
+    detail = written("detail_er").filter("request_id = 7 AND stock_id = 1").collect()
+    assert [(r["run_id"], r["run_year"], r["mortality"], r["er"]) for r in detail] == [(1, 2001, 90.0, 0.5)]
+    assert {r["request_id"] for r in written("run_info").collect()} == set(want)
+
+
+def test_requested_documents_hold_the_returned_lines(spark, tmp_path):
+    scaler = dict(run_id=1, time_step=1, fishery_flag=2, quota=5.5, msf_quota=0.0)
+    folder = write_tables(
+        spark, runs=[run(1, 2020, "outcome", "a"), run(2, 2020, "outcome", "b"), run(3, 2020, "outcome", "b")],
+        base_rates=[dict(base_period_id=1, stock_id=4, fishery_id=f, time_step=1, age=3, exploitation_rate=0.1) for f in (1, 2)],
+        fisheries=[dict(fishery_id=f, species="COHO", fishery_name="f", fishery_title=n, owner=o)
+                   for f, n, o in ((1, 'Net, "small"', " ab "), (1, 'Net, "small"', "CD"), (2, "Troll", None))],
+        stocks=[dict(stock_id=4, species="COHO", stock_name="s", owner="CD")],
+        fishery_scalers=[dict(**scaler, fishery_id=1, comment='two\nlines, "quoted"')],
+        stock_inputs=[dict(run_id=1, stock_id=4, target_flag=1, target_age_3=7.0, recruit_scalar=1e-5)],
+        requests=[
+            dict(request_id=1, kind="export", source="main", run_names=["a", "a"]),
+            dict(request_id=2, kind="export", source="main", run_names=["a", "b"]),
+            dict(request_id=3, kind="export", source="main", run_names=["a "]), dict(request_id=4, kind="export", source="main"),
+            dict(request_id=5, kind="export", source="second", run_names=["a"]),
+            dict(request_id=6, kind="export", source="main", run_names=["a"]),
+        ],
+    )
+    rows = requests.requested_templates(load(spark, folder), f"{tmp_path}/made").collect()
+    lines = {tuple(r)[2:] for r in rows if r["request_id"] == 1}
+    net = ("fishery", 1, 1, 'Net, "small"', 2, 5.5, 0.0, 0.0, None, None)
+    stock = ("stock", 4, None, "s", 1, None, None, None, 7.0, 1e-5)
+    troll = next(x for x in lines if x[1:3] == ("fishery", 2))
+    assert lines == {("ALL", *net), ("AB", *net), ("CD", *net), ("ALL", *stock), ("CD", *stock), troll} and troll[0] == "ALL"
+    assert len(rows) == 12 and {r["request_id"] for r in rows} == {1, 6}
+    assert {r["request_id"] for r in spark.read.parquet(f"{tmp_path}/made/rejected").collect()} == {2, 3, 4}
+
+    layout = submissions.file_layout(read_documents(spark, f"{tmp_path}/made"))
+    place = [F.regexp_extract("file_name", f"{x}=([^/]+)", 1).alias(x) for x in ("request_id", "document")]
+    fishery = submissions.fishery_rows(layout).select(
+        *place, F.lit("fishery"), "fishery_id", "time_step", "fishery_name", "fishery_flag", "nonselective_catch", "msf_catch",
+        "cnr_mortalities", F.lit(None), F.lit(None),
+    ).collect()
+    stocks = submissions.stock_rows(layout).select(
+        *place, F.lit("stock"), "stock_id", F.lit(None), "stock_name", "escapement_flag", F.lit(None), F.lit(None), F.lit(None),
+        "target_escapement", "recruit_scalar",
+    ).collect()
+    assert len(fishery) + len(stocks) == 12
+    assert {tuple(r) for r in fishery + stocks} == {(q, *x) for q in ("1", "6") for x in lines}
+
+
 def test_reports_pair_runs_of_two_databases(spark, two_databases):
     rows = jobs.requested_annual_reports(spark, two_databases).filter("country = 'CA'").collect()
     got = {(r["request_id"], r["unit_id"]): (r["pre_er"], r["post_er"]) for r in rows}
