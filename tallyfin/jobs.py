@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfin.operators import (
-    accounting, checks, lookups, merge, overrides, policy, reports, returns, templates, text_losses, updates,
+    accounting, checks, lookups, merge, overrides, policy, reports, returns, stored_catch,
+    templates, text_losses, updates,
 )
 from tallyfin.plans import compile as compile_plan
 from tallyfin.plans import exports as export_plan
@@ -381,6 +382,17 @@ def submission_text_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_losses.submission_text_losses(load(spark, data_dir).submissions)
 
 
+def catch_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Submitted catches far from what other runs store, such as those with a slipped decimal point."""
+    b = _batch(spark, data_dir)
+    return stored_catch.catch_outliers(b.fishery, stored_catch.species_scalers(b.t))
+
+
+def quota_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch that each run landed beside the quotas stored for it."""
+    return stored_catch.quota_landings(load(spark, data_dir))
+
+
 def decode_fishery_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-selective and mark-selective parts of each submitted fishery flag."""
     return checks.decode_fishery_flags(_batch(spark, data_dir).fishery)

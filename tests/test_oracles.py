@@ -9,6 +9,7 @@ from tallyfin.operators import accounting as A
 from tallyfin.operators import lookups as L
 from tallyfin.operators import overrides as O
 from tallyfin.operators import reports as R
+from tallyfin.operators import stored_catch as C
 
 from .compare import assert_same_rows
 from .conftest import duck
@@ -36,6 +37,7 @@ CASES = [
     ("resolve_overrides", O.RESOLVE_OVERRIDES_SQL),
     ("overlay_overrides", O.OVERLAY_OVERRIDES_SQL),
     ("report_run_pairs", R.REPORT_RUN_PAIRS_SQL),
+    ("quota_landings", C.QUOTA_LANDINGS_SQL),
 ]
 
 
