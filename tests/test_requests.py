@@ -12,6 +12,7 @@ from tallyfin import jobs
 from tallyfin.operators import reports
 from tallyfin.plans import requests
 from tallyfin.plans.templates import read_documents
+from tallyfin.schemas import TABLES
 from tallyfin.sources import submissions
 from tallyfin.sources.tables import load
 
@@ -98,12 +99,14 @@ def test_owners_are_reminded_of_what_no_file_holds(spark):
     }
 
 
+ASKED = dict(kind="report", requested_year=2001, pre_source="main", pre_run_name="same", post_source="second", post_run_name="same")
+
+
 @pytest.fixture(scope="module")
 def two_databases(spark):
     """Run 1 of one database kills 10 of 100 fish of each unit, run 1 of the other 30."""
     caps = dict(cap_method="fixed", lower_cohort=10.0, upper_cohort=50.0, low_cap=0.2, moderate_cap=0.4, abundant_cap=0.6)
     second = dict(run_id=1, species="Coho", run_year=2001, run_name="same")
-    asked = dict(kind="report", requested_year=2001, pre_source="main", pre_run_name="same", post_source="second", post_run_name="same")
     cell = [(1, 1, "s", 1, 1, None)]
     return write_tables(
         spark, runs=[run(1, 2001, "forecast", "same"), run(2, 2001, "outcome", "twice"), run(3, 2001, "outcome", "twice")],
@@ -122,11 +125,9 @@ def two_databases(spark):
             dict(request_id=2, kind="export", source="second", run_names=["same"], merge_units=False),
             dict(request_id=3, kind="export", source="main", run_names=["same", "twice"]),
             dict(request_id=4, kind="export", source="main", run_names=[]),
-            dict(request_id=5, **asked), dict(request_id=6, **asked, pre_workbook_id=1, post_workbook_id=1, merge_units=True),
-            dict(request_id=7, **asked, pre_workbook_id=1), dict(request_id=8, **asked, pre_workbook_id=1, post_workbook_id=2),
-            dict(request_id=9, **{**asked, "requested_year": 2002}), dict(request_id=10, **{**asked, "pre_run_name": "twice"}),
-            dict(request_id=11, **asked, pre_workbook_id=2), dict(request_id=12, **asked, pre_workbook_id=3),
-            dict(request_id=13, **{**asked, "pre_source": "second", "requested_year": 2002}),
+            dict(request_id=5, **ASKED), dict(request_id=6, **ASKED, pre_workbook_id=1, post_workbook_id=1, merge_units=True),
+            dict(request_id=7, **ASKED, pre_workbook_id=1), dict(request_id=8, **ASKED, pre_workbook_id=1, post_workbook_id=2),
+            dict(request_id=9, **{**ASKED, "requested_year": 2002}), dict(request_id=10, **{**ASKED, "pre_run_name": "twice"}),
         ],
     )
 
@@ -138,7 +139,13 @@ def test_exports_keep_databases_and_merges_apart(spark, two_databases):
 
 
 def test_forecasts_are_exported_each_with_its_own_workbook(spark, two_databases, tmp_path):
-    rows = requests.requested_forecast_exports(load(spark, two_databases), f"{tmp_path}/export").collect()
+    more = [
+        dict(request_id=11, **ASKED, pre_workbook_id=2), dict(request_id=12, **ASKED, pre_workbook_id=3),
+        dict(request_id=13, **{**ASKED, "pre_source": "second", "requested_year": 2002}),
+    ]
+    t = load(spark, two_databases)
+    t = t.with_tables({"requests": t.requests.unionByName(spark.createDataFrame(more, TABLES["requests"]))})
+    rows = requests.requested_forecast_exports(t, f"{tmp_path}/export").collect()
     plain, replaced = {1: 0.1, 12: 0.1, 13: 0.1}, {1: 0.5, 12: 0.1, 13: 0.1}
     want = {5: plain, 6: {1: 0.5, 12: 0.1}, 7: replaced, 8: replaced, 9: plain, 13: {1: 0.3, 12: 0.3, 13: 0.3}}
     assert {(r["request_id"], r["unit_id"]): r["er_total"] for r in rows} == {(q, u): e for q, x in want.items() for u, e in x.items()}
