requested_templates: read the second database only for runs that requests name

Symptom: writing data-entry documents reads all results of the second model database, though documents only come from the main one.
Evidence: of 1,258,020 rows read in the larger test size, 1,104,898 are second results, scanned and grouped only to look up run names.
Fix: requests for the other database are left out first, and second results are joined to the asked names before they are grouped; Spark skips the scan when no name is left.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 485 -> 501 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 141 -> 141 MB; at 6 GB of input CPU 1582 -> 871 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.09 GB, longest task 97 -> 53 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 566 -> 290 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 19 -> 12 s, peak JVM execution memory of a task 141 -> 141 MB.

@@ -28,11 +28,18 @@ ALWAYS, NEVER = -(1 << 31), (1 << 31) - 1
 VIEW_FIELDS = ("label", "base_cap", "donor_unused", "cap", "er", "unused")
 
 
-def named_runs(t: ModelTables) -> DataFrame:
-    """(source, run_name, source_run_id, source_year) of names that stand for one run, of the species."""
+def named_runs(t: ModelTables, asked: DataFrame | None = None) -> DataFrame:
+    """(source, run_name, source_run_id, source_year) of names that stand for one run, of the species.
+
+    With ``asked`` (source, run_name), results of the second database are read only for the names it
+    holds; Spark skips their scan when there are none.
+    """
     columns = ["run_id", "species", "run_year", "run_name"]
     main = t.runs.select(F.lit(MAIN).alias("source"), *columns)
-    second = t.second_results.select(F.lit(SECOND).alias("source"), *columns).distinct()
+    results = t.second_results
+    if asked is not None:
+        results = results.join(asked.filter(F.col("source") == SECOND).select("run_name"), "run_name", "left_semi")
+    second = results.select(F.lit(SECOND).alias("source"), *columns).distinct()
     names = main.union(second).groupBy("source", "run_name").agg(
         F.count("*").alias("runs"), F.min("species").alias("species"),
         F.min("run_id").alias("source_run_id"), F.min("run_year").alias("source_year"),
@@ -120,14 +127,22 @@ def workbook_cells(uses: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 # ---- matrix exports ---------------------------------------------------------------------
-def export_requests(t: ModelTables) -> DataFrame:
-    """One row per export request and run name, with the run it names and whether all names are good."""
+def export_requests(t: ModelTables, source: str | None = None) -> DataFrame:
+    """One row per export request and run name, with the run it names and whether all names are good.
+
+    With ``source``, only requests for that database. All rows of an id are judged together, so an id
+    that is also used for the other database keeps those rows.
+    """
+    by_request = Window.partitionBy("request_id")
     asked = t.requests.filter("kind = 'export'").select(
         "request_id", "source", F.coalesce("merge_units", F.lit(True)).alias("merge_units"),
         F.explode_outer(F.array_distinct("run_names")).alias("run_name"),
     )
-    found = asked.join(named_runs(t), ["source", "run_name"], "left")
-    good = F.min(F.col("source_run_id").isNotNull()).over(Window.partitionBy("request_id"))
+    if source is not None:
+        served = F.max(F.col("source") == source).over(by_request)
+        asked = asked.withColumn("_served", served).filter("_served").drop("_served")
+    found = asked.join(named_runs(t, asked), ["source", "run_name"], "left")
+    good = F.min(F.col("source_run_id").isNotNull()).over(by_request)
     # A run is compiled once for all requests that merge it in the same way.
     use = 4 * F.col("source_run_id") + 2 * (F.col("source") == SECOND).cast("int") + F.col("merge_units").cast("int")
     return found.withColumns({"accepted": good, "use": use})
@@ -179,7 +194,7 @@ def requested_templates(t: ModelTables, out_folder: str, db_name: str | None = N
     are made once, however many requests name it. A request with a name that doesn't stand for
     exactly one run is rejected as a whole and listed with those names.
     """
-    asked = cut_lineage(export_requests(t).filter(F.col("source") == MAIN))
+    asked = cut_lineage(export_requests(t, MAIN).filter(F.col("source") == MAIN))
     accepted = asked.filter("accepted").select("request_id", F.col("source_run_id").alias("run_id"))
     chosen = t.with_tables({"runs": cut_lineage(t.species_runs.join(accepted, "run_id", "left_semi"))})
     fishery = cut_lineage(templates.document_lines(templates.fishery_template_rows(chosen)))

@@ -204,6 +204,40 @@ def test_requested_documents_hold_the_returned_lines(spark, tmp_path):
     assert {tuple(r) for r in fishery + stocks} == {(q, *x) for q in ("1", "6") for x in lines}
 
 
+def test_documents_are_made_without_reading_the_second_database(spark, tmp_path):
+    folder = write_tables(
+        spark, runs=[run(1, 2020, "outcome", "a")], stocks=[dict(stock_id=4, species="COHO", stock_name="s")],
+        requests=[
+            dict(request_id=1, kind="export", source="main", run_names=["a"]),
+            dict(request_id=2, kind="export", source="second", run_names=["a"]),
+        ],
+    )
+    # Made up for the test: a file that fails when it is read.
+    for part in glob.glob(f"{folder}/second_results.parquet/*.parquet"):
+        with open(part, "w") as f:
+            f.write("unreadable")
+    rows = requests.requested_templates(load(spark, folder), f"{tmp_path}/made").collect()
+    assert [(r["request_id"], r["run_id"], r["document"], r["entity_id"]) for r in rows] == [(1, 1, "ALL", 4)]
+
+
+def test_a_request_id_used_for_both_databases_is_judged_as_a_whole(spark, tmp_path):
+    second = dict(run_id=1, species="COHO", run_year=2020, stock_id=4, age=3, escapement=1.0)
+    folder = write_tables(
+        spark, runs=[run(1, 2020, "outcome", "a")], stocks=[dict(stock_id=4, species="COHO", stock_name="s")],
+        second_results=[dict(**second, run_name="b"), dict(**second, run_name="b")],
+        requests=[
+            dict(request_id=i, kind="export", source=source, run_names=names)
+            for i, source, names in (
+                (1, "main", ["a"]), (1, "second", ["b"]), (2, "main", ["a"]), (2, "second", ["absent"]),
+                (3, "main", ["a"]), (3, "main", ["a"]), (None, "main", ["a"]), (4, None, ["a"]), (5, "main", [None]),
+            )
+        ],
+    )
+    rows = requests.requested_templates(load(spark, folder), f"{tmp_path}/made").collect()
+    assert sorted(r["request_id"] or 0 for r in rows) == [0, 1, 3, 3]
+    assert {r["request_id"] for r in spark.read.parquet(f"{tmp_path}/made/rejected").collect()} == {2, 5}
+
+
 def test_reports_pair_runs_of_two_databases(spark, two_databases):
     rows = jobs.requested_annual_reports(spark, two_databases).filter("country = 'CA'").collect()
     got = {(r["request_id"], r["unit_id"]): (r["pre_er"], r["post_er"]) for r in rows}
