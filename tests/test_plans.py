@@ -11,6 +11,7 @@ import re
 import pytest
 
 from tallyfin import jobs
+from tallyfin.operators import templates
 
 from .builders import mortality_row, run, write_tables
 from .conftest import data_root
@@ -47,3 +48,17 @@ def test_copies_of_rows_are_counted_without_grouping_whole_rows(spark):
     with contextlib.redirect_stdout(buf):
         df.explain()
     assert not re.search(r"Aggregate\(keys=\[[^\]]*landed", buf.getvalue())
+
+
+def test_document_text_searches_only_text_columns_for_line_breaks(spark):
+    row = dict(run_id=1, stock_id=4, stock_name="a\r\nb", owner=None, escapement_flag=None, target_escapement=-0.5, recruit_scalar=1e-5, comment='say "x"\n')
+    lines = spark.createDataFrame(
+        [{**row, "document": "ALL"}],
+        "run_id long, stock_id long, stock_name string, owner string, escapement_flag int, target_escapement double, recruit_scalar double, comment string, document string",
+    )
+    df = lines.select(templates._csv_line(lines, templates.STOCK_HEADERS))
+    assert df.first()[0] == 'a b,4,,-0.5,1.0E-5,"say ""x"""'
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain()
+    assert "regexp_replace(stock_name" in buf.getvalue() and "regexp_replace(cast(" not in buf.getvalue()
